@@ -23,7 +23,7 @@ from rarelab.sources.tables import local_table
 
 DEFAULT_PENALTY = 0.01
 # Tight enough for the coefficients, and not only the loss, to be the same under any partitioning.
-TOLERANCE = 1e-9
+TOLERANCE = 1e-7
 MAX_ITERATIONS = 500
 
 INTERCEPT = "intercept"

@@ -80,6 +80,8 @@ class DatabaseTable:
         the cuts are the key's quantiles, found in a first read of that column alone. A key value
         that fills several parts by itself, null included, is divided along ``row_id``.
         """
+        if slices <= 1:
+            return self.read()
         quoted_key = self._numeric_column(key)
         keys = self.read(row_id, slices).select(
             F.coalesce(column(key).cast("double"), F.lit(_NULL_KEY)).alias("key")
