@@ -13,6 +13,8 @@ Nothing is trimmed, and an empty field is null whether it is quoted or not.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,8 +49,8 @@ def field_value(field: Column, data_type: str) -> Column:
         raise ValueError(f"CSV fields cannot be read as {data_type}; choose from {FIELD_TYPES}")
     if data_type == "string":
         return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
-    value = field.try_cast(data_type)
-    fits = field.rlike(_NOTATIONS[data_type])
+    value = F.when(field.rlike(_NOTATIONS[data_type]), field.try_cast(data_type))
     if data_type == "double":
-        fits &= F.abs(value) < float("inf")
-    return F.when(fits, value)
+        # A number too large for a double is read as infinity.
+        return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+    return value

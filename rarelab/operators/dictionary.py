@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rarelab.functions.columns import category_or_missing, column, quoted
 from rarelab.operators.joins import KeyPair, left_join
 from rarelab.operators.ordering import with_position
-from rarelab.operators.rows import require_columns
+from rarelab.operators.rows import require_columns, with_opaque_columns
 from rarelab.sources.folders import publishing
 from rarelab.sources.tables import local_table
 
@@ -86,7 +86,7 @@ class CategoryDictionary:
         lists = defaultdict(list)
         for entry in sorted(self.entries.where(F.col("feature").isin(short)).collect(), key=lambda e: e.code):
             lists[entry.feature].append(entry.category)
-        coded = rows.withColumns({name: _place_in(lists[name], column(name)) for name in short})
+        coded = with_opaque_columns(rows, {name: _place_in(lists[name], column(name)) for name in short})
         for name in self.sizes:
             if name not in short:
                 coded = self._encode_by_join(coded, name)

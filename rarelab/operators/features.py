@@ -10,7 +10,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType
 
 from rarelab.functions.columns import (
     MISSING_CATEGORY,
@@ -94,6 +94,24 @@ def feature_array(names: Sequence[str], output: str = "features") -> Column:
     return values.alias(output, metadata={"feature_names": list(names)})
 
 
+@dataclass(frozen=True)
+class RandomSplit:
+    """How to divide rows into train and test. Rows with equal ``keys`` stay on one side.
+
+    Without keys, identical rows stay together, so that a model is not tested on rows it has seen.
+    Only if some rows recur so often that this distorts the shares is each copy drawn by itself.
+    """
+
+    train_share: float
+    seed: int
+    keys: Sequence[str] = ()
+
+    def is_distorted(self, data: TrainingSet) -> bool:
+        """Whether copies have moved a class's train count by over four standard deviations."""
+        sizes = [(data.split_counts[TRAIN].size(label), data.counts.size(label)) for label in CLASSES]
+        return not self.keys and any(abs(n_train - self.train_share * n) > 2 * math.sqrt(n) for n_train, n in sizes)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Rows with a ``label`` of 0 or 1 and one column per feature, none of them missing.
@@ -108,16 +126,38 @@ class TrainingSet:
     split_counts: Mapping[str, ClassCounts] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, rows: DataFrame, roles: FeatureRoles, *, store: bool = False) -> TrainingSet:
+    def of(
+        cls, rows: DataFrame, roles: FeatureRoles, split: RandomSplit | Column | None = None, *, store: bool = False
+    ) -> TrainingSet:
         """Keep the rows that have a ``label``, and count and report the others.
 
-        Training takes several passes. ``store`` saves the rows first, which pays off when they come
-        from a join or from CSV text rather than straight from a Parquet table.
+        ``split`` adds a column of that name, at random or from a condition that the train rows meet.
+        Training takes several passes, so ``store`` saves the rows first. That pays off when they
+        come from a join, from CSV text or through a draw over many columns.
         """
+        if isinstance(split, RandomSplit):
+            data = cls._counted(with_split(rows, split.train_share, split.seed, split.keys), roles, store)
+            if split.is_distorted(data):
+                log.warning("Large groups of identical rows distort the split; their copies are drawn one by one")
+                # These draws depend on the order of the rows, so they must be made once and stored.
+                redrawn = data.rows.withColumn("split", split_of(F.rand(split.seed), split.train_share))
+                data = replace(cls._counted(redrawn, roles, store=True), counts=data.counts)
+        elif split is not None:
+            data = cls._counted(rows.withColumn("split", F.when(split, TRAIN).otherwise(TEST)), roles, store)
+        else:
+            data = cls._counted(rows, roles, store)
+        _report_left_out(data.counts.n_unlabelled, data.counts.n_labelled)
+        return data
+
+    @classmethod
+    def _counted(cls, rows: DataFrame, roles: FeatureRoles, store: bool) -> TrainingSet:
         rows = materialize(rows) if store else rows
-        counts = count_classes(rows, "label")
-        _report_left_out(counts.n_unlabelled, counts.n_labelled)
-        return cls(rows.where(F.col("label").isNotNull()), roles, counts)
+        labelled = rows.where(F.col("label").isNotNull())
+        if "split" not in rows.columns:
+            return cls(labelled, roles, count_classes(rows, "label"))
+        found = count_classes_by(rows, "label", "split")
+        sides = {name: found.get(name, ClassCounts()) for name in SPLITS}
+        return cls(labelled, roles, sides[TRAIN] + sides[TEST], sides)
 
     @property
     def feature_names(self) -> tuple[str, ...]:
@@ -137,32 +177,6 @@ class TrainingSet:
         """The same rows with a further column, which is not a feature."""
         return replace(self, rows=self.rows.withColumn(name, value))
 
-    def split_by(self, is_train: Column) -> TrainingSet:
-        """Add a ``split`` column from a rule, such as a point in time."""
-        return self._with_splits(self.rows.withColumn("split", F.when(is_train, TRAIN).otherwise(TEST)))
-
-    def split_at_random(self, train_share: float, seed: int, keys: Sequence[str] = ()) -> TrainingSet:
-        """Add a random ``split`` column, keeping rows with equal ``keys`` on one side.
-
-        Without keys, identical rows stay together, so the model is not tested on rows it has seen.
-        Only if some rows recur so often that this distorts the shares is each copy drawn by itself.
-        """
-        together = self._with_splits(with_split(self.rows, train_share, seed, keys))
-        if keys or together._is_in_proportion(train_share):
-            return together
-        log.warning("Large groups of identical rows distort the split; their copies are drawn one by one")
-        # These draws depend on the order of the rows, so they are made once and stored.
-        return self._with_splits(materialize(self.rows.withColumn("split", split_of(F.rand(seed), train_share))))
-
-    def _with_splits(self, rows: DataFrame) -> TrainingSet:
-        found = count_classes_by(rows, "label", "split")
-        return replace(self, rows=rows, split_counts={name: found.get(name, ClassCounts()) for name in SPLITS})
-
-    def _is_in_proportion(self, train_share: float) -> bool:
-        """Whether each class's train count is within about five standard deviations of independent draws."""
-        sizes = [(self.split_counts[TRAIN].size(label), self.counts.size(label)) for label in CLASSES]
-        return all(abs(n_train - train_share * n) <= 2 * math.sqrt(n) for n_train, n in sizes)
-
     def side(self, split: str) -> TrainingSet:
         """The ``'train'`` or the ``'test'`` rows of a set that has been split."""
         return TrainingSet(self.rows.where(F.col("split") == split), self.roles, self.split_counts[split])
@@ -187,20 +201,19 @@ def _report_left_out(n_left_out: int, n_kept: int) -> None:
 
 
 def numeric_training_set(
-    rows: DataFrame, features: Sequence[str], label: str, *, store: bool = False
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    *,
+    split: RandomSplit | Column | None = None,
+    store: bool = False,
 ) -> TrainingSet:
     """The rows whose label is 0 or 1 and whose listed features are all finite. Nothing is filled."""
     require_columns(rows, [label], "label")
     _require_numeric(rows, features)
     usable_label = F.when(all_finite(features), binary_label(column(label).try_cast("double")))
     labelled = rows.select(*map(quoted, features), usable_label.alias("label"))
-    return TrainingSet.of(labelled, FeatureRoles(numeric=tuple(features)), store=store)
-
-
-def model_inputs(roles: FeatureRoles) -> dict[str, Column]:
-    """Mixed features as a model sees them: null categories as ``'NONE'``, non-finite measures as 0."""
-    categories = {name: category_or_missing(column(name)) for name in roles.categorical}
-    return categories | {name: finite_or_zero(column(name)) for name in roles.numeric}
+    return TrainingSet.of(labelled, FeatureRoles(numeric=tuple(features)), split, store=store)
 
 
 def mixed_training_set(
@@ -211,6 +224,7 @@ def mixed_training_set(
     positive: object = 1,
     negative: object = 0,
     keep: Sequence[str] = (),
+    split: RandomSplit | Column | None = None,
     store: bool = False,
 ) -> TrainingSet:
     """The rows whose label is exactly ``positive`` or ``negative``, with their features filled.
@@ -219,13 +233,24 @@ def mixed_training_set(
     happens to be rarer. ``keep`` names further columns to carry along, such as ids.
     """
     require_columns(rows, [label], "label")
-    require_columns(rows, roles.names, "feature")
     labelled = rows.select(
-        *keep,
-        *(value.alias(name) for name, value in model_inputs(roles).items()),
-        binary_label(column(label), positive, negative).alias("label"),
+        *keep, *model_inputs(rows, roles), binary_label(column(label), positive, negative).alias("label")
     )
-    return TrainingSet.of(labelled, roles, store=store)
+    return TrainingSet.of(labelled, roles, split, store=store)
+
+
+def model_inputs(rows: DataFrame, roles: FeatureRoles) -> list[Column]:
+    """Mixed features as a model sees them: null categories as ``'NONE'``, null or non-finite measures as 0."""
+    require_columns(rows, roles.names, "feature")
+
+    def filled(name: str) -> Column:
+        if name in roles.categorical:
+            return category_or_missing(column(name))
+        if isinstance(rows.schema[name].dataType, DoubleType | FloatType):
+            return finite_or_zero(column(name))
+        return F.coalesce(column(name).cast("double"), F.lit(0.0))
+
+    return [filled(name).alias(name) for name in roles.names]
 
 
 def assemble_by_position(rows: DataFrame) -> DataFrame:

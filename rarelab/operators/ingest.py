@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructType
 
 from rarelab.functions.columns import column, quoted
 from rarelab.functions.csv_text import FIELD_TYPES, field_value, split_fields
+from rarelab.operators.rows import with_opaque_columns
 from rarelab.runtime import cached
 from rarelab.sources.folders import write_once
 from rarelab.sources.tables import local_table
@@ -27,15 +28,8 @@ def parse_lines(lines: DataFrame, schema: StructType, *, lenient: bool = False)
     fit its type, else ``accepted``. With ``lenient``, unfit fields just become null and are counted.
     """
     text, fields = F.col("line_text"), F.col("_fields")
-    # As a generator's output the fields are split once. As a plain column, Catalyst would copy the
-    # split into each term of any later filter.
-    split = lines.withColumn("_fields", F.explode(F.array(split_fields(text))))
-    typed = split.withColumns(
-        {
-            field.name: field_value(F.get(fields, place), field.dataType.simpleString())
-            for place, field in enumerate(schema)
-        }
-    )
+    values = {f.name: field_value(F.get(fields, place), f.dataType.simpleString()) for place, f in enumerate(schema)}
+    typed = with_opaque_columns(with_opaque_columns(lines, {"_fields": split_fields(text)}), values)
     unfit = (
         F.when((F.get(fields, place) != "") & column(field.name).isNull(), 1).otherwise(0)
         for place, field in enumerate(schema)

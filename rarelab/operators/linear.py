@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rarelab.functions.columns import all_finite, column, sigmoid
 from rarelab.operators.balance import CLASSES
 from rarelab.operators.features import TrainingSet
-from rarelab.operators.rows import require_columns
+from rarelab.operators.rows import require_columns, with_opaque_columns
 from rarelab.sources.folders import publishing
 from rarelab.sources.tables import local_table
 
@@ -91,7 +91,7 @@ def margin_or_null(model: LinearModel | BayesModel | None) -> Column:
 def with_scores(rows: DataFrame, margin: Column) -> DataFrame:
     """Add ``margin``, its ``probability`` and ``prediction``, which is 1 above a probability of 0.5."""
     return (
-        rows.withColumn("margin", margin)
+        with_opaque_columns(rows, {"margin": margin})
         .withColumn("probability", sigmoid(F.col("margin")))
         .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
     )

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from rarelab.functions.columns import column, unsigned_zero
 from rarelab.operators.bins import quantile_edges, with_bins
+from rarelab.operators.rows import with_opaque_columns
 from rarelab.runtime import shuffle_partitions
 from rarelab.sources.tables import local_table
 
 METRIC_NAME = "areaUnderROC"
+# Bands fall to tasks by hash, so even loads take several bands per task.
 BANDS_PER_TASK = 4
+MIN_BANDS = 256
 
 
 def roc_auc(rows: DataFrame, score: str, label: str = "label", by: Sequence[str] = ()) -> DataFrame:
@@ -31,7 +34,7 @@ def roc_auc(rows: DataFrame, score: str, label: str = "label", by: Sequence[str]
     class is absent.
     """
     per_score = _tally(_banded(rows, score, label, by), [*by, "band", "score"])
-    upwards = Window.partitionBy(*by, "band").orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
+    upwards = Window.partitionBy("band", *by).orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
     beaten = F.sum("n_negative").over(upwards) - F.col("n_negative") / 2
     per_band = (
         per_score.withColumn("wins", F.col("n_positive") * beaten)
@@ -89,10 +92,11 @@ def confusion_counts(predicted: Column, label: str = "label") -> list[Column]:
 
 
 def _banded(rows: DataFrame, score: str, label: str, by: Sequence[str], n_bands: int = 0) -> DataFrame:
-    ranked = rows.where(column(label).isin(0, 1) & column(score).isNotNull() & ~F.isnan(column(score))).select(
-        *by, unsigned_zero(column(score)).alias("score"), (column(label) == 1).alias("is_positive")
+    scored = with_opaque_columns(rows.where(column(label).isin(0, 1)), {"_score": unsigned_zero(column(score))})
+    ranked = scored.dropna(subset="_score").select(
+        *by, F.col("_score").alias("score"), (column(label) == 1).alias("is_positive")
     )
-    n_bands = n_bands or BANDS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    n_bands = n_bands or max(MIN_BANDS, BANDS_PER_TASK * shuffle_partitions(rows.sparkSession))
     binned = with_bins(ranked, quantile_edges(ranked, ["score"], n_bands), ["band"])
     return binned.withColumn("band", F.col("band").cast("int"))
 

@@ -1,15 +1,19 @@
-"""Stacking tables, counting repeated rows and checking for columns."""
+"""Checking for columns, adding costly ones, stacking tables and counting repeated rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from rarelab.functions.columns import quoted
 
+OPAQUE_COLUMNS_PER_STEP = 6
+
 
 def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
     """Fail, naming them, if some of the columns are missing."""
@@ -19,6 +23,25 @@ def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
         raise ValueError(f"missing {role} column: {', '.join(missing)}")
 
 
+def with_opaque_columns(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add or replace columns as the output of a one-row generator, which the optimizer does not look into.
+
+    This is for values that are costly or draw on many columns. Catalyst would copy a plain column's
+    expression into every later filter, and derive a constraint for each combination of its inputs'
+    aliases, which hangs on wide tables. Going a few columns at a time also keeps each generated
+    method small enough for the JVM to compile. No value may use a column that another one replaces.
+    """
+    result = {name: quoted(name) for name in rows.columns}
+    nested = [field.name for field in rows.schema if isinstance(field.dataType, StructType | ArrayType)]
+    for step in batched(enumerate(values), OPAQUE_COLUMNS_PER_STEP):
+        if nested:
+            # Spark loses track of a generator's inputs if it prunes a nested column that precedes them.
+            rows = rows.select(*map(quoted, rows.drop(*nested).columns + nested))
+        rows = rows.select("*", F.inline(F.array(F.struct(*(values[name].alias(f"_new{n}") for n, name in step)))))
+        result |= {name: F.col(f"_new{n}").alias(name) for n, name in step}
+    return rows.select(*result.values())
+
+
 def tagged_union(tables: Sequence[DataFrame], tag: str = "g_id") -> DataFrame:
     """All rows of all tables, repeats included, with each table's place in the list as last column.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rarelab.functions.columns import column
 from rarelab.functions.draws import keyed_draw
 from rarelab.operators.balance import CLASSES, ClassCounts, per_class
+from rarelab.operators.rows import with_opaque_columns
 
 TRAIN, TEST = SPLITS = ("train", "test")
 SAMPLE_ID = "g_id"
@@ -26,9 +27,7 @@ def _require_chance(chance: float) -> None:
 
 
 def _with_draw(rows: DataFrame, purpose: str, seed: int | Column, keys: Sequence[str]) -> DataFrame:
-    # A generator hides from Catalyst that the draw depends on all key columns. It would otherwise
-    # derive a constraint for every combination of their later aliases, and hang on a wide table.
-    return rows.withColumn("_draw", F.explode(F.array(keyed_draw(purpose, seed, keys or rows.columns))))
+    return with_opaque_columns(rows, {"_draw": keyed_draw(purpose, seed, keys or rows.columns)})
 
 
 def split_of(draw: Column, train_share: float) -> Column:

@@ -7,11 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarelab.functions.columns import column, finite_or_zero, quoted
 from rarelab.operators.dictionary import CategoryDictionary
-from rarelab.operators.features import TrainingSet
+from rarelab.operators.features import FeatureRoles, TrainingSet, model_inputs
 from rarelab.operators.linear import LinearModel, fit_logistic, with_scores
-from rarelab.operators.rows import require_columns
 from rarelab.sources.folders import publishing
 
 
@@ -46,9 +44,8 @@ class Scorer:
 
         Gaps are filled as in training, and unseen categories get the next free code.
         """
-        features = list(self.model.coefficients)
-        require_columns(rows, features, "model feature")
-        measures = {name: finite_or_zero(column(name)) for name in features if name not in self.dictionary.sizes}
-        inputs = rows.select(F.struct("*").alias("_row"), *map(quoted, features)).withColumns(measures)
+        categories = tuple(self.dictionary.sizes)
+        roles = FeatureRoles(categories, tuple(name for name in self.model.coefficients if name not in categories))
+        inputs = rows.select(F.struct("*").alias("_row"), *model_inputs(rows, roles))
         scored = with_scores(self.dictionary.encode(inputs), self.model.margin())
         return scored.select("_row.*", "margin", "probability", "prediction")

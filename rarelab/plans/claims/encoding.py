@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.operators.dictionary import CategoryDictionary
-from rarelab.operators.features import FeatureRoles, TrainingSet, fill_features, mixed_training_set, role_report
+from rarelab.operators.features import (
+    FeatureRoles,
+    RandomSplit,
+    TrainingSet,
+    fill_features,
+    mixed_training_set,
+    role_report,
+)
 from rarelab.plans.claims.schema import CUTOFF, EXCLUDED, FRAUD, HONEST, LABEL, UNNAMED_COLUMN
 from rarelab.sources.folders import new_folder
 from rarelab.sources.tables import read_table
@@ -19,10 +26,15 @@ def claim_roles(claims: DataFrame) -> FeatureRoles:
     return FeatureRoles.infer(claims, LABEL, EXCLUDED)
 
 
-def usable_claims(claims: DataFrame, keep: Sequence[str] = (), *, store: bool = False) -> TrainingSet:
-    """The claims that are labelled exactly ``'Y'`` or ``'N'``, filled but with categories still as text."""
-    roles = claim_roles(claims)
-    return mixed_training_set(claims, roles, LABEL, positive=FRAUD, negative=HONEST, keep=keep, store=store)
+def usable_claims(claims: DataFrame, keep: Sequence[str] = (), split: RandomSplit | None = None) -> TrainingSet:
+    """The claims that are labelled exactly ``'Y'`` or ``'N'``, filled but with categories still as text.
+
+    If they are to be split, they are stored, since fitting and judging a model takes many passes.
+    """
+    roles, store = claim_roles(claims), split is not None
+    return mixed_training_set(
+        claims, roles, LABEL, positive=FRAUD, negative=HONEST, keep=keep, split=split, store=store
+    )
 
 
 def older_and_newer(claims: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:

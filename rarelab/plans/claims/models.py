@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rarelab.operators.coefficients import side_by_side, signed_coefficients
 from rarelab.operators.evaluation import auc_by_split, held_out_auc
-from rarelab.operators.features import feature_array
+from rarelab.operators.features import RandomSplit, feature_array
 from rarelab.operators.linear import (
     LinearModel,
     fit_logistic,
@@ -41,7 +41,7 @@ def train_claim_model(spark: SparkSession, csv: str, *, seed: int = SPLIT_SEED,
     Shows 20 test predictions. Every returned row carries the test side's ROC AUC.
     """
     claims = read_csv(spark, csv, FILE_SCHEMA, multiline=multiline).drop(UNNAMED_COLUMN)
-    data = usable_claims(claims, ["policy_number"], store=True).split_at_random(TRAIN_SHARE, seed).encode()
+    data = usable_claims(claims, ["policy_number"], RandomSplit(TRAIN_SHARE, seed)).encode()
     margin = margin_or_null(fit_logistic(data.side(TRAIN)))
     test_auc = held_out_auc(data, margin)
     log.info("The claims model has a test ROC AUC of %s", test_auc)
@@ -115,7 +115,7 @@ def claim_decision_tree(spark: SparkSession, data_dir: str, *, max_depth: int =
 
 def claim_model_comparison(spark: SparkSession, data_dir: str, *, seed: int = SPLIT_SEED) -> DataFrame:
     """Fit all three baselines on the same 70% of the claims, and compare their ROC AUC on the rest."""
-    data = usable_claims(read_table(spark, data_dir, "claims")).split_at_random(TRAIN_SHARE, seed)
+    data = usable_claims(read_table(spark, data_dir, "claims"), split=RandomSplit(TRAIN_SHARE, seed))
     dictionary = data.learn_dictionary()
     coded = data.encode(dictionary)
 

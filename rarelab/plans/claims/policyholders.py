@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.operators.evaluation import split_report
+from rarelab.operators.features import RandomSplit
 from rarelab.operators.linear import fit_logistic, margin_or_null
 from rarelab.operators.sampling import TRAIN
 from rarelab.plans.claims.encoding import claim_roles, usable_claims
@@ -45,8 +46,7 @@ def policyholder_fraud_model(spark: SparkSession, data_dir: str, *, seed: int =
     A holder is on one side only, and the category codes are learned from the train side.
     """
     profiles = holder_profiles(read_table(spark, data_dir, "claims"))
-    holders = usable_claims(profiles, ["policy_number"], store=True)
-    holders = holders.split_at_random(TRAIN_SHARE, seed, keys=["policy_number"])
+    holders = usable_claims(profiles, ["policy_number"], RandomSplit(TRAIN_SHARE, seed, keys=["policy_number"]))
     coded = holders.encode(holders.side(TRAIN).learn_dictionary())
     report = split_report(coded, margin_or_null(fit_logistic(coded.side(TRAIN))))
     return report.withColumnsRenamed({"n_rows": "n_holders", "n_positive": "n_fraudulent"})

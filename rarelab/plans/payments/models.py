@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.operators.coefficients import term_table
 from rarelab.operators.evaluation import auc_by_split, split_report
-from rarelab.operators.features import TrainingSet, numeric_training_set
+from rarelab.operators.features import RandomSplit, TrainingSet, numeric_training_set
 from rarelab.operators.linear import fit_logistic, margin_or_null
 from rarelab.operators.sampling import SPLITS, TRAIN
 from rarelab.plans.payments.schema import FEATURES, LABEL, SCHEMA, TRAIN_SHARE
@@ -19,8 +19,8 @@ from rarelab.sources.folders import new_folder, require_absent
 from rarelab.sources.tables import local_table, read_table
 
 
-def _usable_payments(spark: SparkSession, data_dir: str) -> TrainingSet:
-    return numeric_training_set(read_table(spark, data_dir, "payments"), FEATURES, LABEL)
+def _usable_payments(spark: SparkSession, data_dir: str, is_train: Column | None = None) -> TrainingSet:
+    return numeric_training_set(read_table(spark, data_dir, "payments"), FEATURES, LABEL, split=is_train)
 
 
 def train_payment_model(
@@ -37,7 +37,7 @@ def train_payment_model(
     Files with other headers work too: name their ``features`` and ``label``, and types are inferred.
     """
     payments = read_csv(spark, csv, SCHEMA, multiline=multiline)
-    data = numeric_training_set(payments, features, label, store=True).split_at_random(TRAIN_SHARE, seed)
+    data = numeric_training_set(payments, features, label, split=RandomSplit(TRAIN_SHARE, seed), store=True)
     return split_report(data, margin_or_null(fit_logistic(data.side(TRAIN))))
 
 
@@ -64,7 +64,7 @@ def payment_penalty_sweep(
     last_train_step: int = 400,
 ) -> DataFrame:
     """Compare penalties by fitting on earlier payments and measuring ROC AUC there and on later ones."""
-    data = _usable_payments(spark, data_dir).split_by(F.col("step") <= last_train_step)
+    data = _usable_payments(spark, data_dir, is_train=F.col("step") <= last_train_step)
     models = in_parallel(spark, lambda penalty: fit_logistic(data.side(TRAIN), penalty), penalties)
     aucs = auc_by_split(data, dict(zip(penalties, map(margin_or_null, models))))
     sizes = [data.split_counts[split].n_labelled for split in SPLITS]

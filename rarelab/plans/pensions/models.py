@@ -12,7 +12,7 @@ from rarelab.functions.columns import sigmoid
 from rarelab.operators.balance import ClassCounts, count_classes_by
 from rarelab.operators.coefficients import coefficient_stability, signed_coefficients
 from rarelab.operators.evaluation import held_out_auc, sliding_backtest, split_report
-from rarelab.operators.features import FeatureRoles, TrainingSet, mixed_training_set
+from rarelab.operators.features import FeatureRoles, RandomSplit, TrainingSet, mixed_training_set
 from rarelab.operators.linear import LinearModel, fit_logistic, margin_or_null
 from rarelab.operators.sampling import SAMPLE_ID, TRAIN, balanced_samples, samples_holding
 from rarelab.plans.pensions.datasets import coded_cohort
@@ -53,8 +53,8 @@ def train_leave_model(
     """
     cohort = read_csv(spark, csv, f"{EXPORT_SCHEMA}, {SAMPLE_ID} int", multiline=True)
     cohort = cohort.drop(*NOT_FEATURES, *PRIVATE, MARKER, SAMPLE_ID, *drop)
-    labelled = mixed_training_set(cohort, FeatureRoles.infer(cohort, label), label, store=True)
-    data = labelled.split_at_random(TRAIN_SHARE, seed).encode()
+    roles = FeatureRoles.infer(cohort, label)
+    data = mixed_training_set(cohort, roles, label, split=RandomSplit(TRAIN_SHARE, seed), store=True).encode()
     model = fit_logistic(data.side(TRAIN))
     test_auc = held_out_auc(data, margin_or_null(model))
     report = signed_coefficients(spark, model).withColumn("test_auc", F.lit(test_auc).cast("double"))
@@ -77,8 +77,8 @@ def pension_samples_to_model(spark: SparkSession, data_dir: str, *, output: str
     else:
         write_table(_stacked_samples(coded_cohort(spark, data_dir)), samples_folder)
 
-    saved = TrainingSet.of(spark.read.parquet(samples_folder), FeatureRoles(numeric=FEATURES.names))
-    data = saved.split_at_random(TRAIN_SHARE, SPLIT_SEED, keys=[PAYROLL_ID])
+    by_payroll_row = RandomSplit(TRAIN_SHARE, SPLIT_SEED, keys=[PAYROLL_ID])
+    data = TrainingSet.of(spark.read.parquet(samples_folder), FeatureRoles(numeric=FEATURES.names), by_payroll_row)
     model = fit_logistic(data.side(TRAIN))
     if not exists(spark, report_folder):
         write_report(signed_coefficients(spark, model), report_folder, "position")

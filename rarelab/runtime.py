@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM does not compile longer methods, so Spark should rather generate several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of each expression makes planning over wide tables slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

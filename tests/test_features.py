@@ -10,6 +10,7 @@ from pyspark.ml.feature import StringIndexer
 from rarelab.operators.dictionary import SHORT_LIST, CategoryDictionary
 from rarelab.operators.features import (
     FeatureRoles,
+    RandomSplit,
     assemble_by_position,
     fill_features,
     mixed_training_set,
@@ -64,13 +65,13 @@ def test_numeric_sets_read_text_labels_and_name_a_column_that_is_no_number(spark
 
 def test_identical_rows_stay_on_one_side(spark):
     pairs = spark.range(4000).selectExpr("id div 2 AS x", "id div 2 % 2 AS y")
-    data = numeric_training_set(pairs, ["x"], "y").split_at_random(0.7, seed=1)
+    data = numeric_training_set(pairs, ["x"], "y", split=RandomSplit(0.7, seed=1))
     assert data.rows.select("x", "split").distinct().count() == 2000
 
 
 def test_a_row_that_fills_a_third_of_the_table_does_not_distort_the_split(spark):
     rows = spark.range(9000).selectExpr("IF(id < 3000, -1, id) AS x", "int(id > 8000) AS y")
-    data = numeric_training_set(rows, ["x"], "y").split_at_random(0.7, seed=1)
+    data = numeric_training_set(rows, ["x"], "y", split=RandomSplit(0.7, seed=1))
     n_train, n_test = data.side("train").rows.count(), data.side("test").rows.count()
     assert (n_train + n_test, n_train) == (9000, data.side("train").counts.n_labelled)
     assert_near_expectation(n_train, 0.7 * 9000, 0.21 * 9000)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rarelab.operators.ordering import preview, top_per_group, with_position
-from rarelab.operators.rows import distinct_with_copies, tagged_union
+from rarelab.operators.rows import distinct_with_copies, tagged_union, with_opaque_columns
 from rarelab.runtime import session_settings
+from rarelab.sources.folders import materialize
 from rarelab.sources.tables import local_table
 from tests.checking import assert_same_rows, physical_plan
 
@@ -41,3 +42,12 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark):
 def test_preview_puts_nulls_last_and_keeps_repeats(spark):
     rows = local_table(spark, [(None, "a"), (1, None), (1, "b"), (1, "B"), (1, "B")], "n int, s string")
     assert preview(rows, 4).collect() == [(1, "B"), (1, "B"), (1, "b"), (1, None)]
+
+
+def test_opaque_columns_keep_their_place_and_can_be_filtered_on_all_at_once(spark):
+    flat = spark.range(3).select(*((F.col("id") + n).alias(f"c{n}") for n in range(40)))
+    wide = materialize(flat.select(F.struct("*").alias("before"), "*"))
+    doubled = with_opaque_columns(wide, {name: 2 * F.col(name) for name in flat.columns})
+    assert doubled.columns == wide.columns
+    summed = with_opaque_columns(doubled, {"total": sum(map(F.col, flat.columns))})
+    assert summed.where("total = 1640").select("before.c1", "before.c2", "total").collect() == [(2, 3, 1640)]
