@@ -70,9 +70,9 @@ def presence_flag(marker: Column) -> Column:
     return marker.isNotNull().cast("int")
 
 
-def binary_label(value: Column, positive: object = 1, negative: object = 0) -> Column:
-    """1 for the positive value, 0 for the negative one and null for any other."""
-    return F.when(value == positive, 1).when(value == negative, 0)
+def binary_label(value: Column, negative: object = 0, positive: object = 1) -> Column:
+    """0 for the negative value, 1 for the positive one and null for any other."""
+    return F.when(value == negative, 0).when(value == positive, 1)
 
 
 def month_start(moment: Column) -> Column:

@@ -83,6 +83,17 @@ def count_classes_by(rows: DataFrame, label: str, by: str) -> dict[object, Class
     return {row[by]: ClassCounts.from_row(row) for row in class_balance(rows, label, [by]).collect()}
 
 
+def classes_by_frequency(rows: DataFrame, label: str) -> tuple[object, object]:
+    """For a label of unknown spelling: its commonest value as negative and the next as positive class.
+
+    On a balanced sample either class may come out on top, so name the classes whenever they are known.
+    """
+    values = rows.where(column(label).isNotNull()).groupBy(column(label).alias("value")).count()
+    leaders = [row.value for row in values.orderBy(F.desc("count"), "value").take(2)]
+    negative, positive, *_ = *leaders, None, None
+    return negative, positive
+
+
 def per_class(label: str, negative: float | None, positive: float | None) -> Column:
     """One number for label 0, another for label 1, and null for all else."""
     return F.when(column(label) == 0, negative).when(column(label) == 1, positive).cast("double")

@@ -20,6 +20,8 @@ def quantile_edges(
     An edge is off by at most ``precision`` of a bin. A value that is common enough to span several
     quantiles gets a bin of its own, so every other bin stays small.
     """
+    if n_bins < 2:
+        raise ValueError(f"there must be at least two bins, not {n_bins}")
     if not names:
         return {}
     steps = [step / n_bins for step in range(1, n_bins)]

@@ -17,7 +17,8 @@ from rarelab.functions.columns import category_or_missing, column, quoted
 from rarelab.operators.joins import KeyPair, left_join
 from rarelab.operators.ordering import with_position
 from rarelab.operators.rows import require_columns, with_opaque_columns
-from rarelab.sources.folders import publishing
+from rarelab.runtime import fits_broadcast
+from rarelab.sources.folders import materialize, publishing
 from rarelab.sources.tables import local_table
 
 # Up to this many values, a column is coded from a list inside the query; beyond it, by a join.
@@ -98,8 +99,9 @@ class CategoryDictionary:
         )
         filled = rows.withColumn(name, category_or_missing(column(name)))
         joined = left_join(filled, known, [KeyPair(name, name)])
-        coded = joined.withColumn(name, F.coalesce("_code", F.lit(self.sizes[name])))
-        return coded.select(*map(quoted, rows.columns))
+        coded = joined.withColumn(name, F.coalesce("_code", F.lit(self.sizes[name]))).select(*map(quoted, rows.columns))
+        # Coded rows are read several times, and a shuffle should not be repeated for each.
+        return coded if fits_broadcast(known) else materialize(coded)
 
     def count_unseen(self) -> Column:
         """For encoded rows, how many of their values the dictionary did not know."""

@@ -221,21 +221,17 @@ def mixed_training_set(
     roles: FeatureRoles,
     label: str,
     *,
-    positive: object = 1,
-    negative: object = 0,
+    classes: tuple[object, object] = CLASSES,
     keep: Sequence[str] = (),
     split: RandomSplit | Column | None = None,
     store: bool = False,
 ) -> TrainingSet:
-    """The rows whose label is exactly ``positive`` or ``negative``, with their features filled.
+    """The rows whose label is exactly the negative or the positive of ``classes``, with their features filled.
 
-    Naming the positive class keeps the sign of every coefficient from depending on which class
-    happens to be rarer. ``keep`` names further columns to carry along, such as ids.
+    ``keep`` names further columns to carry along, such as ids.
     """
     require_columns(rows, [label], "label")
-    labelled = rows.select(
-        *keep, *model_inputs(rows, roles), binary_label(column(label), positive, negative).alias("label")
-    )
+    labelled = rows.select(*keep, *model_inputs(rows, roles), binary_label(column(label), *classes).alias("label"))
     return TrainingSet.of(labelled, roles, split, store=store)
 
 

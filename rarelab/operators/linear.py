@@ -97,6 +97,16 @@ def with_scores(rows: DataFrame, margin: Column) -> DataFrame:
     )
 
 
+def with_margin_by_group(rows: DataFrame, group: str, models: Mapping[int, LinearModel]) -> DataFrame:
+    """The rows of those groups that have a model, each with its own model's ``margin``. Features must agree."""
+    features = next(iter(models.values())).coefficients
+    terms = [(n, model.intercept, [model.coefficients[name] for name in features]) for n, model in models.items()]
+    one_per_model = local_table(rows.sparkSession, terms, f"{group} int, _intercept double, _weights array<double>")
+    products = (F.col("_weights")[slot] * column(name) for slot, name in enumerate(features))
+    joined = rows.join(F.broadcast(one_per_model), group)
+    return with_opaque_columns(joined, {"margin": sum(products, F.col("_intercept"))}).drop("_intercept", "_weights")
+
+
 def fit_logistic(
     training: TrainingSet, penalty: float = DEFAULT_PENALTY, *, weighted: bool = False
 ) -> LinearModel | None:

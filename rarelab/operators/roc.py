@@ -80,6 +80,22 @@ def roc_curve(rows: DataFrame, score: str, label: str = "label") -> DataFrame:
     )
 
 
+def best_thresholds(curve: DataFrame, budgets: Sequence[float]) -> DataFrame:
+    """For each allowed false positive rate, ``max_fpr``, the lowest point of a :func:`roc_curve` within it.
+
+    A budget that even the highest score exceeds has no row.
+    """
+    allowed = curve.withColumn("max_fpr", F.explode(F.lit([float(budget) for budget in budgets])))
+    # Counts and rates only grow as the threshold falls, so these extremes all belong to one point.
+    grown = (F.max(name).alias(name) for name in ("true_positives", "false_positives", "tpr", "fpr"))
+    return (
+        allowed.where(F.col("fpr") <= F.col("max_fpr"))
+        .groupBy("max_fpr")
+        .agg(F.min("threshold").alias("threshold"), *grown)
+        .withColumn("precision", F.col("true_positives") / (F.col("true_positives") + F.col("false_positives")))
+    )
+
+
 def confusion_counts(predicted: Column, label: str = "label") -> list[Column]:
     """Aggregates that count rows by a yes-or-no prediction and their true class."""
     positive, negative = column(label) == 1, column(label) == 0

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarelab.operators.dictionary import CategoryDictionary
+from rarelab.operators.balance import classes_by_frequency
+from rarelab.operators.dictionary import CategoryDictionary, category_values
 from rarelab.operators.features import (
     FeatureRoles,
     RandomSplit,
@@ -32,9 +33,7 @@ def usable_claims(claims: DataFrame, keep: Sequence[str] = (), split: RandomSpli
     If they are to be split, they are stored, since fitting and judging a model takes many passes.
     """
     roles, store = claim_roles(claims), split is not None
-    return mixed_training_set(
-        claims, roles, LABEL, positive=FRAUD, negative=HONEST, keep=keep, split=split, store=store
-    )
+    return mixed_training_set(claims, roles, LABEL, classes=(HONEST, FRAUD), keep=keep, split=split, store=store)
 
 
 def older_and_newer(claims: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -88,3 +87,25 @@ def claim_encode_later(
 def claim_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature array and 0/1 label per labelled claim. The array's metadata names its slots."""
     return usable_claims(read_table(spark, data_dir, "claims"), ["policy_number"]).encode().assemble("policy_number")
+
+
+def claim_minority_training_set(spark: SparkSession, data_dir: str, *, label: str = LABEL) -> DataFrame:
+    """A weighted training set for a label of unknown spelling: the rarer of its two commonest values is class 1."""
+    claims = read_table(spark, data_dir, "claims")
+    roles, classes = FeatureRoles.infer(claims, label, EXCLUDED), classes_by_frequency(claims, label)
+    data = mixed_training_set(claims, roles, label, classes=classes, keep=["policy_number"])
+    return data.encode().assemble("policy_number", weighted=True)
+
+
+def claim_category_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled claims and the fraud rate of every category value.
+
+    A category's coefficient only says whether rarer values are riskier; this shows which values are.
+    """
+    claims = read_table(spark, data_dir, "claims").where(F.col(LABEL).isin(FRAUD, HONEST))
+    return (
+        category_values(claims, claim_roles(claims).categorical, keep=[LABEL])
+        .groupBy("feature", "category")
+        .agg(F.count("*").alias("n_rows"), F.count_if(F.col(LABEL) == FRAUD).alias("n_positive"))
+        .withColumn("fraud_rate", F.col("n_positive") / F.col("n_rows"))
+    )

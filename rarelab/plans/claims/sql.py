@@ -142,3 +142,20 @@ BAYES_SCORES_SQL = f"""
     SELECT policy_number, incident_date, label, log_odds, (log_odds > ln(10))::INT AS prediction
     FROM usable JOIN odds USING (claim)
 """
+
+_LEADING_LABELS = """(
+    SELECT list(fraud_reported ORDER BY n_rows DESC, fraud_reported)[:2]
+    FROM (SELECT fraud_reported, count(*) AS n_rows FROM claims WHERE fraud_reported IS NOT NULL GROUP BY ALL)
+)"""
+_HAS_LEADING_LABEL = f"list_contains({_LEADING_LABELS}, fraud_reported)"
+MINORITY_FEATURE_ARRAYS_SQL = f"""
+    SELECT policy_number, features, list_position({_LEADING_LABELS}, fraud_reported) - 1 AS label,
+           count(*) OVER () / (2 * count(*) OVER (PARTITION BY fraud_reported)) AS weight
+    FROM {coded_claims(_HAS_LEADING_LABEL)} WHERE {_HAS_LEADING_LABEL}
+"""
+
+FRAUD_RATE_PER_CATEGORY_SQL = f"""
+    SELECT feature, category, count(*) AS n_rows, count(*) FILTER (fraud_reported = 'Y') AS n_positive,
+           n_positive / n_rows AS fraud_rate
+    FROM {CATEGORY_VALUES} WHERE {USABLE} GROUP BY feature, category
+"""

@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from rarelab.functions.columns import column, is_finite
 from rarelab.operators.balance import CLASSES
 from rarelab.operators.linear import LinearModel
 from rarelab.operators.ordering import top_per_group
-from rarelab.operators.roc import METRIC_NAME, binned_roc_auc, confusion_counts, roc_auc, roc_curve
+from rarelab.operators.roc import METRIC_NAME, best_thresholds, binned_roc_auc, confusion_counts, roc_auc, roc_curve
 from rarelab.plans.payments.schema import CURRENT_MODEL, FEATURES, LABEL, day_no
 from rarelab.sources.folders import new_folder, write_table
 from rarelab.sources.tables import local_table, read_table
@@ -71,6 +73,17 @@ def payment_roc_curve(spark: SparkSession, data_dir: str, *, score: str = "amoun
     return roc_curve(read_table(spark, data_dir, "payments").where(is_finite(column(score))), score, LABEL)
 
 
+def payment_alert_thresholds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: LinearModel | str = CURRENT_MODEL,
+    budgets: Sequence[float] = (0.001, 0.01, 0.05),
+) -> DataFrame:
+    """The margin from which to alert if only a given share of honest payments may be held up, and what it catches."""
+    return best_thresholds(roc_curve(_scored_payments(spark, data_dir, model), "margin", LABEL), budgets)
+
+
 def payment_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's ROC AUC by itself: a baseline for the model, and a ranking that is free of units."""
     payments = read_table(spark, data_dir, "payments")

@@ -117,3 +117,17 @@ AUC_PER_FEATURE_SQL = f"""
     FROM (SELECT unnest({list(FEATURES)}) AS feature)
     LEFT JOIN ({rank_auc(_FEATURE_VALUES, "feature")}) USING (feature)
 """
+
+THRESHOLD_PER_BUDGET_SQL = f"""
+    WITH points AS (
+        SELECT score AS threshold,
+               (sum(label) OVER (ORDER BY score DESC))::BIGINT AS true_positives,
+               (sum(1 - label) OVER (ORDER BY score DESC))::BIGINT AS false_positives,
+               true_positives / nullif(sum(label) OVER (), 0) AS tpr,
+               false_positives / nullif(sum(1 - label) OVER (), 0) AS fpr,
+               true_positives / (true_positives + false_positives) AS precision
+        FROM ({_USABLE})
+    )
+    SELECT * FROM (SELECT unnest([1e-3, 1e-2, 5e-2]) AS max_fpr, * FROM points)
+    WHERE fpr <= max_fpr QUALIFY row_number() OVER (PARTITION BY max_fpr ORDER BY threshold) = 1
+"""

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.functions.columns import sigmoid
-from rarelab.operators.balance import ClassCounts, count_classes_by
+from rarelab.operators.balance import CLASSES, ClassCounts, classes_by_frequency, count_classes_by
 from rarelab.operators.coefficients import coefficient_stability, signed_coefficients
-from rarelab.operators.evaluation import held_out_auc, sliding_backtest, split_report
+from rarelab.operators.evaluation import cross_validate, held_out_auc, sliding_backtest, split_report
 from rarelab.operators.features import FeatureRoles, RandomSplit, TrainingSet, mixed_training_set
 from rarelab.operators.linear import LinearModel, fit_logistic, margin_or_null
+from rarelab.operators.rows import with_opaque_columns
 from rarelab.operators.sampling import SAMPLE_ID, TRAIN, balanced_samples, samples_holding
 from rarelab.plans.pensions.datasets import coded_cohort
 from rarelab.plans.pensions.schema import (
+    CLIENT_KEY,
     EXPORT_SCHEMA,
     FEATURES,
     LABEL,
@@ -35,6 +38,8 @@ from rarelab.sources.folders import exists, materialize, new_folder, write_table
 
 log = logging.getLogger(__name__)
 
+RISK_BANDS = (0.0, 0.005, 0.01, 0.02, 0.04, 0.08, 0.16, 0.32, 0.64)
+
 
 def train_leave_model(
     spark: SparkSession,
@@ -48,13 +53,14 @@ def train_leave_model(
     """Read a labelled cohort or sample from CSV, fit the death model on 70% of it, and explain it.
 
     Ids, dates, names, free text and the sample number are dropped, as are the columns in ``drop``;
-    every other text or number is a feature. Returns the signed coefficients, each with the test
-    side's ROC AUC, and saves them as CSV if there is an ``output``.
+    every other text or number is a feature. If the label is text, its rarer class is the event.
+    Returns the signed coefficients with the test side's ROC AUC, and saves them as CSV on request.
     """
     cohort = read_csv(spark, csv, f"{EXPORT_SCHEMA}, {SAMPLE_ID} int", multiline=True)
     cohort = cohort.drop(*NOT_FEATURES, *PRIVATE, MARKER, SAMPLE_ID, *drop)
-    roles = FeatureRoles.infer(cohort, label)
-    data = mixed_training_set(cohort, roles, label, split=RandomSplit(TRAIN_SHARE, seed), store=True).encode()
+    roles, split = FeatureRoles.infer(cohort, label), RandomSplit(TRAIN_SHARE, seed)
+    classes = classes_by_frequency(cohort, label) if dict(cohort.dtypes)[label] == "string" else CLASSES
+    data = mixed_training_set(cohort, roles, label, classes=classes, split=split, store=True).encode()
     model = fit_logistic(data.side(TRAIN))
     test_auc = held_out_auc(data, margin_or_null(model))
     report = signed_coefficients(spark, model).withColumn("test_auc", F.lit(test_auc).cast("double"))
@@ -101,19 +107,38 @@ def _fit_per_sample(cohort: TrainingSet) -> list[LinearModel]:
     return [model for model in in_parallel(stacked.sparkSession, fit, range(N_SAMPLES)) if model]
 
 
+def _mean_probability(models: Sequence[LinearModel], shift: float = 0.0) -> Column:
+    total = sum((sigmoid(model.margin() + shift) for model in models), F.lit(0.0))
+    return F.try_divide(total, F.lit(len(models)))
+
+
 def pension_sample_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole cohort with the mean probability of one model per balanced sample.
 
     ``g_ids`` lists the samples that hold a row, so rows that no model has seen can be judged apart.
     """
     cohort = coded_cohort(spark, data_dir)
-    models = _fit_per_sample(cohort)
-    total = sum((sigmoid(model.margin()) for model in models), F.lit(0.0))
     return cohort.rows.select(
         *ROW_IDS,
         "label",
         samples_holding("label", cohort.counts, N_SAMPLES, ROW_IDS).alias("g_ids"),
-        F.try_divide(total, F.lit(len(models))).alias("probability"),
+        _mean_probability(_fit_per_sample(cohort)).alias("probability"),
+    )
+
+
+def pension_risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected against actual deaths per band of risk, once the ensemble is corrected for its sampling.
+
+    A model from a balanced sample takes death to be as common as survival. Adding the cohort's own
+    log-odds undoes that. ``risk_from`` is a band's lower bound; the bands double in width.
+    """
+    cohort = coded_cohort(spark, data_dir)
+    counts, models = cohort.counts, _fit_per_sample(cohort)
+    prior = math.log(counts.n_positive / counts.n_negative) if models else 0.0
+    scored = with_opaque_columns(cohort.rows, {"risk": _mean_probability(models, prior)})
+    band = F.greatest(*(F.when(F.col("risk") >= bound, bound) for bound in RISK_BANDS)).alias("risk_from")
+    return scored.groupBy(band).agg(
+        F.count("*").alias("n_rows"), F.sum("risk").alias("expected_deaths"), F.sum("label").alias("n_deaths")
     )
 
 
@@ -126,3 +151,13 @@ def pension_coefficient_stability(spark: SparkSession, data_dir: str) -> DataFra
 def pension_sliding_backtest(spark: SparkSession, data_dir: str, *, train_months: int = 3) -> DataFrame:
     """For each month of pay runs, the ROC AUC of a death model trained on the three months before it."""
     return sliding_backtest(coded_cohort(spark, data_dir, ["processed_at"]), "processed_at", train_months)
+
+
+def pension_cross_validation(
+    spark: SparkSession, data_dir: str, *, n_folds: int = N_SAMPLES, seed: int = SPLIT_SEED
+) -> DataFrame:
+    """The death model's ROC AUC on clients it has never seen, in disjoint folds that keep each client whole.
+
+    A client's monthly rows are nearly alike, so a split by row flatters the model.
+    """
+    return cross_validate(coded_cohort(spark, data_dir, [CLIENT_KEY]), n_folds, seed, [CLIENT_KEY])

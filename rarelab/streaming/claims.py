@@ -11,7 +11,7 @@ from rarelab.plans.claims.encoding import claim_roles, older_and_newer
 from rarelab.plans.claims.schema import CUTOFF
 from rarelab.sources.folders import exists, new_folder
 from rarelab.sources.tables import read_table, stream_table
-from rarelab.streaming.sinks import keep_current, read_current
+from rarelab.streaming.sinks import LARGE_STATE, keep_current, read_current
 
 
 def watch_categories(
@@ -27,7 +27,9 @@ def watch_categories(
         .groupBy(*keys)
         .agg(F.count("*").alias("n_rows"), F.min("incident_date").alias("first_incident"))
     )
-    return keep_current(seen, output, lambda totals: totals.join(known.entries, keys, "anti"), every=every)
+    return keep_current(
+        seen, output, lambda totals: totals.join(known.entries, keys, "anti"), state=LARGE_STATE, every=every
+    )
 
 
 def stream_claim_unseen_categories(

@@ -12,19 +12,9 @@ from rarelab.operators.ingest import ACCEPTED, route_lines
 from rarelab.operators.linear import LinearModel
 from rarelab.plans.payments.loading import parse_payment_lines
 from rarelab.plans.payments.schema import COLUMN_TYPES, CURRENT_MODEL, LABEL
-from rarelab.runtime import session_settings
 from rarelab.sources.folders import new_folder
 from rarelab.sources.tables import stream_table
-from rarelab.streaming.sinks import append_to_tables, keep_current, read_appended, read_current
-
-# State that grows with the data belongs on the executors' disks, with only its changes saved per batch.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from rarelab.streaming.sinks import LARGE_STATE, SMALL_STATE, append_to_tables, keep_current, read_appended, read_current
 
 
 def load_lines(lines: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
@@ -48,7 +38,7 @@ def raise_alerts(payments: DataFrame, model: LinearModel, output: str, *, every:
 
 def count_classes_per_hour(payments: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
     """Keep class counts and the fraud share per ``step`` current."""
-    return keep_current(class_balance(payments, LABEL, by=["step"]), output, every=every)
+    return keep_current(class_balance(payments, LABEL, by=["step"]), output, state=SMALL_STATE, every=every)
 
 
 def pass_on_first_occurrences(payments: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
@@ -65,8 +55,7 @@ def pass_on_first_occurrences(payments: DataFrame, output: str, *, every: str |
     def route(touched: DataFrame) -> dict[str, DataFrame]:
         return {"payments": touched.where("_is_new").drop("_is_new")}
 
-    with session_settings(payments.sparkSession, STATE_ON_DISK):
-        return append_to_tables(seen, output, route, mode="update", every=every)
+    return append_to_tables(seen, output, route, mode="update", state=LARGE_STATE, every=every)
 
 
 def stream_payment_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from rarelab.plans.pensions.portfolio import Portfolio, label_deaths
 from rarelab.plans.pensions.schema import CLIENT_KEY, HOLDER, INSURED, LABEL, NAME_FLAG, PAYROLL_ID, PERSONAL, ROW_IDS
 from rarelab.sources.folders import new_folder
 from rarelab.sources.tables import read_table, stream_table
-from rarelab.streaming.sinks import append_to_tables, keep_current, read_appended, read_current
+from rarelab.streaming.sinks import SMALL_STATE, append_to_tables, keep_current, read_appended, read_current
 
 
 def grow_cohort(payroll: DataFrame, clients: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
@@ -31,7 +31,7 @@ def grow_cohort(payroll: DataFrame, clients: DataFrame, output: str, *, every: s
 def profile_by_month(payroll: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
     """Keep each column's completeness per month of pay runs current. The state is one row per month."""
     counts = presence(payroll, by=[month_start(F.col("processed_at")).alias("month_start")])
-    return keep_current(counts, output, lambda totals: completeness(totals).drop("n_present", "position"), every=every)
+    return keep_current(completeness(counts).drop("n_present", "position"), output, state=SMALL_STATE, every=every)
 
 
 def collect_sample(

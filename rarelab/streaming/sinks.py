@@ -14,9 +14,20 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rarelab.runtime import cached
+from rarelab.runtime import cached, session_settings
 from rarelab.sources.folders import numbered_parts, write_once
 
+# State that grows with the data belongs on the executors' disks, with only its changes saved per batch.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# State of one row per hour or month would otherwise cost a file per shuffle partition in every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 
 def append_to_tables(
     stream: DataFrame,
@@ -24,6 +35,7 @@ def append_to_tables(
     route: Callable[[DataFrame], Mapping[str, DataFrame]],
     *,
     mode: str = "append",
+    state: Mapping[str, str] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Add each batch to the tables ``<output>/<name>`` that ``route`` divides it into."""
@@ -38,7 +50,8 @@ def append_to_tables(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/progress")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.foreachBatch(store).trigger(**trigger).start()
+    with session_settings(stream.sparkSession, state or {}):
+        return writer.foreachBatch(store).trigger(**trigger).start()
 
 
 def keep_current(
@@ -46,10 +59,13 @@ def keep_current(
     output: str,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     *,
+    state: Mapping[str, str],
     every: str | None = None,
 ) -> StreamingQuery:
     """After each batch, publish a streaming aggregate whole, as the version that :func:`read_current` gives."""
-    return append_to_tables(totals, output, lambda rows: {"versions": finish(rows)}, mode="complete", every=every)
+    return append_to_tables(
+        totals, output, lambda rows: {"versions": finish(rows)}, mode="complete", state=state, every=every
+    )
 
 
 def read_appended(spark: SparkSession, output: str, name: str) -> DataFrame:

@@ -46,7 +46,7 @@ def test_fill_leaves_ids_and_labels_alone(mixed):
 
 def test_the_named_class_is_positive_even_in_the_majority(mixed):
     roles = FeatureRoles.infer(mixed, "y", ["id"])
-    training = mixed_training_set(mixed, roles, "y", positive="bad", negative="good", keep=["id"])
+    training = mixed_training_set(mixed, roles, "y", classes=("good", "bad"), keep=["id"])
     assert training.counts.n_unlabelled == 2
     expected = [(1, [0.0, 1.5, 1.0], 1, 0.75), (2, [1.0, 0.0, 0.0], 1, 0.75), (3, [0.0, 0.0, 0.0], 0, 1.5)]
     assert_same_rows(training.encode().assemble("id", weighted=True).collect(), expected)

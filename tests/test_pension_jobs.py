@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rarelab.functions.draws import keyed_draw
 from rarelab.plans.pensions import cohort, models, profiles, samples, sql
 from rarelab.plans.pensions.incremental import StoredCohort
 from rarelab.plans.pensions.portfolio import Portfolio
-from rarelab.plans.pensions.schema import EXPORT_SCHEMA, FEATURES, PRIVATE
+from rarelab.plans.pensions.schema import EXPORT_SCHEMA, FEATURES, PRIVATE, ROW_IDS
 from rarelab.sources.csv_files import read_csv, write_csv
 from tests.checking import (
     assert_matches_sql,
@@ -168,6 +169,13 @@ def test_leave_model_learns_from_the_exported_cohort(spark, usual_dir, tmp_path)
     assert len(csv_files(f"{tmp_path}/report")[0]) == len(report) + 1
 
 
+def test_leave_model_takes_other_columns_and_a_text_label(spark, output):
+    rows = spark.range(300).selectExpr("id AS years", "string(id) AS code", "IF(id > 240, 'gone', 'here') AS state")
+    write_csv(rows, output)
+    [row] = models.train_leave_model(spark, output, label="state", drop=["code"]).collect()
+    assert (row.feature, row.coefficient > 0, row.test_auc) == ("years", True, 1.0)
+
+
 def test_leave_model_needs_the_label(spark, tiny_dir, output):
     write_csv(cohort.pension_cohort(spark, tiny_dir, drop=[*PRIVATE, "death"]), output)
     with pytest.raises(ValueError, match="missing label column: death"):
@@ -221,6 +229,28 @@ def test_backtest_matches_a_fit_per_month(spark, data_dir):
     assert_same_rows(models.pension_sliding_backtest(spark, data_dir).collect(), expected, tolerance=1e-4)
 
 
+def test_corrected_risks_add_up_to_the_deaths(spark, usual_dir):
+    bands = models.pension_risk_calibration(spark, usual_dir).collect()
+    labels = training_rows(usual_dir)[2]
+    assert (sum(band.n_rows for band in bands), sum(band.n_deaths for band in bands)) == (len(labels), labels.sum())
+    assert sum(band.expected_deaths for band in bands) == pytest.approx(labels.sum(), rel=0.25)
+    for band in bands:
+        assert band.risk_from <= band.expected_deaths / band.n_rows < max(2 * band.risk_from, 0.005)
+
+
+def test_cross_validation_matches_a_fit_per_fold_of_clients(spark, usual_dir):
+    ids, x, y = training_rows(usual_dir)
+    draws = cohort.pension_cohort(spark, usual_dir).select(*ROW_IDS, keyed_draw("fold", 5, ["client_key"])).collect()
+    fold_of = {row[:2]: int(3 * row[2]) for row in draws}
+    folds, expected = np.array([fold_of[key] for key in ids]), []
+    for fold in range(3):
+        test = folds == fold
+        auc = pairwise_auc((x[test] * newton_logistic(x[~test], y[~test])[0]).sum(axis=1), y[test])
+        expected.append((fold, (~test).sum(), test.sum(), y[test].sum(), auc))
+    report = models.pension_cross_validation(spark, usual_dir, n_folds=3, seed=5)
+    assert_same_rows(report.collect(), expected, tolerance=1e-4)
+
+
 @pytest.mark.parametrize("data_dir", ["one_class", "empty"], indirect=True)
 def test_nothing_is_drawn_or_fitted_without_both_classes(spark, data_dir, output):
     for job in (samples.pension_balanced_samples, samples.pension_single_sample, samples.stacked_sample_split):
@@ -232,5 +262,7 @@ def test_nothing_is_drawn_or_fitted_without_both_classes(spark, data_dir, output
     assert all(row[3:] == ([], None) for row in models.pension_sample_ensemble(spark, data_dir).collect())
     assert all(row.auc is None for row in models.pension_sliding_backtest(spark, data_dir).collect())
     assert models.pension_coefficient_stability(spark, data_dir).collect() == []
+    assert [row.auc for row in models.pension_cross_validation(spark, data_dir).collect()] == [None] * 4
+    assert all(row.expected_deaths is None for row in models.pension_risk_calibration(spark, data_dir).collect())
     cohort.cohort_csv_export(spark, data_dir, output=output)
     assert models.train_leave_model(spark, output).collect() == []
