@@ -59,6 +59,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         group.add_argument("--url", required=required, help="JDBC URL")
         group.add_argument("--driver", help="JDBC driver class, if the URL does not imply it")
         group.add_argument("--credentials", metavar="FILE", help='JSON file with "user" and "password"')
+    elif parameter.name == "rename":
+        command.add_argument(flag, type=json.loads, metavar="JSON", help='such as {"HOLDER": "holder_name"}')
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:

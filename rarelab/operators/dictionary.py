@@ -6,6 +6,7 @@ have more values than one process can hold.
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -121,5 +122,7 @@ def _most_frequent(rows: DataFrame, features: Sequence[str], n: int) -> DataFram
 
 def _place_in(categories: Sequence[str], value: Column) -> Column:
     """The value's index in the list, or the list's length. Frequent values are found first."""
-    place = F.array_position(F.lit(list(categories)).cast("array<string>"), category_or_missing(value))
+    # As JSON the list reaches Spark in one call, and is parsed once when the query is planned.
+    listed = F.from_json(F.lit(json.dumps(categories)), "array<string>")
+    place = F.array_position(listed, category_or_missing(value))
     return F.pmod(place - 1, F.lit(len(categories) + 1)).cast("int")

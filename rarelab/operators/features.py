@@ -32,8 +32,6 @@ log = logging.getLogger(__name__)
 
 # Spark ML pipelines conventionally name a category's code column after it with this suffix.
 ENCODED_SUFFIX = "Index"
-# A solver visits every task once per iteration, so tasks are merged until they hold this many values.
-VALUES_PER_TASK = 1_000_000
 
 _RESERVED_NAMES = frozenset({"label", "split"})
 
@@ -157,7 +155,7 @@ class TrainingSet:
             return cls(labelled, roles, count_classes(rows, "label"))
         found = count_classes_by(rows, "label", "split")
         sides = {name: found.get(name, ClassCounts()) for name in SPLITS}
-        return cls(labelled, roles, sides[TRAIN] + sides[TEST], sides)
+        return cls(labelled, roles, sum(found.values(), ClassCounts()), sides)
 
     @property
     def feature_names(self) -> tuple[str, ...]:
@@ -190,9 +188,7 @@ class TrainingSet:
 
     def for_estimator(self, *, weighted: bool = False) -> DataFrame:
         """The table that ``pyspark.ml`` estimators take: ``features`` as a vector, and ``label``."""
-        n_tasks = math.ceil(self.counts.n_labelled * len(self.feature_names) / VALUES_PER_TASK)
-        assembled = self.assemble(weighted=weighted).coalesce(max(n_tasks, 1))
-        return assembled.withColumn("features", array_to_vector("features"))
+        return self.assemble(weighted=weighted).withColumn("features", array_to_vector("features"))
 
 
 def _report_left_out(n_left_out: int, n_kept: int) -> None:

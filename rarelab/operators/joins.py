@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarelab.functions.columns import all_present, column, quoted
-from rarelab.runtime import fits_broadcast, shuffle_partitions
+from rarelab.runtime import fits_broadcast, in_parallel, shuffle_partitions
 from rarelab.sources.tables import evaluated, local_table
 
 # A hot key is cut into pieces of this fraction of a task's fair share of rows.
@@ -69,7 +69,7 @@ def left_join(
     if fits_broadcast(wanted):
         # An outer join cannot broadcast its kept side, but a few facts can still thin out the other.
         right = right.join(wanted.distinct(), keys, "semi")
-    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
+    hot_left, hot_right = in_parallel(facts.sparkSession, lambda side: hot_keys(side, keys), (left, right))
 
     # A null key needs no partner, so its rows may go anywhere.
     fact_salt = F.when(all_present(keys), F.pmod(_spreader(fact_id), "_pieces")).otherwise(_spreader(fact_id))
@@ -145,6 +145,7 @@ def match_report(
 
     A poor key, such as a code with three values, matches nearly everything with everything. So rows
     are only counted per key value and side, and the counts are multiplied. Each table is read once.
+    ``n_joined_rows`` is null if even a 64-bit integer cannot hold it.
     """
     pairs = list(dict.fromkeys(pair for chosen in relations.values() for pair in chosen))
     keys = {pair: f"key{index}" for index, pair in enumerate(pairs)}
@@ -173,6 +174,7 @@ def match_report(
     zeros = local_table(facts.sparkSession, [(name, False, 0, 0) for name in relations], per_value.schema)
     n_facts, n_dimension = F.col("n_facts"), F.col("n_dimension")
     partners = F.when(F.col("can_match"), n_dimension).otherwise(0)
+    n_joined_rows = F.sum(n_facts.cast("decimal(18)") * F.greatest(partners, F.lit(1)).cast("decimal(18)"))
 
     def total(count: Column, condition: Column) -> Column:
         return F.sum(F.when(condition, count).otherwise(0))
@@ -184,7 +186,7 @@ def match_report(
             total(n_facts, partners >= 1).alias("n_matched"),
             total(n_facts, partners >= 2).alias("n_multiple"),
             total(n_facts, partners == 0).alias("n_unmatched"),
-            F.sum(n_facts * F.greatest(partners, F.lit(1))).alias("n_joined_rows"),
+            n_joined_rows.try_cast("bigint").alias("n_joined_rows"),
             total(n_dimension, (n_facts == 0) | (partners == 0)).alias("n_unused"),
         )
     )

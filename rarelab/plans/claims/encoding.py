@@ -18,7 +18,7 @@ from rarelab.operators.features import (
     role_report,
 )
 from rarelab.plans.claims.schema import CUTOFF, EXCLUDED, FRAUD, HONEST, LABEL, UNNAMED_COLUMN
-from rarelab.sources.folders import new_folder
+from rarelab.sources.folders import fresh_output
 from rarelab.sources.tables import read_table
 
 
@@ -57,9 +57,10 @@ def claim_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_category_dictionary(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Learn the code of every category value from all claims, and save the dictionary for other jobs."""
+    output = fresh_output(spark, output, "claim-dictionary")
     claims = read_table(spark, data_dir, "claims")
     dictionary = CategoryDictionary.learn(claims, claim_roles(claims).categorical)
-    dictionary.save(output or new_folder(spark, "claim-dictionary"))
+    dictionary.save(output)
     return dictionary.entries
 
 
@@ -73,9 +74,9 @@ def claim_encode_later(
     spark: SparkSession, data_dir: str, *, cutoff: str = CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Code newer claims with the saved dictionary of the older ones, counting the values it never saw."""
+    output = fresh_output(spark, output, "claim-dictionary")
     older, newer = older_and_newer(read_table(spark, data_dir, "claims"), cutoff)
     categories = claim_roles(older).categorical
-    output = output or new_folder(spark, "claim-dictionary")
     CategoryDictionary.learn(older, categories).save(output)
 
     saved = CategoryDictionary.load(spark, output, categories)

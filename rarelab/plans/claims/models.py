@@ -26,7 +26,7 @@ from rarelab.plans.claims.encoding import older_and_newer, usable_claims
 from rarelab.plans.claims.schema import CUTOFF, FILE_SCHEMA, LABEL, SPLIT_SEED, TRAIN_SHARE, UNNAMED_COLUMN
 from rarelab.runtime import in_parallel
 from rarelab.sources.csv_files import read_csv, write_report
-from rarelab.sources.folders import new_folder
+from rarelab.sources.folders import fresh_output
 from rarelab.sources.tables import local_table, read_table
 
 log = logging.getLogger(__name__)
@@ -63,12 +63,12 @@ def claim_score_later(
     spark: SparkSession, data_dir: str, *, cutoff: str = CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Train on older claims, save dictionary and model together, and score newer claims from that copy."""
+    output = fresh_output(spark, output, "claim-scorer")
     older, newer = older_and_newer(read_table(spark, data_dir, "claims"), cutoff)
     shown = ["policy_number", "incident_date", "total_claim_amount", LABEL]
     scorer = Scorer.fit(usable_claims(older))
     if scorer is None:
         return newer.select(*shown, F.lit(None).cast("double").alias("probability"))
-    output = output or new_folder(spark, "claim-scorer")
     scorer.save(output)
     return Scorer.load(spark, output).score(newer).select(*shown, "probability")
 
@@ -79,15 +79,17 @@ def _fit_on_all_claims(spark: SparkSession, data_dir: str) -> LinearModel | None
 
 def claim_signed_coefficients(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Explain the claims model: what speaks for fraud, then what speaks against it. Also saved as CSV."""
+    output = fresh_output(spark, output, "claim-coefficients")
     report = signed_coefficients(spark, _fit_on_all_claims(spark, data_dir))
-    write_report(report, output or new_folder(spark, "claim-coefficients"), "position")
+    write_report(report, output, "position")
     return report
 
 
 def claim_coefficients_side_by_side(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The claims model's positive and negative coefficients in two columns, largest first. Also saved as CSV."""
+    output = fresh_output(spark, output, "claim-coefficients")
     report = side_by_side(spark, _fit_on_all_claims(spark, data_dir))
-    write_report(report, output or new_folder(spark, "claim-coefficients"), "line_no")
+    write_report(report, output, "line_no")
     return report
 
 

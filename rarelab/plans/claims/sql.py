@@ -27,19 +27,15 @@ def _dictionary(condition: str) -> str:
 
 
 def coded_claims(learned_from: str) -> str:
-    """All claims with ``codes``, ``features`` and ``label``, coded by the claims that meet a condition."""
-    codes = ", ".join(
-        f"""coalesce(
-            (SELECT code FROM dictionary WHERE feature = '{name}' AND category = coalesce({name}, 'NONE')),
-            (SELECT count(*) FROM dictionary WHERE feature = '{name}')
-        )::INT"""
-        for name in CATEGORIES
-    )
+    """All claims with ``codes``, ``n_unseen``, ``features`` and ``label``, coded by those that meet a condition."""
+    lists = ", ".join(f"coalesce(list(category ORDER BY code) FILTER (feature = '{name}'), [])" for name in CATEGORIES)
+    places = ", ".join(f"list_position(known[{n}], coalesce({name}, 'NONE'))" for n, name in enumerate(CATEGORIES, 1))
+    codes = ", ".join(f"coalesce(places[{n}] - 1, len(known[{n}]))::INT" for n in range(1, len(CATEGORIES) + 1))
     measures = ", ".join(f"CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE ELSE 0 END" for name in MEASURES)
     return f"""(
-        WITH dictionary AS MATERIALIZED ({_dictionary(learned_from)})
-        SELECT *, codes::DOUBLE[] || [{measures}] AS features, (fraud_reported = 'Y')::INT AS label
-        FROM (SELECT *, [{codes}] AS codes FROM claims)
+        SELECT *, [{places}] AS places, [{codes}] AS codes, (len(places) - list_count(places))::INT AS n_unseen,
+               codes::DOUBLE[] || [{measures}] AS features, (fraud_reported = 'Y')::INT AS label
+        FROM (SELECT *, (SELECT [{lists}] FROM ({_dictionary(learned_from)})) AS known FROM claims)
     )"""
 
 
@@ -101,12 +97,8 @@ LABEL_CODES_SQL = """
     FROM claims GROUP BY label_text
 """
 
-_N_UNSEEN = " + ".join(
-    f"(coalesce({name}, 'NONE') NOT IN (SELECT coalesce({name}, 'NONE') FROM claims WHERE {OLDER}))::INT"
-    for name in CATEGORIES
-)
 NEWER_CLAIM_CODES_SQL = f"""
-    SELECT policy_number, incident_date, codes, {_N_UNSEEN} AS n_unseen FROM {coded_claims(OLDER)} WHERE NOT {OLDER}
+    SELECT policy_number, incident_date, codes, n_unseen FROM {coded_claims(OLDER)} WHERE NOT {OLDER}
 """
 
 FEATURE_ARRAYS_SQL = f"SELECT policy_number, features, label FROM {coded_claims(USABLE)} WHERE {USABLE}"

@@ -12,10 +12,10 @@ from rarelab.operators.evaluation import auc_by_split, split_report
 from rarelab.operators.features import RandomSplit, TrainingSet, numeric_training_set
 from rarelab.operators.linear import fit_logistic, margin_or_null
 from rarelab.operators.sampling import SPLITS, TRAIN
-from rarelab.plans.payments.schema import FEATURES, LABEL, SCHEMA, TRAIN_SHARE
+from rarelab.plans.payments.schema import EXPORT_HEADERS, FEATURES, LABEL, SCHEMA, TRAIN_SHARE
 from rarelab.runtime import in_parallel
 from rarelab.sources.csv_files import read_csv
-from rarelab.sources.folders import new_folder, require_absent
+from rarelab.sources.folders import fresh_output
 from rarelab.sources.tables import local_table, read_table
 
 
@@ -34,17 +34,17 @@ def train_payment_model(
 ) -> DataFrame:
     """Read payment CSV files, fit the fraud model on 80% of them, and report train and test ROC AUC.
 
-    Files with other headers work too: name their ``features`` and ``label``, and types are inferred.
+    The header may be the table's or that of a raw export. For files with other columns, name the
+    ``features`` and the ``label``; their types are inferred.
     """
-    payments = read_csv(spark, csv, SCHEMA, multiline=multiline)
+    payments = read_csv(spark, csv, SCHEMA, rename=EXPORT_HEADERS, multiline=multiline)
     data = numeric_training_set(payments, features, label, split=RandomSplit(TRAIN_SHARE, seed), store=True)
     return split_report(data, margin_or_null(fit_logistic(data.side(TRAIN))))
 
 
 def payment_logistic_fit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Fit the fraud model on all usable payments, save it for the scoring jobs, and list its terms."""
-    output = output or new_folder(spark, "payment-model")
-    require_absent(spark, output)
+    output = fresh_output(spark, output, "payment-model")
     model = fit_logistic(_usable_payments(spark, data_dir))
     if model:
         model.save(spark, output)

@@ -15,6 +15,19 @@ SCHEMA = (
 )
 COLUMN_TYPES = dict(entry.split() for entry in SCHEMA.split(", "))
 
+# How raw exports of the payment system spell the columns in their header.
+EXPORT_HEADERS = {
+    "type": "tx_type",
+    "nameOrig": "name_orig",
+    "oldbalanceOrg": "old_balance_orig",
+    "newbalanceOrig": "new_balance_orig",
+    "nameDest": "name_dest",
+    "oldbalanceDest": "old_balance_dest",
+    "newbalanceDest": "new_balance_dest",
+    "isFraud": "is_fraud",
+    "isFlaggedFraud": "is_flagged_fraud",
+}
+
 LABEL = "is_fraud"
 FEATURES = (
     "step",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,12 +64,21 @@ def payroll_without_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.select(PAYROLL_ID, CLIENT_KEY, "policy_id", "processed_at", reason, LABEL)
 
 
-def audit_names(spark: SparkSession, clients: str, payroll: str, *, database: Database | None = None) -> DataFrame:
+def audit_names(
+    spark: SparkSession,
+    clients: str,
+    payroll: str,
+    *,
+    database: Database | None = None,
+    relation: str = "key",
+    rename: Mapping[str, str] | None = None,
+) -> DataFrame:
     """The cohort rows whose policy holder is not known to be the insured person, with keys and label.
 
-    The two sources are Parquet paths, or table names if there is a ``database``.
+    The two sources are Parquet paths, or table names if there is a ``database``. ``rename`` maps
+    their column names to those of this library.
     """
-    sources = Portfolio.open(spark, clients, payroll, database)
+    sources = Portfolio.open(spark, clients, payroll, database=database, relation=relation, rename=rename)
     cohort = sources.cohort(drop=PRIVATE)
     log.info("Columns before pruning: %s", ", ".join(dict.fromkeys(sources.clients.columns + sources.payroll.columns)))
     log.info("Columns after pruning: %s", ", ".join(cohort.columns))

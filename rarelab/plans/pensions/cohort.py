@@ -19,7 +19,7 @@ def pension_cohort(
     spark: SparkSession, data_dir: str, *, relation: str = "key", drop: Sequence[str] = PERSONAL
 ) -> DataFrame:
     """Payroll joined to all versions of its clients, without personal data, with name flag and death label."""
-    return Portfolio.from_folder(spark, data_dir).cohort(relation, drop)
+    return Portfolio.from_folder(spark, data_dir, relation).cohort(drop)
 
 
 def cohort_on_four_keys(spark: SparkSession, data_dir: str) -> DataFrame:

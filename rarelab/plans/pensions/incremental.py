@@ -40,7 +40,7 @@ class StoredCohort:
         pairs = self._table("cohort", loads).where(F.col(CLIENT_ID).isNotNull())
         return pairs.union(self._unmatched(loads[-1]))
 
-    def merge(self, load: Portfolio, load_no: int) -> None:
+    def merge(self, clients: DataFrame, payroll: DataFrame, load_no: int) -> None:
         """Merge newly loaded rows, so that :meth:`read` equals a rebuild from all rows.
 
         The load appears whole or not at all, and merging it again changes nothing.
@@ -52,7 +52,7 @@ class StoredCohort:
         if earlier and load_no < earlier[-1]:
             raise ValueError(f"load {load_no} cannot follow load {earlier[-1]}")
 
-        load = Portfolio(load.clients.drop(*PERSONAL), load.payroll.drop(*PERSONAL))
+        load = Portfolio(clients, payroll).without(PERSONAL)
         if earlier:
             waiting = anti_join(self._unmatched(earlier[-1]), load.clients, RELATIONS["key"], fact_id=PAYROLL_ID)
             cohort = self._new_rows(load, earlier).withColumn("load_no", F.lit(load_no)).unionByName(waiting)
@@ -84,5 +84,5 @@ def cohort_incremental_refresh(
     load_no = F.when(F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz"), 2).otherwise(1)
     for number in (1, 2):
         in_load = load_no == number
-        stored.merge(Portfolio(sources.clients.where(in_load), sources.payroll.where(in_load)), number)
+        stored.merge(sources.clients.where(in_load), sources.payroll.where(in_load), number)
     return stored.read().select(*ROW_IDS, CLIENT_KEY, HOLDER, LABEL, "load_no")

@@ -48,6 +48,7 @@ def train_leave_model(
     label: str = LABEL,
     drop: Sequence[str] = (),
     seed: int = SPLIT_SEED,
+    multiline: bool = True,
     output: str | None = None,
 ) -> DataFrame:
     """Read a labelled cohort or sample from CSV, fit the death model on 70% of it, and explain it.
@@ -56,7 +57,7 @@ def train_leave_model(
     every other text or number is a feature. If the label is text, its rarer class is the event.
     Returns the signed coefficients with the test side's ROC AUC, and saves them as CSV on request.
     """
-    cohort = read_csv(spark, csv, f"{EXPORT_SCHEMA}, {SAMPLE_ID} int", multiline=True)
+    cohort = read_csv(spark, csv, f"{EXPORT_SCHEMA}, {SAMPLE_ID} int", multiline=multiline)
     cohort = cohort.drop(*NOT_FEATURES, *PRIVATE, MARKER, SAMPLE_ID, *drop)
     roles, split = FeatureRoles.infer(cohort, label), RandomSplit(TRAIN_SHARE, seed)
     classes = classes_by_frequency(cohort, label) if dict(cohort.dtypes)[label] == "string" else CLASSES

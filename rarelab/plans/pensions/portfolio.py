@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.functions.columns import equality_flag, presence_flag, quoted
 from rarelab.operators.balance import ClassCounts
-from rarelab.operators.joins import left_join, shared_keys
+from rarelab.operators.joins import KeyPair, left_join, shared_keys
 from rarelab.operators.profiling import joined_presence
 from rarelab.plans.pensions.schema import (
     CLIENT_ID,
-    CLIENT_KEY,
     HOLDER,
     INSURED,
     LABEL,
@@ -23,8 +22,8 @@ from rarelab.plans.pensions.schema import (
     PAYROLL_ID,
     PERSONAL,
     PRIVATE,
+    RELATIONS,
     ROW_IDS,
-    relation_pairs,
 )
 from rarelab.sources.database import Database, DatabaseTable
 from rarelab.sources.folders import materialize
@@ -38,62 +37,94 @@ def label_deaths(payroll: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Portfolio:
-    """``clients`` has a row per version of a client's record, and ``payroll`` one per monthly payment."""
+    """``clients`` has a row per version of a client's record, and ``payroll`` one per monthly payment.
+
+    ``relation`` names the key pairs that link them.
+    """
 
     clients: DataFrame
     payroll: DataFrame
+    relation: str = "key"
+
+    def __post_init__(self) -> None:
+        if self.relation not in RELATIONS:
+            raise ValueError(f"unknown relation {self.relation!r}; choose from {', '.join(RELATIONS)}")
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Portfolio:
+    def from_folder(cls, spark: SparkSession, data_dir: str, relation: str = "key") -> Portfolio:
         """Both tables from a data folder."""
-        return cls(read_table(spark, data_dir, "pension_clients"), read_table(spark, data_dir, "pension_payroll"))
+        clients, payroll = (read_table(spark, data_dir, name) for name in ("pension_clients", "pension_payroll"))
+        return cls(clients, payroll, relation)
 
     @classmethod
-    def open(cls, spark: SparkSession, clients: str, payroll: str, database: Database | None = None) -> Portfolio:
-        """Two Parquet paths, or two tables of ``database``.
-
-        A database is read once, in parallel and without its personal columns. Later passes use that
+    def open(
+        cls,
+        spark: SparkSession,
+        clients: str,
+        payroll: str,
+        *,
+        database: Database | None = None,
+        relation: str = "key",
+        rename: Mapping[str, str] | None = None,
+    ) -> Portfolio:
+        """Two Parquet paths, or two tables of ``database``, with their columns in lower case and renamed.
+
+        A database is read once, in parallel and without its personal values. Later passes use that
         copy, so they put no load on the database and all see the same rows.
         """
-        if database is None:
-            return cls(spark.read.parquet(clients), spark.read.parquet(payroll))
+        new_names = {old.lower(): new for old, new in (rename or {}).items()}
+        old_names = {new: old for old, new in new_names.items()}
 
-        def snapshot(table: str, row_id: str) -> DataFrame:
-            rows = DatabaseTable(spark, database, table).read(slice_by=row_id)
-            rows = rows.toDF(*(name.lower() for name in rows.columns))
+        def renamed(rows: DataFrame) -> DataFrame:
+            return rows.toDF(*(new_names.get(name.lower(), name.lower()) for name in rows.columns))
+
+        def load(source: str, row_id: str) -> DataFrame:
+            if database is None:
+                return renamed(spark.read.parquet(source))
+            rows = renamed(DatabaseTable(spark, database, source).read(slice_by=old_names.get(row_id, row_id)))
             blanks = {f.name: F.lit(None).cast(f.dataType) for f in rows.schema if f.name in PERSONAL}
             return materialize(rows.withColumns(blanks))
 
-        return cls(snapshot(clients, CLIENT_ID), snapshot(payroll, PAYROLL_ID))
+        return cls(load(clients, CLIENT_ID), load(payroll, PAYROLL_ID), relation)
+
+    @property
+    def pairs(self) -> Sequence[KeyPair]:
+        return RELATIONS[self.relation]
+
+    def without(self, names: Sequence[str]) -> Portfolio:
+        """The same tables less the named columns, on whichever side they are."""
+        return replace(self, clients=self.clients.drop(*names), payroll=self.payroll.drop(*names))
 
-    def cohort(self, relation: str = "key", drop: Iterable[str] = PERSONAL) -> DataFrame:
+    def cohort(self, drop: Iterable[str] = PERSONAL) -> DataFrame:
         """Each payroll row with every matching client version, or with nulls if there is none.
 
         Where both tables have a column, the client's copy stays, except for a join key.
         ``holder_eq_insured`` says whether both names are present and identical, and ``death`` is the
         label. Unknown and repeated names in ``drop`` are ignored.
         """
-        pairs, drop = relation_pairs(relation), set(drop)
-        unused = drop - {*ROW_IDS, HOLDER, INSURED, LABEL, *(name for pair in pairs for name in pair)}
+        drop, keys = set(drop), {name for pair in self.pairs for name in pair}
+        sides = self.without(sorted(drop - keys - {*ROW_IDS, HOLDER, INSURED, MARKER}))
         joined = left_join(
-            label_deaths(self.payroll).drop(*unused),
-            self.clients.drop(*unused),
-            pairs,
-            fact_id=PAYROLL_ID,
-            dimension_id=CLIENT_ID,
+            label_deaths(sides.payroll), sides.clients, self.pairs, fact_id=PAYROLL_ID, dimension_id=CLIENT_ID
         )
-        order = dict.fromkeys([*ROW_IDS, *shared_keys(pairs), *joined.drop(LABEL).columns])
+        order = dict.fromkeys([*ROW_IDS, *shared_keys(self.pairs), *joined.drop(LABEL).columns])
         flag = equality_flag(F.col(HOLDER), F.col(INSURED)).alias(NAME_FLAG)
         return joined.select(*map(quoted, order), flag, LABEL).drop(*drop)
 
+    def exported_columns(self) -> list[str]:
+        """The names of the cohort's columns without the private ones."""
+        names = [*shared_keys(self.pairs), *self.clients.columns, *self.payroll.columns, NAME_FLAG, LABEL]
+        return [name for name in dict.fromkeys(names) if name not in (*PRIVATE, MARKER)]
+
     def with_copies(self, per_key: DataFrame) -> DataFrame:
-        """To a summary of the payroll by client key, add ``copies``: the cohort rows per payroll row."""
-        versions = self.clients.groupBy(CLIENT_KEY).agg(F.count("*").alias("copies"))
-        return per_key.join(versions, CLIENT_KEY, "left").fillna(1, ["copies"])
+        """To a summary of the payroll by its join keys, add ``copies``: the cohort rows per payroll row."""
+        by_key = self.clients.groupBy(*(F.col(pair.dimension).alias(pair.fact) for pair in self.pairs))
+        versions = by_key.agg(F.count("*").alias("copies"))
+        return per_key.join(versions, [pair.fact for pair in self.pairs], "left").fillna(1, ["copies"])
 
     def class_counts(self) -> ClassCounts:
-        """The cohort's classes, from counts per client key and without building its rows."""
-        per_key = self.payroll.groupBy(CLIENT_KEY).agg(
+        """The cohort's classes, from counts per key and without building its rows."""
+        per_key = self.payroll.groupBy(*(pair.fact for pair in self.pairs)).agg(
             F.count_if(F.col(MARKER).isNull()).alias("n_negative"), F.count(MARKER).alias("n_positive")
         )
         totals = self.with_copies(per_key).agg(
@@ -103,11 +134,7 @@ class Portfolio:
 
     def presence(self, by: Sequence[str] = ()) -> DataFrame:
         """Non-null counts of the cohort's exported columns, likewise without building its rows."""
+        sides = self.without(PRIVATE)
         # The name flag is never null, so any constant is counted as it would be.
-        payroll = label_deaths(self.payroll).drop(*PRIVATE).withColumn(NAME_FLAG, F.lit(0))
-        return joined_presence(payroll, self.clients.drop(*PRIVATE), relation_pairs("key"), by)
-
-    def exported_columns(self) -> list[str]:
-        """The names of the cohort's columns without the private ones."""
-        names = dict.fromkeys([CLIENT_KEY, *self.clients.columns, *self.payroll.columns, NAME_FLAG, LABEL])
-        return [name for name in names if name not in (*PRIVATE, MARKER)]
+        payroll = label_deaths(sides.payroll).withColumn(NAME_FLAG, F.lit(0))
+        return joined_presence(payroll, sides.clients, self.pairs, by)

@@ -15,7 +15,7 @@ from rarelab.operators.profiling import completeness, completeness_gap, estimate
 from rarelab.plans.pensions.portfolio import Portfolio
 from rarelab.plans.pensions.schema import CLIENT_ID, LABEL, PRIVATE, RELATIONS
 from rarelab.sources.csv_files import write_report
-from rarelab.sources.folders import new_folder, write_table
+from rarelab.sources.folders import fresh_output, write_table
 from rarelab.sources.tables import evaluated
 
 log = logging.getLogger(__name__)
@@ -31,9 +31,10 @@ def cohort_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_completeness(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """How complete each cohort column is, least complete first. Also saved as CSV."""
+    output = fresh_output(spark, output, "cohort-completeness")
     columns = completeness(Portfolio.from_folder(spark, data_dir).presence())
     report = evaluated(columns.select("feature", "n_null", "present_fraction", "position"))
-    write_report(report, output or new_folder(spark, "cohort-completeness"), "position")
+    write_report(report, output, "position")
     return report
 
 
@@ -55,12 +56,13 @@ def cohort_sparse_column_prune(
     spark: SparkSession, data_dir: str, *, max_null_share: float = 0.5, output: str | None = None
 ) -> DataFrame:
     """Save the cohort without the columns that are null in most rows, and list the columns that stay."""
+    output = fresh_output(spark, output, "pruned-cohort")
     sources = Portfolio.from_folder(spark, data_dir)
     profile = evaluated(completeness(sources.presence()))
     is_sparse = profile.n_null > max_null_share * profile.n_rows
     sparse = [row.feature for row in profile.where(is_sparse).collect()]
     log.info("Dropping the sparse columns: %s", ", ".join(sparse) or "none")
-    write_table(sources.cohort(drop=[*PRIVATE, *sparse]), output or new_folder(spark, "pruned-cohort"))
+    write_table(sources.cohort(drop=[*PRIVATE, *sparse]), output)
     return profile.where(~is_sparse).select("feature", "n_present", "n_rows")
 
 

@@ -6,9 +6,9 @@ All jobs here draw by the two row ids, so sample 2 is the same rows wherever it
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rarelab.operators.balance import CLASSES, ClassCounts, count_classes_by
 from rarelab.operators.profiling import completeness, most_complete
@@ -25,7 +25,7 @@ from rarelab.plans.pensions.portfolio import Portfolio
 from rarelab.plans.pensions.schema import LABEL, N_SAMPLES, PAYROLL_ID, ROW_IDS, SPLIT_SEED, TRAIN_SHARE
 from rarelab.sources.csv_files import write_csv, write_report
 from rarelab.sources.database import Database
-from rarelab.sources.folders import new_folder, require_absent
+from rarelab.sources.folders import fresh_output, materialize, new_folder, require_absent
 from rarelab.sources.tables import evaluated, local_table, table_path
 
 
@@ -37,21 +37,26 @@ def export_balanced_samples(
     *,
     n_samples: int = N_SAMPLES,
     database: Database | None = None,
+    relation: str = "key",
+    rename: Mapping[str, str] | None = None,
+    drop: Sequence[str] = (),
     single_file: bool = False,
 ) -> DataFrame:
     """Build the cohort, save stacked balanced samples of it as CSV, and profile its completeness.
 
-    The two sources are Parquet paths, or table names if there is a ``database``. The samples go to
-    ``output``, numbered in ``g_id`` if there are several, and the profile to ``<output>_completeness``.
-    The most complete fifth of the columns is shown. Returns the samples.
+    The two sources are Parquet paths, or table names if there is a ``database``. ``rename`` maps
+    their column names to those of this library, and ``drop`` names further private columns.
+
+    The samples go to ``output``, numbered in ``g_id`` if there are several, and the profile to
+    ``<output>_completeness``. The most complete fifth of the columns is shown. Returns the samples.
     """
     profile_folder = f"{output.rstrip('/')}_completeness"
     require_absent(spark, output, profile_folder)
-    sources = Portfolio.open(spark, clients, payroll, database)
+    sources = Portfolio.open(spark, clients, payroll, database=database, relation=relation, rename=rename).without(drop)
 
-    samples = balanced_samples(sources.cohort(), LABEL, sources.class_counts(), n_samples, ROW_IDS).drop(*ROW_IDS)
-    if n_samples == 1:
-        samples = samples.drop(SAMPLE_ID)
+    drawn = balanced_samples(sources.cohort(), LABEL, sources.class_counts(), n_samples, ROW_IDS).drop(*ROW_IDS)
+    # The files cut fractions of a second, so the returned rows come from a copy and not from them.
+    samples = materialize(drawn if n_samples > 1 else drawn.drop(SAMPLE_ID))
     write_csv(samples, output, single_file=single_file)
 
     counts = evaluated(sources.presence())
@@ -73,10 +78,11 @@ def pension_single_sample(
     spark: SparkSession, data_dir: str, *, seed: int = 0, output: str | None = None
 ) -> DataFrame:
     """Save one balanced sample as CSV, and list which rows it holds and the chance that each had."""
+    output = fresh_output(spark, output, "sample")
     sources = Portfolio.from_folder(spark, data_dir)
     counts = sources.class_counts()
-    sample = sources.cohort().where(in_balanced_sample(LABEL, counts, seed, ROW_IDS))
-    write_csv(sample.drop(*ROW_IDS), output or new_folder(spark, "sample"))
+    sample = materialize(sources.cohort().where(in_balanced_sample(LABEL, counts, seed, ROW_IDS)))
+    write_csv(sample.drop(*ROW_IDS), output)
     return sample.select(*ROW_IDS, LABEL, keep_rate(LABEL, counts).alias("keep_rate"))
 
 

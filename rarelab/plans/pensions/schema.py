@@ -85,10 +85,3 @@ NOT_FEATURES = tuple(
 N_SAMPLES = 4
 TRAIN_SHARE = 0.7
 SPLIT_SEED = 12345
-
-
-def relation_pairs(relation: str) -> tuple[KeyPair, ...]:
-    """The key pairs of a named relation."""
-    if relation not in RELATIONS:
-        raise ValueError(f"unknown relation {relation!r}; choose from {', '.join(RELATIONS)}")
-    return RELATIONS[relation]

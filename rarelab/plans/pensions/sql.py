@@ -115,7 +115,9 @@ LABELS_PER_CLIENT_SQL = f"""
     {_WITH_COHORT}
     SELECT client_key, count(*) FILTER (death = 0) AS n_negative, count(*) FILTER (death = 1) AS n_positive,
            first_positive_at, count(*) FILTER (death = 0 AND processed_at > first_positive_at) AS n_negative_after
-    FROM (SELECT *, min(processed_at) FILTER (death = 1) OVER (PARTITION BY client_key) AS first_positive_at FROM cohort)
+    FROM (
+        SELECT *, min(processed_at) FILTER (death = 1) OVER (PARTITION BY client_key) AS first_positive_at FROM cohort
+    )
     WHERE client_key IS NOT NULL GROUP BY client_key, first_positive_at
 """
 

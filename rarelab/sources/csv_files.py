@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -56,9 +57,14 @@ def write_report(report: DataFrame, path: str, order_by: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: str | StructType | None = None, *, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    types: str | StructType | None = None,
+    *,
+    rename: Mapping[str, str] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read headed CSV files, with the columns that their header names.
+    """Read headed CSV files, with the columns that their header names, or that ``rename`` maps those names to.
 
     Columns listed in ``types`` get the declared type, which keeps the zeros of ``'007'``; a value
     that does not fit becomes null. The types of any others are inferred in an extra pass over the
@@ -76,7 +82,7 @@ def read_csv(
         "nullValue": uuid.uuid4().hex,
     }
     found = spark.read.csv(path, **options).schema
-    names = [name.replace("-", "_") for name in found.names]
+    names = [(rename or {}).get(name, name.replace("-", "_")) for name in found.names]
     if not set(names) <= set(declared.names):
         found = spark.read.csv(path, inferSchema=True, **options).schema
     fields = [

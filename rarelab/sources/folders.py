@@ -108,6 +108,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{_shared_folder(spark)}/rarelab/{name}-{uuid.uuid4().hex}"
 
 
+def fresh_output(spark: SparkSession, output: str | None, name: str) -> str:
+    """The given output folder, checked to be free before a long job starts, or else a new one."""
+    if output is None:
+        return new_folder(spark, name)
+    require_absent(spark, output)
+    return output
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and return that table.
 

@@ -14,7 +14,14 @@ from rarelab.plans.payments.loading import parse_payment_lines
 from rarelab.plans.payments.schema import COLUMN_TYPES, CURRENT_MODEL, LABEL
 from rarelab.sources.folders import new_folder
 from rarelab.sources.tables import stream_table
-from rarelab.streaming.sinks import LARGE_STATE, SMALL_STATE, append_to_tables, keep_current, read_appended, read_current
+from rarelab.streaming.sinks import (
+    LARGE_STATE,
+    SMALL_STATE,
+    append_to_tables,
+    keep_current,
+    read_appended,
+    read_current,
+)
 
 
 def load_lines(lines: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:

@@ -46,9 +46,11 @@ def test_every_short_line_and_a_very_long_one_are_split_as_by_hand(spark):
 @pytest.mark.parametrize(
     ("data_type", "fitting", "unfit"),
     [
-        ("int", {"007": 7, "+5": 5, "-2147483648": -(2**31), "0" * 30: 0}, ["2147483648", "1.0", " 1", "1\n", "٣", "-"]),
+        ("int", {"007": 7, "+5": 5, "0" * 30: 0}, ["1.0", " 1", "1\n", "٣", "-"]),
+        ("int", {"-2147483648": -(2**31)}, ["2147483648"]),
         ("bigint", {"2147483648": 2**31}, ["9223372036854775808", "1e3", "1L"]),
-        ("double", {"3.125E7": 3.125e7, "-.5": -0.5, "5.": 5.0}, ["NaN", "Infinity", "1e999", "1,200", "1d", ".", "1e"]),
+        ("double", {"3.125E7": 3.125e7, "-.5": -0.5, "5.": 5.0}, ["1,200", "1d", ".", "1e"]),
+        ("double", {"1e308": 1e308}, ["NaN", "Infinity", "1e999", "-1e999"]),
         ("date", {"2024-02-29": datetime.date(2024, 2, 29)}, ["2023-02-29", "2023-1-1", "2023", "2023-01-01T00"]),
     ],
 )

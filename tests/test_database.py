@@ -87,15 +87,15 @@ def test_preview_reads_a_table_of_a_schema(spark, database, tiny_dir):
     assert_matches_sql(first, tiny_dir, "SELECT * FROM claims ORDER BY ALL NULLS LAST LIMIT 20")
 
 
-def test_cohort_jobs_take_database_tables_with_upper_case_columns(spark, database, tiny_dir, output):
-    tables = []
+def test_cohort_jobs_take_database_tables_with_other_column_names(spark, database, tiny_dir, output):
+    tables, rename = [], {"PAY_NO": "payroll_row_id", "DECEASED": "death_marker"}
     for name in ("pension_clients", "pension_payroll"):
-        rows = read_table(spark, tiny_dir, name)
+        rows = read_table(spark, tiny_dir, name).withColumnsRenamed({new: old for old, new in rename.items()})
         tables.append(store(rows.toDF(*map(str.upper, rows.columns)), database, name))
-    assert_matches_sql(audit_names(spark, *tables, database=database), tiny_dir, sql.NAME_MISMATCHES_SQL)
-    drawn = export_balanced_samples(spark, *tables, output, n_samples=1, database=database)
+    assert_matches_sql(audit_names(spark, *tables, database=database, rename=rename), tiny_dir, sql.NAME_MISMATCHES_SQL)
+    drawn = export_balanced_samples(spark, *tables, output, n_samples=1, database=database, rename=rename, drop=["sex"])
     assert "g_id" not in drawn.columns
-    assert_same_rows(drawn.collect(), pension_balanced_samples(spark, tiny_dir, n_samples=1).collect())
+    assert_same_rows(drawn.collect(), pension_balanced_samples(spark, tiny_dir, n_samples=1).drop("sex").collect())
 
 
 def test_command_line_takes_credentials_from_a_file(spark, database, tmp_path, capsys):

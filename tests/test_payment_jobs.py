@@ -8,7 +8,7 @@ import pytest
 
 from rarelab.operators.linear import LinearModel
 from rarelab.plans.payments import datasets, loading, models, scoring, sql
-from rarelab.plans.payments.schema import CURRENT_MODEL, FEATURES
+from rarelab.plans.payments.schema import CURRENT_MODEL, EXPORT_HEADERS, FEATURES
 from rarelab.sources.csv_files import write_csv
 from rarelab.sources.tables import read_table
 from tests.checking import assert_near_expectation, assert_same_rows, newton_logistic, pairwise_auc, run_sql, sort_key
@@ -71,6 +71,13 @@ def test_whole_job_holds_up_on_held_out_payments(spark, data_dir, output, caplog
         assert side.auc == pytest.approx(on_all_rows, abs=0.01 + 1.5 / side.n_positive**0.5)
 
 
+def test_whole_job_knows_the_header_of_raw_exports(spark, tiny_dir, output):
+    raw = read_table(spark, tiny_dir, "payments").withColumnsRenamed({new: old for old, new in EXPORT_HEADERS.items()})
+    write_csv(raw, output)
+    train, test = models.train_payment_model(spark, output).collect()
+    assert train.n_positive + test.n_positive == usable(tiny_dir)[1].sum()
+
+
 def test_whole_job_takes_files_with_other_headers(spark, tmp_path):
     lines = ["balance.before,isBad"] + [f"{value}E2,{int(value > 150)}" for value in range(200)]
     (tmp_path / "other.csv").write_bytes("\r\n".join(lines).encode())

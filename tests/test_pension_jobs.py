@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rarelab.functions.draws import keyed_draw
+from rarelab.operators.balance import count_classes
+from rarelab.operators.profiling import completeness, presence
 from rarelab.plans.pensions import cohort, models, profiles, samples, sql
 from rarelab.plans.pensions.incremental import StoredCohort
 from rarelab.plans.pensions.portfolio import Portfolio
@@ -51,6 +53,14 @@ def test_unknown_relation_is_refused(spark, tiny_dir):
         cohort.pension_cohort(spark, tiny_dir, relation="phone")
 
 
+@pytest.mark.parametrize("relation", ["client", "all"])
+def test_counts_per_key_describe_the_cohort_of_any_relation(spark, odd_dir, relation):
+    sources = Portfolio.from_folder(spark, odd_dir, relation)
+    built = sources.cohort(drop=PRIVATE)
+    assert (sources.exported_columns(), sources.class_counts()) == (built.columns, count_classes(built, "death"))
+    assert_same_rows(completeness(sources.presence()).collect(), completeness(presence(built)).collect())
+
+
 def test_absent_class_is_saved_as_an_empty_table(spark, one_class_dir, output):
     cohort.cohort_class_subsets(spark, one_class_dir, output=output)
     positive = spark.read.parquet(f"{output}/subset=positive")
@@ -82,20 +92,20 @@ def test_cardinality_estimates_are_close(spark, data_dir):
 def test_stored_cohort_equals_a_rebuild_after_a_failed_and_a_repeated_merge(spark, odd_dir, output):
     sources, stored = Portfolio.from_folder(spark, odd_dir), StoredCohort(spark, output)
     loads = [
-        Portfolio(sources.clients.where(f"client_row_id % 3 = {n}"), sources.payroll.where(f"payroll_row_id % 3 = {n}"))
+        (sources.clients.where(f"client_row_id % 3 = {n}"), sources.payroll.where(f"payroll_row_id % 3 = {n}"))
         for n in range(3)
     ]
-    stored.merge(loads[0], 1)
-    failing = loads[1].payroll.withColumn("remarks", F.raise_error("stopped").cast("string"))
+    stored.merge(*loads[0], 1)
+    failing = loads[1][1].withColumn("remarks", F.raise_error("stopped").cast("string"))
     with pytest.raises(Exception, match="stopped"):
-        stored.merge(Portfolio(loads[1].clients, failing), 2)
+        stored.merge(loads[1][0], failing, 2)
     assert stored.loads() == [1]
 
     for number in (2, 2, 3, 1):
-        stored.merge(loads[number - 1], number)
+        stored.merge(*loads[number - 1], number)
     assert_matches_sql(stored.read().drop("load_no"), odd_dir, sql.LABELLED_COHORT_SQL)
     with pytest.raises(ValueError, match="cannot follow"):
-        stored.merge(loads[0], 0)
+        stored.merge(*loads[0], 0)
 
 
 def test_balanced_samples_are_saved_with_their_profile(spark, usual_dir, output, capsys):

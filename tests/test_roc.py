@@ -48,10 +48,8 @@ def test_curve_counts_the_rows_at_or_above_each_score(spark, name):
         return sum(score >= threshold and label == wanted for score, label in rows)
 
     n_positive, n_negative = at_least(-math.inf, 1), at_least(-math.inf, 0)
-    expected = [
-        (score, at_least(score, 1), at_least(score, 0), at_least(score, 1) / n_positive, at_least(score, 0) / n_negative)
-        for score in dict(rows)
-    ]
+    points = [(score, at_least(score, 1), at_least(score, 0)) for score in dict(rows)]
+    expected = [(score, hits, alarms, hits / n_positive, alarms / n_negative) for score, hits, alarms in points]
     assert_same_rows(roc_curve(local_table(spark, CASES[name], "score double, label int"), "score").collect(), expected)
 
 
