@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.functions.columns import column
-from rarelab.operators.features import TrainingSet
 from rarelab.operators.linear import LinearModel
+from rarelab.operators.training import TrainingSet
 from rarelab.sources.tables import local_table
 
 type Ranking = list[tuple[str, float]]

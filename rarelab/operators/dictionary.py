@@ -99,7 +99,7 @@ class CategoryDictionary:
             F.col("category").alias(name), F.col("code").alias("_code")
         )
         filled = rows.withColumn(name, category_or_missing(column(name)))
-        joined = left_join(filled, known, [KeyPair(name, name)])
+        joined = left_join(filled, known, [KeyPair(name, name)], unique=True)
         coded = joined.withColumn(name, F.coalesce("_code", F.lit(self.sizes[name]))).select(*map(quoted, rows.columns))
         # Coded rows are read several times, and a shuffle should not be repeated for each.
         return coded if fits_broadcast(known) else materialize(coded)

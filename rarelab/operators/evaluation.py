@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarelab.functions.columns import column
 from rarelab.functions.draws import keyed_draw
 from rarelab.operators.balance import ClassCounts, count_classes_by
-from rarelab.operators.features import TrainingSet
 from rarelab.operators.linear import fit_logistic, with_margin_by_group
 from rarelab.operators.roc import roc_auc
 from rarelab.operators.sampling import TEST
+from rarelab.operators.training import TrainingSet
 from rarelab.runtime import in_parallel
 from rarelab.sources.folders import materialize
 from rarelab.sources.tables import local_table
@@ -46,13 +46,13 @@ def split_report(data: TrainingSet, score: Column) -> DataFrame:
 
 def cross_validate(data: TrainingSet, n_folds: int, seed: int, keys: Sequence[str]) -> DataFrame:
     """Per fold, the AUC of a logistic model fitted on all other folds. Rows with equal keys share a fold."""
-    spark, fold = data.rows.sparkSession, F.col("fold")
+    fold = F.col("fold")
     rows = data.rows.withColumn("fold", F.floor(n_folds * keyed_draw("fold", seed, keys)).cast("int"))
     found = count_classes_by(rows, "label", "fold")
     folds = {number: found.get(number, ClassCounts()) for number in range(n_folds)}
     rest = {number: sum((folds[other] for other in folds if other != number), ClassCounts()) for number in folds}
     training = {number: TrainingSet(rows.where(fold != number), data.roles, rest[number]) for number in folds}
-    return _fit_and_test(spark, rows, "fold", folds, training)
+    return _fit_and_test(rows, "fold", folds, training)
 
 
 def sliding_backtest(data: TrainingSet, time: str, train_months: int) -> DataFrame:
@@ -61,7 +61,7 @@ def sliding_backtest(data: TrainingSet, time: str, train_months: int) -> DataFra
     The rows are stored by month first, so that each fit reads only its own months. Rows without a
     time are left out.
     """
-    spark, moment, month = data.rows.sparkSession, column(time), F.col("_month")
+    moment, month = column(time), F.col("_month")
     numbered = data.rows.where(moment.isNotNull()).withColumn("_month", 12 * F.year(moment) + F.month(moment) - 1)
     by_month = materialize(numbered.drop(time), partition_by=["_month"])
     months = count_classes_by(by_month, "label", "_month")
@@ -71,27 +71,24 @@ def sliding_backtest(data: TrainingSet, time: str, train_months: int) -> DataFra
         counts = sum((months.get(other, ClassCounts()) for other in earlier), ClassCounts())
         return TrainingSet(by_month.where(month.isin(*earlier)), data.roles, counts)
 
-    report = _fit_and_test(spark, by_month, "_month", months, {number: history(number) for number in months})
+    report = _fit_and_test(by_month, "_month", months, {number: history(number) for number in months})
     first_day = F.make_date(F.floor(month / 12), F.pmod(month, 12) + 1, F.lit(1))
     return report.withColumn("_month", first_day).withColumnRenamed("_month", "month_start")
 
 
 def _fit_and_test(
-    spark: SparkSession,
-    rows: DataFrame,
-    part: str,
-    parts: Mapping[int, ClassCounts],
-    training: Mapping[int, TrainingSet],
+    rows: DataFrame, part: str, parts: Mapping[int, ClassCounts], training: Mapping[int, TrainingSet]
 ) -> DataFrame:
     """Fit a model for each part of the rows, then score and rank all parts together, each under its own model."""
     testable = [number for number, counts in parts.items() if counts.has_both and training[number].counts.has_both]
-    models = dict(zip(testable, in_parallel(spark, lambda number: fit_logistic(training[number]), testable)))
+    models = in_parallel(rows.sparkSession, lambda number: fit_logistic(training[number]), testable)
     aucs = {}
     if models:
-        scored = with_margin_by_group(rows, part, models)
+        scored = with_margin_by_group(rows, part, dict(zip(testable, models)))
         aucs = dict(roc_auc(scored, "margin", by=[part]).select(part, "auc").collect())
     report = [
         (number, training[number].counts.n_labelled, counts.n_labelled, counts.n_positive, aucs.get(number))
         for number, counts in sorted(parts.items())
     ]
-    return local_table(spark, report, f"{part} int, n_train bigint, n_test bigint, n_test_positive bigint, auc double")
+    schema = f"{part} int, n_train bigint, n_test bigint, n_test_positive bigint, auc double"
+    return local_table(rows.sparkSession, report, schema)

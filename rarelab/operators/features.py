@@ -1,35 +1,18 @@
-"""Training sets: which columns are features, how gaps are filled, and which rows can be used."""
+"""Which columns of a table are features, and how their gaps are filled."""
 
 from __future__ import annotations
 
-import logging
-import math
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType
 
-from rarelab.functions.columns import (
-    MISSING_CATEGORY,
-    all_finite,
-    binary_label,
-    category_or_missing,
-    column,
-    finite_or_zero,
-    quoted,
-)
-from rarelab.operators.balance import CLASSES, ClassCounts, class_weight, count_classes, count_classes_by
-from rarelab.operators.dictionary import CategoryDictionary
+from rarelab.functions.columns import MISSING_CATEGORY, category_or_missing, column, finite_or_zero, quoted
 from rarelab.operators.rows import require_columns
-from rarelab.operators.sampling import SPLITS, TEST, TRAIN, split_of, with_split
-from rarelab.sources.folders import materialize
 from rarelab.sources.tables import local_table
 
-log = logging.getLogger(__name__)
-
 # Spark ML pipelines conventionally name a category's code column after it with this suffix.
 ENCODED_SUFFIX = "Index"
 
@@ -86,151 +69,6 @@ def fill_features(rows: DataFrame, roles: FeatureRoles) -> DataFrame:
     return filled.fillna(0, [quoted(name) for name in roles.numeric])
 
 
-def feature_array(names: Sequence[str], output: str = "features") -> Column:
-    """The named numeric columns as one array of doubles, whose metadata lists the ``feature_names``."""
-    values = F.array(*(column(name).cast("double") for name in names))
-    return values.alias(output, metadata={"feature_names": list(names)})
-
-
-@dataclass(frozen=True)
-class RandomSplit:
-    """How to divide rows into train and test. Rows with equal ``keys`` stay on one side.
-
-    Without keys, identical rows stay together, so that a model is not tested on rows it has seen.
-    Only if some rows recur so often that this distorts the shares is each copy drawn by itself.
-    """
-
-    train_share: float
-    seed: int
-    keys: Sequence[str] = ()
-
-    def is_distorted(self, data: TrainingSet) -> bool:
-        """Whether copies have moved a class's train count by over four standard deviations."""
-        sizes = [(data.split_counts[TRAIN].size(label), data.counts.size(label)) for label in CLASSES]
-        return not self.keys and any(abs(n_train - self.train_share * n) > 2 * math.sqrt(n) for n_train, n in sizes)
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Rows with a ``label`` of 0 or 1 and one column per feature, none of them missing.
-
-    Features keep their source names, so models, reports and saved files all speak of the same
-    columns. ``counts.n_unlabelled`` is the number of input rows that had to be left out.
-    """
-
-    rows: DataFrame
-    roles: FeatureRoles
-    counts: ClassCounts
-    split_counts: Mapping[str, ClassCounts] = field(default_factory=dict)
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, roles: FeatureRoles, split: RandomSplit | Column | None = None, *, store: bool = False
-    ) -> TrainingSet:
-        """Keep the rows that have a ``label``, and count and report the others.
-
-        ``split`` adds a column of that name, at random or from a condition that the train rows meet.
-        Training takes several passes, so ``store`` saves the rows first. That pays off when they
-        come from a join, from CSV text or through a draw over many columns.
-        """
-        if isinstance(split, RandomSplit):
-            data = cls._counted(with_split(rows, split.train_share, split.seed, split.keys), roles, store)
-            if split.is_distorted(data):
-                log.warning("Large groups of identical rows distort the split; their copies are drawn one by one")
-                # These draws depend on the order of the rows, so they must be made once and stored.
-                redrawn = data.rows.withColumn("split", split_of(F.rand(split.seed), split.train_share))
-                data = replace(cls._counted(redrawn, roles, store=True), counts=data.counts)
-        elif split is not None:
-            data = cls._counted(rows.withColumn("split", F.when(split, TRAIN).otherwise(TEST)), roles, store)
-        else:
-            data = cls._counted(rows, roles, store)
-        _report_left_out(data.counts.n_unlabelled, data.counts.n_labelled)
-        return data
-
-    @classmethod
-    def _counted(cls, rows: DataFrame, roles: FeatureRoles, store: bool) -> TrainingSet:
-        rows = materialize(rows) if store else rows
-        labelled = rows.where(F.col("label").isNotNull())
-        if "split" not in rows.columns:
-            return cls(labelled, roles, count_classes(rows, "label"))
-        found = count_classes_by(rows, "label", "split")
-        sides = {name: found.get(name, ClassCounts()) for name in SPLITS}
-        return cls(labelled, roles, sum(found.values(), ClassCounts()), sides)
-
-    @property
-    def feature_names(self) -> tuple[str, ...]:
-        """The source column of each slot of the feature vector."""
-        return self.roles.names
-
-    def learn_dictionary(self) -> CategoryDictionary:
-        """The codes of the categories, by their frequency in these rows."""
-        return CategoryDictionary.learn(self.rows, self.roles.categorical)
-
-    def encode(self, dictionary: CategoryDictionary | None = None) -> TrainingSet:
-        """Make all features numeric by coding the categories, with their own dictionary by default."""
-        rows = (dictionary or self.learn_dictionary()).encode(self.rows)
-        return replace(self, rows=rows, roles=FeatureRoles(numeric=self.feature_names))
-
-    def with_column(self, name: str, value: Column) -> TrainingSet:
-        """The same rows with a further column, which is not a feature."""
-        return replace(self, rows=self.rows.withColumn(name, value))
-
-    def side(self, split: str) -> TrainingSet:
-        """The ``'train'`` or the ``'test'`` rows of a set that has been split."""
-        return TrainingSet(self.rows.where(F.col("split") == split), self.roles, self.split_counts[split])
-
-    def assemble(self, *keep: str, weighted: bool = False) -> DataFrame:
-        """The kept columns, ``features`` as an array, ``label`` and on request the balanced ``weight``."""
-        if self.roles.categorical:
-            raise ValueError(f"encode the categories first: {', '.join(self.roles.categorical)}")
-        assembled = self.rows.select(*keep, feature_array(self.feature_names), "label")
-        return assembled.withColumn("weight", class_weight("label", self.counts)) if weighted else assembled
-
-    def for_estimator(self, *, weighted: bool = False) -> DataFrame:
-        """The table that ``pyspark.ml`` estimators take: ``features`` as a vector, and ``label``."""
-        return self.assemble(weighted=weighted).withColumn("features", array_to_vector("features"))
-
-
-def _report_left_out(n_left_out: int, n_kept: int) -> None:
-    level = logging.WARNING if n_left_out else logging.INFO
-    log.log(level, "%d of %d rows are not usable for training", n_left_out, n_left_out + n_kept)
-
-
-def numeric_training_set(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    *,
-    split: RandomSplit | Column | None = None,
-    store: bool = False,
-) -> TrainingSet:
-    """The rows whose label is 0 or 1 and whose listed features are all finite. Nothing is filled."""
-    require_columns(rows, [label], "label")
-    _require_numeric(rows, features)
-    usable_label = F.when(all_finite(features), binary_label(column(label).try_cast("double")))
-    labelled = rows.select(*map(quoted, features), usable_label.alias("label"))
-    return TrainingSet.of(labelled, FeatureRoles(numeric=tuple(features)), split, store=store)
-
-
-def mixed_training_set(
-    rows: DataFrame,
-    roles: FeatureRoles,
-    label: str,
-    *,
-    classes: tuple[object, object] = CLASSES,
-    keep: Sequence[str] = (),
-    split: RandomSplit | Column | None = None,
-    store: bool = False,
-) -> TrainingSet:
-    """The rows whose label is exactly the negative or the positive of ``classes``, with their features filled.
-
-    ``keep`` names further columns to carry along, such as ids.
-    """
-    require_columns(rows, [label], "label")
-    labelled = rows.select(*keep, *model_inputs(rows, roles), binary_label(column(label), *classes).alias("label"))
-    return TrainingSet.of(labelled, roles, split, store=store)
-
-
 def model_inputs(rows: DataFrame, roles: FeatureRoles) -> list[Column]:
     """Mixed features as a model sees them: null categories as ``'NONE'``, null or non-finite measures as 0."""
     require_columns(rows, roles.names, "feature")
@@ -245,21 +83,7 @@ def model_inputs(rows: DataFrame, roles: FeatureRoles) -> list[Column]:
     return [filled(name).alias(name) for name in roles.names]
 
 
-def assemble_by_position(rows: DataFrame) -> DataFrame:
-    """Take an all-numeric table's last column as ``label`` and all others as ``features``.
-
-    Rows with a null or non-finite value are counted, reported and left out.
-    """
-    *features, label = rows.columns
-    _require_numeric(rows, rows.columns)
-    complete = all_finite(rows.columns)
-    _report_left_out(*rows.agg(F.count_if(~complete), F.count_if(complete)).first())
-    return rows.where(complete).select(feature_array(features), column(label).cast("double").alias("label"))
-
-
-def _require_numeric(rows: DataFrame, names: Sequence[str]) -> None:
-    require_columns(rows, names, "feature")
-    for name in names:
-        data_type = rows.schema[name].dataType
-        if not isinstance(data_type, NumericType):
-            raise TypeError(f"column {name} is {data_type.simpleString()}, not numeric")
+def feature_array(names: Sequence[str], output: str = "features") -> Column:
+    """The named numeric columns as one array of doubles, whose metadata lists the ``feature_names``."""
+    values = F.array(*(column(name).cast("double") for name in names))
+    return values.alias(output, metadata={"feature_names": list(names)})

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarelab.functions.columns import all_present, column, quoted
-from rarelab.runtime import fits_broadcast, in_parallel, shuffle_partitions
-from rarelab.sources.tables import evaluated, local_table
+from rarelab.runtime import estimated_bytes, fits_broadcast, shuffle_partitions
+from rarelab.sources.tables import evaluated
 
 # A hot key is cut into pieces of this fraction of a task's fair share of rows.
 PIECES_PER_TASK = 4
@@ -45,6 +45,7 @@ def left_join(
     *,
     fact_id: str | None = None,
     dimension_id: str | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Join each fact to every dimension row that agrees in all pairs, or to nulls if there is none.
 
@@ -52,60 +53,33 @@ def left_join(
     name on both sides the dimension's copy stays.
 
     If the dimension is too large to broadcast, hot keys of either side and null keys are dealt out
-    over several tasks: by the side's id column if one is named, else by input partition.
+    over several tasks: by the side's id column if one is named, else by input partition. ``unique``
+    says that the dimension has one row per key, which saves looking for hot keys in it.
     """
     if not pairs:
         raise ValueError("a join needs at least one key pair")
     keys = [f"_key{index}" for index in range(len(pairs))]
     from_facts, from_dimension = joined_columns(facts, dimension, pairs)
-    left = facts.withColumns({key: column(pair.fact) for key, pair in zip(keys, pairs)})
-    right = dimension.withColumns({key: column(pair.dimension) for key, pair in zip(keys, pairs)})
-    left = left.drop(*from_dimension)
-    right = right.drop(*from_facts).where(all_present(keys))
-    if fits_broadcast(right):
-        return right.join(left, keys, "right").drop(*keys)
-
-    wanted = left.select(keys)
-    if fits_broadcast(wanted):
-        # An outer join cannot broadcast its kept side, but a few facts can still thin out the other.
-        right = right.join(wanted.distinct(), keys, "semi")
-    hot_left, hot_right = in_parallel(facts.sparkSession, lambda side: hot_keys(side, keys), (left, right))
+    facts = facts.withColumns({key: column(pair.fact) for key, pair in zip(keys, pairs)}).drop(*from_dimension)
+    dimension = dimension.withColumns({key: column(pair.dimension) for key, pair in zip(keys, pairs)})
+    dimension = dimension.drop(*from_facts).where(all_present(keys))
+    if fits_broadcast(dimension):
+        return dimension.join(facts, keys, "right").drop(*keys)
 
-    # A null key needs no partner, so its rows may go anywhere.
-    fact_salt = F.when(all_present(keys), F.pmod(_spreader(fact_id), "_pieces")).otherwise(_spreader(fact_id))
-    left = _with_pieces(left, hot_left).withColumn("_fact_salt", fact_salt).drop("_pieces")
-    right = _with_pieces(right, hot_left).withColumn("_fact_salt", _every_piece()).drop("_pieces")
-    left = _with_pieces(left, hot_right).withColumn("_dimension_salt", _every_piece())
-    right = _with_pieces(right, hot_right).withColumns(
-        {"_dimension_salt": F.pmod(_spreader(dimension_id), "_pieces"), "_matched": F.lit(True)}
-    )
-    salted_keys = [*keys, "_fact_salt", "_dimension_salt"]
-    joined = right.drop("_pieces").join(left, salted_keys, "right")
+    if estimated_bytes(facts) < estimated_bytes(dimension) and fits_broadcast(facts.select(keys)):
+        # An outer join cannot broadcast its kept side, but a few facts can still thin out the other.
+        dimension = dimension.join(facts.select(keys).distinct(), keys, "semi")
+    hot_in_dimension = None if unique else hot_keys(dimension, keys)
+    facts, dimension = _deal_out(facts, dimension, hot_keys(facts, keys), fact_id, "_fact_piece")
+    dimension, keys = dimension.drop("_pieces"), [*keys, "_fact_piece"]
+    if hot_in_dimension is None or hot_in_dimension.isEmpty():
+        return dimension.join(facts, keys, "right").drop(*keys)
+
+    dimension, facts = _deal_out(dimension, facts, hot_in_dimension, dimension_id, "_dimension_piece")
+    keys = [*keys, "_dimension_piece"]
+    joined = dimension.withColumn("_matched", F.lit(True)).join(facts, keys, "right")
     # A fact is only copied if its key has dimension rows, so a copy that met an empty piece is spare.
-    return joined.where(F.col("_matched") | (F.col("_pieces") == 1)).drop(*salted_keys, "_pieces", "_matched")
-
-
-def semi_join(
-    facts: DataFrame, dimension: DataFrame, pairs: Sequence[KeyPair], *, fact_id: str | None = None
-) -> DataFrame:
-    """The facts that some dimension row matches, each once, spread like :func:`left_join`."""
-    return _filter_by_match(facts, dimension, pairs, fact_id, F.col("_found").isNotNull())
-
-
-def anti_join(
-    facts: DataFrame, dimension: DataFrame, pairs: Sequence[KeyPair], *, fact_id: str | None = None
-) -> DataFrame:
-    """The facts that no dimension row matches, spread like :func:`left_join`."""
-    return _filter_by_match(facts, dimension, pairs, fact_id, F.col("_found").isNull())
-
-
-def _filter_by_match(
-    facts: DataFrame, dimension: DataFrame, pairs: Sequence[KeyPair], fact_id: str | None, wanted: Column
-) -> DataFrame:
-    known = dimension.select(*(column(pair.dimension).alias(pair.fact) for pair in pairs)).distinct()
-    renamed = [KeyPair(pair.fact, pair.fact) for pair in pairs]
-    joined = left_join(facts, known.withColumn("_found", F.lit(True)), renamed, fact_id=fact_id)
-    return joined.where(wanted).select(*map(quoted, facts.columns))
+    return joined.where(F.col("_matched") | (F.col("_pieces") == 1)).drop(*keys, "_pieces", "_matched")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -124,69 +98,38 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return evaluated(hot)
 
 
-def _with_pieces(rows: DataFrame, hot: DataFrame) -> DataFrame:
+def _deal_out(
+    owner: DataFrame, partner: DataFrame, hot: DataFrame, row_id: str | None, piece: str
+) -> tuple[DataFrame, DataFrame]:
+    """Put each of the owner's rows into one ``piece`` of its key, and copy the partner's rows into all ``_pieces``."""
     keys = hot.drop("_pieces").columns
-    return rows.join(F.broadcast(hot), keys, "left").withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
+    owner, partner = (side.join(F.broadcast(hot), keys, "left").fillna(1, "_pieces") for side in (owner, partner))
+    # Unlike a random number, this stays the same when a task is retried.
+    spread = F.xxhash64(column(row_id) if row_id else F.spark_partition_id())
+    # A null key needs no partner, so its rows may go anywhere.
+    one_piece = F.when(all_present(keys), F.pmod(spread, "_pieces")).otherwise(spread)
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    return owner.withColumn(piece, one_piece).drop("_pieces"), partner.withColumn(piece, every_piece)
 
 
-def _spreader(row_id: str | None) -> Column:
-    """A number that varies among the rows of one key and stays the same when a task is retried."""
-    return F.xxhash64(column(row_id) if row_id else F.spark_partition_id())
+def semi_join(
+    facts: DataFrame, dimension: DataFrame, pairs: Sequence[KeyPair], *, fact_id: str | None = None
+) -> DataFrame:
+    """The facts that some dimension row matches, each once, spread like :func:`left_join`."""
+    return _filter_by_match(facts, dimension, pairs, fact_id, F.col("_found").isNotNull())
 
 
-def _every_piece() -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_pieces") - 1))
+def anti_join(
+    facts: DataFrame, dimension: DataFrame, pairs: Sequence[KeyPair], *, fact_id: str | None = None
+) -> DataFrame:
+    """The facts that no dimension row matches, spread like :func:`left_join`."""
+    return _filter_by_match(facts, dimension, pairs, fact_id, F.col("_found").isNull())
 
 
-def match_report(
-    facts: DataFrame, dimension: DataFrame, relations: Mapping[str, Sequence[KeyPair]]
+def _filter_by_match(
+    facts: DataFrame, dimension: DataFrame, pairs: Sequence[KeyPair], fact_id: str | None, wanted: Column
 ) -> DataFrame:
-    """For each named set of key pairs, what :func:`left_join` would give, without running it.
-
-    A poor key, such as a code with three values, matches nearly everything with everything. So rows
-    are only counted per key value and side, and the counts are multiplied. Each table is read once.
-    ``n_joined_rows`` is null if even a 64-bit integer cannot hold it.
-    """
-    pairs = list(dict.fromkeys(pair for chosen in relations.values() for pair in chosen))
-    keys = {pair: f"key{index}" for index, pair in enumerate(pairs)}
-    both_sides = facts.select(
-        *(column(pair.fact).alias(key) for pair, key in keys.items()), F.lit(True).alias("is_fact")
-    ).union(dimension.select(*(column(pair.dimension) for pair in pairs), F.lit(False)))
-    per_combination = both_sides.groupBy(*keys.values()).agg(
-        F.count_if("is_fact").alias("n_facts"), F.count_if(~F.col("is_fact")).alias("n_dimension")
-    )
-
-    def seen_by(relation: str, chosen: Sequence[KeyPair]) -> Column:
-        values = (F.when(F.lit(pair in chosen), F.col(key)).alias(key) for pair, key in keys.items())
-        can_match = all_present(keys[pair] for pair in chosen)
-        return F.struct(F.lit(relation).alias("relation"), can_match.alias("can_match"), *values)
-
-    per_value = (
-        per_combination.select(
-            F.inline(F.array(*(seen_by(*relation) for relation in relations.items()))),
-            "n_facts",
-            "n_dimension",
-        )
-        .groupBy("relation", "can_match", *keys.values())
-        .agg(F.sum("n_facts").alias("n_facts"), F.sum("n_dimension").alias("n_dimension"))
-        .drop(*keys.values())
-    )
-    zeros = local_table(facts.sparkSession, [(name, False, 0, 0) for name in relations], per_value.schema)
-    n_facts, n_dimension = F.col("n_facts"), F.col("n_dimension")
-    partners = F.when(F.col("can_match"), n_dimension).otherwise(0)
-    n_joined_rows = F.sum(n_facts.cast("decimal(18)") * F.greatest(partners, F.lit(1)).cast("decimal(18)"))
-
-    def total(count: Column, condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
-
-    return (
-        per_value.union(zeros)
-        .groupBy("relation")
-        .agg(
-            total(n_facts, partners >= 1).alias("n_matched"),
-            total(n_facts, partners >= 2).alias("n_multiple"),
-            total(n_facts, partners == 0).alias("n_unmatched"),
-            n_joined_rows.try_cast("bigint").alias("n_joined_rows"),
-            total(n_dimension, (n_facts == 0) | (partners == 0)).alias("n_unused"),
-        )
-    )
+    known = dimension.select(*(column(pair.dimension).alias(pair.fact) for pair in pairs)).distinct()
+    renamed = [KeyPair(pair.fact, pair.fact) for pair in pairs]
+    joined = left_join(facts, known.withColumn("_found", F.lit(True)), renamed, fact_id=fact_id, unique=True)
+    return joined.where(wanted).select(*map(quoted, facts.columns))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from rarelab.functions.columns import all_finite, column, sigmoid
 from rarelab.operators.balance import CLASSES
-from rarelab.operators.features import TrainingSet
 from rarelab.operators.rows import require_columns, with_opaque_columns
+from rarelab.operators.training import TrainingSet
 from rarelab.sources.folders import publishing
 from rarelab.sources.tables import local_table
 

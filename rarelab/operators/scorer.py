@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.operators.dictionary import CategoryDictionary
-from rarelab.operators.features import FeatureRoles, TrainingSet, model_inputs
+from rarelab.operators.features import FeatureRoles, model_inputs
 from rarelab.operators.linear import LinearModel, fit_logistic, with_scores
+from rarelab.operators.training import TrainingSet
 from rarelab.sources.folders import publishing
 
 

@@ -9,12 +9,13 @@ from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.functions.columns import column
 from rarelab.operators.bins import quantile_edges, with_bins
-from rarelab.operators.features import TrainingSet
+from rarelab.operators.training import TrainingSet
 from rarelab.sources.tables import local_table
 
 # A rule lists the values that go left, so a column with more than these has no place in a tree.
@@ -114,7 +115,7 @@ def _read_nodes(
     if name in edges:
         yield node._replace(feature=name, threshold=edges[name][math.floor(split.threshold())])
     else:
-        values = sorted(categories[name, int(code)] for code in split.leftCategories())
-        yield node._replace(feature=name, left_values=values)
+        codes = JavaWrapper(split)._call_java("leftCategories")
+        yield node._replace(feature=name, left_values=sorted(categories[name, int(code)] for code in codes))
     yield from _read_nodes(fitted.leftChild(), 2 * node_id, features, edges, categories)
     yield from _read_nodes(fitted.rightChild(), 2 * node_id + 1, features, edges, categories)

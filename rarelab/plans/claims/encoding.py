@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 
 from rarelab.operators.balance import classes_by_frequency
 from rarelab.operators.dictionary import CategoryDictionary, category_values
-from rarelab.operators.features import (
-    FeatureRoles,
-    RandomSplit,
-    TrainingSet,
-    fill_features,
-    mixed_training_set,
-    role_report,
-)
+from rarelab.operators.features import FeatureRoles, fill_features, role_report
+from rarelab.operators.training import RandomSplit, TrainingSet, mixed_training_set
 from rarelab.plans.claims.schema import CUTOFF, EXCLUDED, FRAUD, HONEST, LABEL, UNNAMED_COLUMN
 from rarelab.sources.folders import fresh_output
 from rarelab.sources.tables import read_table

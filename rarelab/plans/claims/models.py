@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rarelab.operators.coefficients import side_by_side, signed_coefficients
 from rarelab.operators.evaluation import auc_by_split, held_out_auc
-from rarelab.operators.features import RandomSplit, feature_array
+from rarelab.operators.features import feature_array
 from rarelab.operators.linear import (
     LinearModel,
     fit_logistic,
@@ -21,6 +21,7 @@ from rarelab.operators.linear import (
 )
 from rarelab.operators.sampling import TEST, TRAIN
 from rarelab.operators.scorer import Scorer
+from rarelab.operators.training import RandomSplit
 from rarelab.operators.tree import grow_tree
 from rarelab.plans.claims.encoding import older_and_newer, usable_claims
 from rarelab.plans.claims.schema import CUTOFF, FILE_SCHEMA, LABEL, SPLIT_SEED, TRAIN_SHARE, UNNAMED_COLUMN

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.operators.evaluation import split_report
-from rarelab.operators.features import RandomSplit
 from rarelab.operators.linear import fit_logistic, margin_or_null
 from rarelab.operators.sampling import TRAIN
+from rarelab.operators.training import RandomSplit
 from rarelab.plans.claims.encoding import claim_roles, usable_claims
 from rarelab.plans.claims.schema import FRAUD, HONEST, LABEL, SPLIT_SEED, TRAIN_SHARE
 from rarelab.sources.tables import read_table

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.operators.balance import class_balance, with_class_weights
-from rarelab.operators.features import numeric_training_set
 from rarelab.operators.sampling import SPLITS, stratified_sample, train_test_split
+from rarelab.operators.training import numeric_training_set
 from rarelab.plans.payments.schema import FEATURES, LABEL, TRAIN_SHARE
 from rarelab.sources.folders import new_folder, write_parts
 from rarelab.sources.tables import read_table

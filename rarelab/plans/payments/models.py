@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from rarelab.operators.coefficients import term_table
 from rarelab.operators.evaluation import auc_by_split, split_report
-from rarelab.operators.features import RandomSplit, TrainingSet, numeric_training_set
 from rarelab.operators.linear import fit_logistic, margin_or_null
 from rarelab.operators.sampling import SPLITS, TRAIN
+from rarelab.operators.training import RandomSplit, TrainingSet, numeric_training_set
 from rarelab.plans.payments.schema import EXPORT_HEADERS, FEATURES, LABEL, SCHEMA, TRAIN_SHARE
 from rarelab.runtime import in_parallel
 from rarelab.sources.csv_files import read_csv

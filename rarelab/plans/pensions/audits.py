@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.functions.columns import all_present
-from rarelab.operators.joins import anti_join, left_join, match_report
+from rarelab.operators.joins import anti_join, left_join
+from rarelab.operators.matching import match_report
 from rarelab.plans.pensions.portfolio import Portfolio, label_deaths
 from rarelab.plans.pensions.schema import (
     CLIENT_KEY,
@@ -143,7 +144,7 @@ def client_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     # A window per client would put a group policy's whole history into one task.
     first_deaths = payroll.where(is_death).groupBy(CLIENT_KEY).agg(F.min("processed_at").alias("died_at"))
     per_key = (
-        left_join(payroll, first_deaths, RELATIONS["key"], fact_id=PAYROLL_ID)
+        left_join(payroll, first_deaths, RELATIONS["key"], fact_id=PAYROLL_ID, unique=True)
         .groupBy(CLIENT_KEY)
         .agg(
             F.count_if(~is_death).alias("n_negative"),

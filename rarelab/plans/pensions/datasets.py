@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarelab.operators.features import TrainingSet, assemble_by_position, mixed_training_set
+from rarelab.operators.training import TrainingSet, assemble_by_position, mixed_training_set
 from rarelab.plans.pensions.portfolio import Portfolio, label_deaths
 from rarelab.plans.pensions.schema import FEATURES, LABEL, ROW_IDS
 from rarelab.sources.tables import read_table
@@ -15,15 +15,15 @@ from rarelab.sources.tables import read_table
 PAYROLL_MEASURES = ("household_seq", "gross_amount", "deductions", "index_factor", "months_unverified")
 
 
-def coded_cohort(spark: SparkSession, data_dir: str, keep: Sequence[str] = ROW_IDS) -> TrainingSet:
-    """The whole cohort with the death model's features filled and coded. The join runs only once."""
+def cohort_features(spark: SparkSession, data_dir: str, keep: Sequence[str] = ROW_IDS) -> TrainingSet:
+    """The whole cohort with the death model's features filled. It is stored, so the join runs only once."""
     cohort = Portfolio.from_folder(spark, data_dir).cohort()
-    return mixed_training_set(cohort, FEATURES, LABEL, keep=keep, store=True).encode()
+    return mixed_training_set(cohort, FEATURES, LABEL, keep=keep, store=True)
 
 
 def cohort_weighted_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature array, the death label and a balanced weight per cohort row. The array's metadata names its slots."""
-    return coded_cohort(spark, data_dir).assemble(*ROW_IDS, weighted=True)
+    return cohort_features(spark, data_dir).encode().assemble(*ROW_IDS, weighted=True)
 
 
 def positional_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from rarelab.functions.columns import sigmoid
 from rarelab.operators.balance import CLASSES, ClassCounts, classes_by_frequency, count_classes_by
 from rarelab.operators.coefficients import coefficient_stability, signed_coefficients
+from rarelab.operators.dictionary import CategoryDictionary
 from rarelab.operators.evaluation import cross_validate, held_out_auc, sliding_backtest, split_report
-from rarelab.operators.features import FeatureRoles, RandomSplit, TrainingSet, mixed_training_set
+from rarelab.operators.features import FeatureRoles
 from rarelab.operators.linear import LinearModel, fit_logistic, margin_or_null
 from rarelab.operators.rows import with_opaque_columns
 from rarelab.operators.sampling import SAMPLE_ID, TRAIN, balanced_samples, samples_holding
-from rarelab.plans.pensions.datasets import coded_cohort
+from rarelab.operators.training import RandomSplit, TrainingSet, mixed_training_set
+from rarelab.plans.pensions.datasets import cohort_features
 from rarelab.plans.pensions.schema import (
     CLIENT_KEY,
     EXPORT_SCHEMA,
@@ -34,7 +36,7 @@ from rarelab.plans.pensions.schema import (
 )
 from rarelab.runtime import in_parallel
 from rarelab.sources.csv_files import read_csv, write_report
-from rarelab.sources.folders import exists, materialize, new_folder, write_table
+from rarelab.sources.folders import exists, materialize, new_folder, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -58,8 +60,9 @@ def train_leave_model(
     Returns the signed coefficients with the test side's ROC AUC, and saves them as CSV on request.
     """
     cohort = read_csv(spark, csv, f"{EXPORT_SCHEMA}, {SAMPLE_ID} int", multiline=multiline)
-    cohort = cohort.drop(*NOT_FEATURES, *PRIVATE, MARKER, SAMPLE_ID, *drop)
-    roles, split = FeatureRoles.infer(cohort, label), RandomSplit(TRAIN_SHARE, seed)
+    roles = FeatureRoles.infer(cohort, label, excluded=[*NOT_FEATURES, *PRIVATE, MARKER, SAMPLE_ID, *drop])
+    # Stacked samples repeat nearly every death, and such copies must never be parted.
+    split = RandomSplit(TRAIN_SHARE, seed, keys=roles.names if SAMPLE_ID in cohort.columns else ())
     classes = classes_by_frequency(cohort, label) if dict(cohort.dtypes)[label] == "string" else CLASSES
     data = mixed_training_set(cohort, roles, label, classes=classes, split=split, store=True).encode()
     model = fit_logistic(data.side(TRAIN))
@@ -74,18 +77,21 @@ def pension_samples_to_model(spark: SparkSession, data_dir: str, *, output: str
     """Save four stacked balanced samples, train the death model on them, and report ROC AUC per split.
 
     The split goes by payroll row, since nearly every death is in all four samples and would else be
-    tested on after being trained on. A rerun picks up ``<output>/samples`` if it was saved
-    completely. The signed coefficients go to ``<output>/coefficients``.
+    tested on after being trained on. The samples and the whole cohort's category codes go to
+    ``<output>/samples``, where a rerun picks them up, and the signed coefficients to ``<output>/coefficients``.
     """
     output = output or new_folder(spark, "sample-model")
     samples_folder, report_folder = f"{output}/samples", f"{output}/coefficients"
     if exists(spark, samples_folder):
         log.info("Training from the samples already saved in %s", samples_folder)
     else:
-        write_table(_stacked_samples(coded_cohort(spark, data_dir)), samples_folder)
+        cohort = cohort_features(spark, data_dir)
+        tables = {"rows": _stacked_samples(cohort), "dictionary": cohort.learn_dictionary().entries}
+        write_tables(spark, tables, samples_folder)
 
     by_payroll_row = RandomSplit(TRAIN_SHARE, SPLIT_SEED, keys=[PAYROLL_ID])
-    data = TrainingSet.of(spark.read.parquet(samples_folder), FeatureRoles(numeric=FEATURES.names), by_payroll_row)
+    saved = TrainingSet.of(spark.read.parquet(f"{samples_folder}/rows"), FEATURES, by_payroll_row)
+    data = saved.encode(CategoryDictionary.load(spark, f"{samples_folder}/dictionary", FEATURES.categorical))
     model = fit_logistic(data.side(TRAIN))
     if not exists(spark, report_folder):
         write_report(signed_coefficients(spark, model), report_folder, "position")
@@ -118,7 +124,7 @@ def pension_sample_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``g_ids`` lists the samples that hold a row, so rows that no model has seen can be judged apart.
     """
-    cohort = coded_cohort(spark, data_dir)
+    cohort = cohort_features(spark, data_dir).encode()
     return cohort.rows.select(
         *ROW_IDS,
         "label",
@@ -133,7 +139,7 @@ def pension_risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     A model from a balanced sample takes death to be as common as survival. Adding the cohort's own
     log-odds undoes that. ``risk_from`` is a band's lower bound; the bands double in width.
     """
-    cohort = coded_cohort(spark, data_dir)
+    cohort = cohort_features(spark, data_dir).encode()
     counts, models = cohort.counts, _fit_per_sample(cohort)
     prior = math.log(counts.n_positive / counts.n_negative) if models else 0.0
     scored = with_opaque_columns(cohort.rows, {"risk": _mean_probability(models, prior)})
@@ -145,13 +151,14 @@ def pension_risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pension_coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's coefficient across the four balanced samples, to tell steady effects from noise."""
-    cohort = coded_cohort(spark, data_dir)
+    cohort = cohort_features(spark, data_dir).encode()
     return coefficient_stability(_fit_per_sample(cohort), cohort)
 
 
 def pension_sliding_backtest(spark: SparkSession, data_dir: str, *, train_months: int = 3) -> DataFrame:
     """For each month of pay runs, the ROC AUC of a death model trained on the three months before it."""
-    return sliding_backtest(coded_cohort(spark, data_dir, ["processed_at"]), "processed_at", train_months)
+    cohort = cohort_features(spark, data_dir, keep=["processed_at"]).encode()
+    return sliding_backtest(cohort, "processed_at", train_months)
 
 
 def pension_cross_validation(
@@ -161,4 +168,4 @@ def pension_cross_validation(
 
     A client's monthly rows are nearly alike, so a split by row flatters the model.
     """
-    return cross_validate(coded_cohort(spark, data_dir, [CLIENT_KEY]), n_folds, seed, [CLIENT_KEY])
+    return cross_validate(cohort_features(spark, data_dir, keep=[CLIENT_KEY]).encode(), n_folds, seed, [CLIENT_KEY])

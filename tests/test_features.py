@@ -8,14 +8,8 @@ import pytest
 from pyspark.ml.feature import StringIndexer
 
 from rarelab.operators.dictionary import SHORT_LIST, CategoryDictionary
-from rarelab.operators.features import (
-    FeatureRoles,
-    RandomSplit,
-    assemble_by_position,
-    fill_features,
-    mixed_training_set,
-    numeric_training_set,
-)
+from rarelab.operators.features import FeatureRoles, fill_features
+from rarelab.operators.training import RandomSplit, assemble_by_position, mixed_training_set, numeric_training_set
 from rarelab.sources.tables import local_table
 from tests.checking import assert_near_expectation, assert_same_rows
 

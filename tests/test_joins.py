@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rarelab.operators.joins import KeyPair, anti_join, hot_keys, left_join, match_report, semi_join
+from rarelab.operators.joins import KeyPair, anti_join, hot_keys, left_join, semi_join
+from rarelab.operators.matching import match_report
 from rarelab.operators.profiling import completeness, joined_presence, presence
 from rarelab.runtime import session_settings
 from rarelab.sources.tables import local_table
@@ -77,6 +78,15 @@ def test_no_task_gets_the_hot_or_the_null_key_whole(spark, no_broadcast):
     assert sum(loads) == 90_000 and max(loads) < 90_000 / 4
 
 
+def test_no_task_gets_a_hot_dimension_key_whole(spark, no_broadcast):
+    facts = spark.range(90_000).selectExpr("id AS key")
+    dimension = spark.range(90_000).selectExpr("id", "IF(id % 3 = 0, 7, id) AS key")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = left_join(facts, dimension, [KeyPair("key", "key")], dimension_id="id")
+        loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 120_000 and max(loads) < 120_000 / 4
+
+
 def test_match_report_counts_what_the_join_would_give(sides):
     matches = [len(partners(fact)) for fact in FACTS]
     used = {row for fact in FACTS for row in partners(fact)}

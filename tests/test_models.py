@@ -7,8 +7,9 @@ import pytest
 from pyspark.ml.classification import NaiveBayes
 
 from rarelab.operators.coefficients import side_by_side, signed_coefficients
-from rarelab.operators.features import FeatureRoles, mixed_training_set, numeric_training_set
+from rarelab.operators.features import FeatureRoles
 from rarelab.operators.linear import LinearModel, fit_logistic, fit_naive_bayes, thresholded_prediction
+from rarelab.operators.training import mixed_training_set, numeric_training_set
 from rarelab.operators.tree import grow_tree
 from rarelab.sources.tables import local_table
 from tests.checking import newton_logistic

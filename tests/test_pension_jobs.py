@@ -179,6 +179,13 @@ def test_leave_model_learns_from_the_exported_cohort(spark, usual_dir, tmp_path)
     assert len(csv_files(f"{tmp_path}/report")[0]) == len(report) + 1
 
 
+def test_leave_model_trains_on_exported_samples_without_their_number(spark, usual_dir, output):
+    samples.pension_balanced_samples(spark, usual_dir, output=output)
+    report = models.train_leave_model(spark, output).collect()
+    assert {row.feature for row in report} == set(FEATURES.names)
+    assert report[0].test_auc > 0.6
+
+
 def test_leave_model_takes_other_columns_and_a_text_label(spark, output):
     rows = spark.range(300).selectExpr("id AS years", "string(id) AS code", "IF(id > 240, 'gone', 'here') AS state")
     write_csv(rows, output)
