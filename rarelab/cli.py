@@ -41,7 +41,10 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in find_jobs().items():
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(
+            name, help=summary, description=about, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
             _add_option(command, parameter)

@@ -33,15 +33,17 @@ def presence(rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
 
 
 def joined_presence(
-    facts: DataFrame, dimension: DataFrame, pairs: Sequence[KeyPair], by: Sequence[str] = ()
+    facts: DataFrame, dimension: DataFrame, pairs: Sequence[KeyPair], by: Sequence[str] = (), skip: Sequence[str] = ()
 ) -> DataFrame:
     """The :func:`presence` of ``left_join(facts, dimension, pairs)``, without building its rows.
 
     A value recurs in the join once per partner of its row. So each side is reduced to counts per
     key, and the counts are multiplied: no text is shuffled and a hot key is one row like any other.
-    ``by`` names columns of the facts.
+    ``by`` names columns of the facts, and ``skip`` columns that are not to be counted.
     """
-    from_facts, from_dimension = joined_columns(facts, dimension, pairs)
+    from_facts, from_dimension = (
+        [name for name in names if name not in skip] for names in joined_columns(facts, dimension, pairs)
+    )
     slots = {name: f"_present{index}" for index, name in enumerate(from_dimension + from_facts)}
     keys = [f"_key{index}" for index in range(len(pairs))]
 

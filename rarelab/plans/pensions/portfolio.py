@@ -39,12 +39,13 @@ def label_deaths(payroll: DataFrame) -> DataFrame:
 class Portfolio:
     """``clients`` has a row per version of a client's record, and ``payroll`` one per monthly payment.
 
-    ``relation`` names the key pairs that link them.
+    ``relation`` names the key pairs that link them, and ``private`` the columns that are not exported.
     """
 
     clients: DataFrame
     payroll: DataFrame
     relation: str = "key"
+    private: Sequence[str] = PRIVATE
 
     def __post_init__(self) -> None:
         if self.relation not in RELATIONS:
@@ -66,6 +67,7 @@ class Portfolio:
         database: Database | None = None,
         relation: str = "key",
         rename: Mapping[str, str] | None = None,
+        drop: Sequence[str] = (),
     ) -> Portfolio:
         """Two Parquet paths, or two tables of ``database``, with their columns in lower case and renamed.
 
@@ -85,7 +87,7 @@ class Portfolio:
             blanks = {f.name: F.lit(None).cast(f.dataType) for f in rows.schema if f.name in PERSONAL}
             return materialize(rows.withColumns(blanks))
 
-        return cls(load(clients, CLIENT_ID), load(payroll, PAYROLL_ID), relation)
+        return cls(load(clients, CLIENT_ID), load(payroll, PAYROLL_ID), relation, (*PRIVATE, *map(str.lower, drop)))
 
     @property
     def pairs(self) -> Sequence[KeyPair]:
@@ -114,7 +116,7 @@ class Portfolio:
     def exported_columns(self) -> list[str]:
         """The names of the cohort's columns without the private ones."""
         names = [*shared_keys(self.pairs), *self.clients.columns, *self.payroll.columns, NAME_FLAG, LABEL]
-        return [name for name in dict.fromkeys(names) if name not in (*PRIVATE, MARKER)]
+        return [name for name in dict.fromkeys(names) if name not in (*self.private, MARKER)]
 
     def with_copies(self, per_key: DataFrame) -> DataFrame:
         """To a summary of the payroll by its join keys, add ``copies``: the cohort rows per payroll row."""
@@ -134,7 +136,6 @@ class Portfolio:
 
     def presence(self, by: Sequence[str] = ()) -> DataFrame:
         """Non-null counts of the cohort's exported columns, likewise without building its rows."""
-        sides = self.without(PRIVATE)
         # The name flag is never null, so any constant is counted as it would be.
-        payroll = label_deaths(sides.payroll).withColumn(NAME_FLAG, F.lit(0))
-        return joined_presence(payroll, sides.clients, self.pairs, by)
+        payroll = label_deaths(self.payroll).withColumn(NAME_FLAG, F.lit(0))
+        return joined_presence(payroll, self.clients, self.pairs, by, skip=self.private)

@@ -52,9 +52,9 @@ def export_balanced_samples(
     """
     profile_folder = f"{output.rstrip('/')}_completeness"
     require_absent(spark, output, profile_folder)
-    sources = Portfolio.open(spark, clients, payroll, database=database, relation=relation, rename=rename).without(drop)
+    sources = Portfolio.open(spark, clients, payroll, database=database, relation=relation, rename=rename, drop=drop)
 
-    drawn = balanced_samples(sources.cohort(), LABEL, sources.class_counts(), n_samples, ROW_IDS).drop(*ROW_IDS)
+    drawn = balanced_samples(sources.cohort(), LABEL, sources.class_counts(), n_samples, ROW_IDS).drop(*sources.private)
     # The files cut fractions of a second, so the returned rows come from a copy and not from them.
     samples = materialize(drawn if n_samples > 1 else drawn.drop(SAMPLE_ID))
     write_csv(samples, output, single_file=single_file)

@@ -18,7 +18,7 @@ from rarelab.plans.pensions.samples import export_balanced_samples, pension_bala
 from rarelab.plans.pensions.survival import look_up_policy
 from rarelab.sources.database import Database, DatabaseTable, extract_table
 from rarelab.sources.tables import local_table, read_table
-from tests.checking import assert_matches_sql, assert_same_rows, physical_plan
+from tests.checking import assert_matches_sql, assert_same_rows, csv_files, physical_plan
 
 # This login is made up for the tests.
 USER, PASSWORD = "app", "made-up-password"
@@ -93,9 +93,13 @@ def test_cohort_jobs_take_database_tables_with_other_column_names(spark, databas
         rows = read_table(spark, tiny_dir, name).withColumnsRenamed({new: old for old, new in rename.items()})
         tables.append(store(rows.toDF(*map(str.upper, rows.columns)), database, name))
     assert_matches_sql(audit_names(spark, *tables, database=database, rename=rename), tiny_dir, sql.NAME_MISMATCHES_SQL)
-    drawn = export_balanced_samples(spark, *tables, output, n_samples=1, database=database, rename=rename, drop=["sex"])
-    assert "g_id" not in drawn.columns
-    assert_same_rows(drawn.collect(), pension_balanced_samples(spark, tiny_dir, n_samples=1).drop("sex").collect())
+    drawn = export_balanced_samples(
+        spark, *tables, output, n_samples=1, database=database, rename=rename, drop=["HOLDER_NAME"]
+    )
+    from_files = pension_balanced_samples(spark, tiny_dir, n_samples=1).drop("holder_name")
+    assert_same_rows(drawn.collect(), from_files.collect())
+    [(_, *profile)] = csv_files(f"{output}_completeness")
+    assert sorted(record[1] for record in profile) == sorted(drawn.columns)
 
 
 def test_command_line_takes_credentials_from_a_file(spark, database, tmp_path, capsys):
