@@ -19,7 +19,7 @@ from rarelab.runtime import build_session
 from rarelab.sources.database import Database, extract_table
 from rarelab.sources.folders import require_absent, write_table
 
-type Job = Callable[..., DataFrame]
+Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:

@@ -16,7 +16,7 @@ from rarelab.operators.linear import LinearModel
 from rarelab.operators.training import TrainingSet
 from rarelab.sources.tables import local_table
 
-type Ranking = list[tuple[str, float]]
+Ranking = list[tuple[str, float]]
 
 
 def term_table(spark: SparkSession, model: LinearModel | None) -> DataFrame:

@@ -18,8 +18,11 @@ from rarelab.runtime import in_parallel
 from rarelab.sources.folders import materialize
 from rarelab.sources.tables import local_table
 
+# What tells several scores apart, such as a kind of model or a penalty.
+Name = str | float
 
-def auc_by_split[Name](data: TrainingSet, scores: Mapping[Name, Column]) -> dict[tuple[Name, str], float | None]:
+
+def auc_by_split(data: TrainingSet, scores: Mapping[Name, Column]) -> dict[tuple[Name, str], float | None]:
     """The exact AUC of several scores in each split of ``data``, all in the same passes.
 
     A score and split without any scored row have no entry.

@@ -75,14 +75,20 @@ class StoredCohort:
         return self.spark.read.parquet(*(f"{self.folder}/load={number}/{name}" for number in loads))
 
 
+def merge_cohort_load(spark: SparkSession, clients: str, payroll: str, output: str, load_no: int) -> DataFrame:
+    """Merge one load, given as Parquet paths of its new rows, into the cohort stored in ``output``."""
+    stored = StoredCohort(spark, output)
+    stored.merge(spark.read.parquet(clients), spark.read.parquet(payroll), load_no)
+    return stored.read()
+
+
 def cohort_incremental_refresh(
     spark: SparkSession, data_dir: str, *, cutoff: str = "2023-10-01 00:00:00", output: str | None = None
 ) -> DataFrame:
     """Store the cohort of the rows loaded before the cutoff or at no known time, then merge in the rest."""
     sources = Portfolio.from_folder(spark, data_dir)
     stored = StoredCohort(spark, output or new_folder(spark, "stored-cohort"))
-    load_no = F.when(F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz"), 2).otherwise(1)
-    for number in (1, 2):
-        in_load = load_no == number
-        stored.merge(sources.clients.where(in_load), sources.payroll.where(in_load), number)
+    is_later = F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    for load_no, in_load in {1: F.col("loaded_at").isNull() | ~is_later, 2: is_later}.items():
+        stored.merge(sources.clients.where(in_load), sources.payroll.where(in_load), load_no)
     return stored.read().select(*ROW_IDS, CLIENT_KEY, HOLDER, LABEL, "load_no")

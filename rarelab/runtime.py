@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ SESSION_DEFAULTS = {
 }
 CONCURRENT_JOBS = 8
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to the deployment."""
@@ -70,9 +74,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def in_parallel[Item, Result](
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's idle executors serve the others."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Wrapping per item gives each thread its own copy of the caller's job group and tags.

@@ -85,8 +85,12 @@ def read_csv(
     names = [(rename or {}).get(name, name.replace("-", "_")) for name in found.names]
     if not set(names) <= set(declared.names):
         found = spark.read.csv(path, inferSchema=True, **options).schema
-    fields = [
-        declared[name] if name in declared.names else StructField(name, field.dataType)
-        for name, field in zip(names, found, strict=True)
-    ]
-    return spark.read.csv(path, StructType(fields), **options)
+    schema = StructType(
+        [
+            StructField(field.name, (declared[name] if name in declared.names else field).dataType)
+            for name, field in zip(names, found, strict=True)
+        ]
+    )
+    # Spark can check that all files have this header, unless it had to make up a name.
+    has_unnamed = any(name == f"_c{position}" for position, name in enumerate(found.names))
+    return spark.read.csv(path, schema, enforceSchema=has_unnamed, **options).toDF(*names)

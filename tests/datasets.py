@@ -46,7 +46,10 @@ def add_file(folder: Path, name: str, table: pa.Table) -> None:
     """Add one more file to a table that is kept as a folder."""
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, target / f"part-{len(list(target.iterdir()))}.parquet")
+    final = target / f"part-{len(list(target.iterdir()))}.parquet"
+    # A running stream must not see the file half written.
+    pq.write_table(table, target / "_incoming")
+    (target / "_incoming").rename(final)
 
 
 def derive(source: str, folder: Path, change: Callable[[str, pa.Table], list[dict]]) -> str:

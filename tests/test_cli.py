@@ -3,6 +3,9 @@
 import pytest
 
 from rarelab.cli import build_parser, find_jobs, main
+from rarelab.plans.pensions.incremental import StoredCohort
+from rarelab.plans.pensions.sql import LABELLED_COHORT_SQL
+from tests.checking import assert_matches_sql
 
 
 def test_every_job_explains_itself(capsys):
@@ -24,3 +27,10 @@ def test_a_job_is_run_shown_and_saved(spark, tiny_dir, output, capsys):
     main(["payment_review_queue", "--data-dir", tiny_dir, "--per-day", "2", "--save", output, "--show", "3"])
     assert "only showing top 3 rows" in capsys.readouterr().out
     assert {row.position for row in spark.read.parquet(output).collect()} == {1, 2}
+
+
+def test_a_load_is_merged_once_however_often_the_command_runs(spark, tiny_dir, output):
+    sources = [f"--{side}={tiny_dir}/pension_{side}.parquet" for side in ("clients", "payroll")]
+    for _ in range(2):
+        main(["merge_cohort_load", *sources, "--output", output, "--load-no", "1", "--show", "0"])
+    assert_matches_sql(StoredCohort(spark, output).read().drop("load_no"), tiny_dir, LABELLED_COHORT_SQL)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rarelab.functions.csv_text import field_value, split_fields
 from rarelab.operators.ingest import infer_schema
+from rarelab.plans.deliveries import number_delivered_lines
 from rarelab.runtime import session_settings
 from rarelab.sources.csv_files import read_csv, write_csv
 from rarelab.sources.tables import local_table
@@ -116,3 +117,21 @@ def test_undeclared_columns_are_inferred_and_headers_tidied(spark, tmp_path):
     table = read_csv(spark, str(tmp_path), "zip string")
     assert table.dtypes == [("zip", "string"), ("capital_gains", "int"), ("amount", "double"), ("_c3", "string")]
     assert table.collect() == [("007", 5, 1500.0, None)]
+
+
+def test_files_whose_headers_differ_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "other.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), "a int, b int").collect()
+
+
+def test_lines_are_numbered_within_files_that_several_tasks_read(spark, tmp_path):
+    files = {"large.csv": [f"line {n}" if n % 7 else "" for n in range(1500)], "small.csv": ["same", "same"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2kB"}):
+        numbered = sorted(number_delivered_lines(spark, str(tmp_path), first_id=10).collect())
+    assert [row.line_id for row in numbered] == list(range(10, 1512))
+    expected = [(name, line_no, line) for name, lines in files.items() for line_no, line in enumerate(lines, 1)]
+    assert [(row.file_name.rsplit("/")[-1], row.line_no, row.line_text) for row in numbered] == expected

@@ -8,7 +8,7 @@ import pytest
 from rarelab.plans.payments.sql import SCORED_PAYMENTS_SQL
 from rarelab.sources.tables import stream_table
 from rarelab.streaming import claims, payments, pensions, sql
-from rarelab.streaming.sinks import read_appended
+from rarelab.streaming.sinks import read_appended, read_current
 from tests.checking import assert_matches_sql, assert_near_expectation, assert_same_rows
 from tests.datasets import add_file, read_rows
 
@@ -68,3 +68,16 @@ def test_unscorable_payments_are_set_aside(spark, odd_dir, output):
     payments.stream_payment_alerts(spark, odd_dir, output=output)
     expected = f"SELECT * EXCLUDE (margin, probability, prediction) FROM ({SCORED_PAYMENTS_SQL}) WHERE margin IS NULL"
     assert_matches_sql(read_appended(spark, output, "unscorable"), odd_dir, expected)
+
+
+def test_a_running_stream_takes_in_files_as_they_come(spark, odd_dir, tmp_path, output):
+    rows, data_dir = pq.read_table(f"{odd_dir}/payments.parquet"), tmp_path / "data"
+    add_file(data_dir, "payments", rows[:100])
+    running = payments.count_classes_per_hour(stream_table(spark, str(data_dir), "payments"), output, every="1 second")
+    try:
+        running.processAllAvailable()
+        add_file(data_dir, "payments", rows[100:])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(read_current(spark, output), odd_dir, sql.CLASSES_PER_HOUR_SQL)
