@@ -7,6 +7,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from rarelab.functions.columns import column
 from rarelab.sources.folders import materialize
@@ -46,5 +47,14 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], n
 
 
 def preview(rows: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` rows by all columns from left to right, nulls last: the same on every run."""
+    """The first ``n`` rows by all columns from left to right, nulls last: the same on every run.
+
+    If the first column is an exact number, it is read by itself beforehand. The source then has to
+    deliver whole rows only up to that column's ``n``-th value.
+    """
+    leading = column(rows.columns[0])
+    if isinstance(rows.schema[0].dataType, IntegralType | DecimalType):
+        lowest = rows.select(leading).dropna().orderBy(leading).take(n)
+        if 0 < n == len(lowest):
+            rows = rows.where(leading <= lowest[-1][0])
     return rows.orderBy(*(column(name).asc_nulls_last() for name in rows.columns)).limit(n)

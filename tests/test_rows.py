@@ -42,6 +42,8 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark):
 def test_preview_puts_nulls_last_and_keeps_repeats(spark):
     rows = local_table(spark, [(None, "a"), (1, None), (1, "b"), (1, "B"), (1, "B")], "n int, s string")
     assert preview(rows, 4).collect() == [(1, "B"), (1, "B"), (1, "b"), (1, None)]
+    assert preview(rows, 2).collect() == [(1, "B"), (1, "B")]
+    assert preview(rows, 5).collect()[-1] == (None, "a")
 
 
 def test_opaque_columns_keep_their_place_and_can_be_filtered_on_all_at_once(spark):

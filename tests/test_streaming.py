@@ -1,7 +1,9 @@
 """Streams give the same result however their input is cut up, and after a stop in mid-batch."""
 
+import math
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -64,6 +66,13 @@ def test_copies_in_later_batches_of_one_run_are_dropped(spark, odd_dir, output):
     assert_matches_sql(read_appended(spark, output, "payments"), odd_dir, sql.DISTINCT_PAYMENTS_SQL)
 
 
+def test_zeros_nans_and_nulls_are_recognised_across_batches(spark, tmp_path, output):
+    for amounts in ([0.0, math.nan, None], [-0.0, -math.nan, None, 1.0]):
+        add_file(tmp_path, "payments", pa.table({"amount": amounts}))
+        distinct = payments.stream_payment_distinct(spark, str(tmp_path), output=output)
+    assert_same_rows(distinct.collect(), [(0.0,), (math.nan,), (None,), (1.0,)])
+
+
 def test_unscorable_payments_are_set_aside(spark, odd_dir, output):
     payments.stream_payment_alerts(spark, odd_dir, output=output)
     expected = f"SELECT * EXCLUDE (margin, probability, prediction) FROM ({SCORED_PAYMENTS_SQL}) WHERE margin IS NULL"
