@@ -10,22 +10,29 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from rarelab.functions.columns import column, quoted, unsigned_zero
+from rarelab.operators.rows import probe
 
+# An edge may be off by this part of a bin.
+EDGE_ERROR = 0.1
+# For more bins than this, each task's quantile sketch would be nearly as large as its rows.
+MAX_SKETCHED_BINS = 1000
+PROBE_ROWS_PER_BIN = 100
 
-def quantile_edges(
-    rows: DataFrame, names: Sequence[str], n_bins: int, *, precision: float = 0.1
-) -> dict[str, list[float]]:
-    """Per column, at most ``n_bins - 1`` ascending upper edges, found in one pass without a shuffle.
 
-    An edge is off by at most ``precision`` of a bin. A value that is common enough to span several
-    quantiles gets a bin of its own, so every other bin stays small.
+def quantile_edges(rows: DataFrame, names: Sequence[str], n_bins: int) -> dict[str, list[float]]:
+    """Per column, at most ``n_bins - 1`` ascending upper edges, from a sketch or, for very many, a probe.
+
+    A value that is common enough to span several quantiles gets a bin of its own, so every other bin
+    stays small.
     """
     if n_bins < 2:
         raise ValueError(f"there must be at least two bins, not {n_bins}")
     if not names:
         return {}
+    if n_bins > MAX_SKETCHED_BINS:
+        rows = probe(rows, PROBE_ROWS_PER_BIN * n_bins)
     steps = [step / n_bins for step in range(1, n_bins)]
-    found = rows.approxQuantile([quoted(name) for name in names], steps, precision / n_bins)
+    found = rows.approxQuantile([quoted(name) for name in names], steps, EDGE_ERROR / n_bins)
     edges = {}
     for name, quantiles in zip(names, found, strict=True):
         below_common = [math.nextafter(value, -math.inf) for value, n in Counter(quantiles).items() if n > 1]

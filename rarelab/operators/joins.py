@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarelab.functions.columns import all_present, column, quoted
+from rarelab.operators.rows import probe
 from rarelab.runtime import estimated_bytes, fits_broadcast, shuffle_partitions
 from rarelab.sources.tables import evaluated
 
@@ -89,11 +90,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     them per shuffle partition whatever the table's size. They are estimated from a probe, which
     decides how rows are spread and never which rows a join returns.
     """
-    keyed = rows.select(*keys).where(all_present(keys))
     probe_size = PROBE_ROWS_PER_PIECE * PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    probe = keyed.sample(fraction=probe_size / max(rows.count(), probe_size), seed=0)
+    probed = probe(rows.select(*keys), probe_size).where(all_present(keys))
     pieces = F.ceil(F.count("*") / PROBE_ROWS_PER_PIECE).alias("_pieces")
-    hot = probe.groupBy(*keys).agg(pieces).where(F.col("_pieces") > 1)
+    hot = probed.groupBy(*keys).agg(pieces).where(F.col("_pieces") > 1)
     # Both sides of the join must see the very same list, so it is fixed here and not recomputed.
     return evaluated(hot)
 

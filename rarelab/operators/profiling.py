@@ -19,6 +19,8 @@ from rarelab.sources.tables import local_table
 
 # A sketch of 2**13 registers takes 8 kB and has a standard error of 1.2%.
 SKETCH_BITS = 13
+# The tasks' sketches are merged in this many groups first, so that no task has to read them all.
+SKETCH_GROUPS = 256
 
 
 def _listed(counts: Mapping[str, Column]) -> Column:
@@ -114,10 +116,14 @@ def completeness_gap(counts: DataFrame, label: str, features: Sequence[str]) ->
 def estimate_cardinality(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per named column, ``approx_distinct``: its number of non-null values, from a fixed-size sketch."""
 
-    def estimate(name: str) -> Column:
+    def sketch(name: str) -> Column:
         # The sketch would skip empty text, so it is fed hashes.
         hashes = F.when(column(name).isNotNull(), F.xxhash64(column(name)))
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashes, SKETCH_BITS))
+        return F.hll_sketch_agg(hashes, SKETCH_BITS).alias(name)
+
+    def estimate(name: str) -> Column:
+        distinct = F.hll_sketch_estimate(F.hll_union_agg(column(name)))
         return F.struct(F.lit(name).alias("feature"), distinct.alias("approx_distinct"))
 
-    return rows.agg(F.array(*map(estimate, names)).alias("columns")).select(F.inline("columns"))
+    sketches = rows.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(*map(sketch, names))
+    return sketches.agg(F.array(*map(estimate, names)).alias("columns")).select(F.inline("columns"))

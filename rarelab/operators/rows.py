@@ -1,4 +1,4 @@
-"""Checking for columns, adding costly ones, stacking tables and counting repeated rows."""
+"""Small operations on whole tables: checking and adding columns, probing, stacking and counting copies."""
 
 from __future__ import annotations
 
@@ -42,6 +42,11 @@ def with_opaque_columns(rows: DataFrame, values: Mapping[str, Column]) -> DataFr
     return rows.select(*result.values())
 
 
+def probe(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` random rows, or all if there are fewer. For deciding how to divide work, never for results."""
+    return rows.sample(fraction=size / max(rows.count(), size), seed=0)
+
+
 def tagged_union(tables: Sequence[DataFrame], tag: str = "g_id") -> DataFrame:
     """All rows of all tables, repeats included, with each table's place in the list as last column.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rarelab.operators.bins import quantile_edges, with_bins
 from rarelab.operators.roc import binned_roc_auc, roc_auc, roc_curve
+from rarelab.runtime import session_settings
 from rarelab.sources.tables import local_table
 from tests.checking import assert_same_rows, pairwise_auc
 
@@ -72,3 +73,11 @@ def test_bins_stay_even_when_scores_are_crowded_together(spark):
     binned = with_bins(values, quantile_edges(values, ["value"], 20), ["bin"])
     sizes = [row["count"] for row in binned.groupBy("bin").count().collect()]
     assert len(sizes) == 20 and max(sizes) < 1300
+
+
+def test_auc_stays_exact_with_the_many_bands_of_a_large_cluster(spark):
+    scored = spark.range(300_000).selectExpr("double(id) AS score", "int(id % 3 = 2) AS label")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        area = roc_auc(scored, "score").first().auc
+    # The k-th of the 100,000 positives beats 2k of the 200,000 negatives.
+    assert area == pytest.approx(100_001 / 200_000, abs=1e-12)
