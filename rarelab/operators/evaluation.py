@@ -12,6 +12,7 @@ from rarelab.functions.draws import keyed_draw
 from rarelab.operators.balance import ClassCounts, count_classes_by
 from rarelab.operators.linear import fit_logistic, with_margin_by_group
 from rarelab.operators.roc import roc_auc
+from rarelab.operators.rows import with_opaque_columns
 from rarelab.operators.sampling import TEST
 from rarelab.operators.training import TrainingSet
 from rarelab.runtime import in_parallel
@@ -27,8 +28,11 @@ def auc_by_split(data: TrainingSet, scores: Mapping[Name, Column]) -> dict[tuple
 
     A score and split without any scored row have no entry.
     """
-    named = (F.struct(F.lit(name).alias("model"), score.alias("score")) for name, score in scores.items())
-    scored = data.rows.select("split", "label", F.inline(F.array(*named)))
+    rows, named = data.rows, []
+    for number, (name, score) in enumerate(scores.items()):
+        rows = with_opaque_columns(rows, {f"_score{number}": score})
+        named.append(F.struct(F.lit(name).alias("model"), F.col(f"_score{number}").alias("score")))
+    scored = rows.select("split", "label", F.inline(F.array(*named)))
     return {(row.model, row.split): row.auc for row in roc_auc(scored, "score", by=["model", "split"]).collect()}
 
 

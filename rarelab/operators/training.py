@@ -99,12 +99,7 @@ class TrainingSet:
 
     def encode(self, dictionary: CategoryDictionary | None = None) -> TrainingSet:
         """Make all features numeric by coding the categories, with their own dictionary by default."""
-        rows = (dictionary or self.learn_dictionary()).encode(self.rows)
-        return replace(self, rows=rows, roles=FeatureRoles(numeric=self.feature_names))
-
-    def with_column(self, name: str, value: Column) -> TrainingSet:
-        """The same rows with a further column, which is not a feature."""
-        return replace(self, rows=self.rows.withColumn(name, value))
+        return replace(self, rows=(dictionary or self.learn_dictionary()).encode(self.rows))
 
     def side(self, split: str) -> TrainingSet:
         """The ``'train'`` or the ``'test'`` rows of a set that has been split."""
@@ -112,8 +107,9 @@ class TrainingSet:
 
     def assemble(self, *keep: str, weighted: bool = False) -> DataFrame:
         """The kept columns, ``features`` as an array, ``label`` and on request the balanced ``weight``."""
-        if self.roles.categorical:
-            raise ValueError(f"encode the categories first: {', '.join(self.roles.categorical)}")
+        still_text = [name for name, kind in self.rows.dtypes if kind == "string" and name in self.feature_names]
+        if still_text:
+            raise ValueError(f"encode the categories first: {', '.join(still_text)}")
         assembled = self.rows.select(*keep, feature_array(self.feature_names), "label")
         return assembled.withColumn("weight", class_weight("label", self.counts)) if weighted else assembled
 

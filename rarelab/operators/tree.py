@@ -13,9 +13,10 @@ from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarelab.functions.columns import column
+from rarelab.functions.columns import category_or_missing, column, quoted
 from rarelab.operators.bins import quantile_edges, with_bins
 from rarelab.operators.training import TrainingSet
+from rarelab.runtime import cached
 from rarelab.sources.tables import local_table
 
 # A rule lists the values that go left, so a column with more than these has no place in a tree.
@@ -37,6 +38,11 @@ class Node(NamedTuple):
     n_rows: int
     n_positive: int
 
+    def log_odds(self) -> float:
+        if 0 < self.n_positive < self.n_rows:
+            return math.log(self.n_positive / (self.n_rows - self.n_positive))
+        return math.inf if self.n_positive else -math.inf
+
 
 @dataclass(frozen=True)
 class DecisionTree:
@@ -44,14 +50,16 @@ class DecisionTree:
 
     nodes: Mapping[int, Node]
 
-    def probability(self, node_id: int = 1) -> Column:
-        """The share of positives in a row's leaf, from filled features. Unseen categories go right."""
+    def margin(self, node_id: int = 1) -> Column:
+        """The log-odds in a row's leaf, infinite if the leaf is pure. Unseen categories go right."""
         node = self.nodes[node_id]
         if node.feature is None:
-            return F.try_divide(F.lit(node.n_positive), F.lit(node.n_rows))
-        value = column(node.feature)
-        goes_left = value <= node.threshold if node.left_values is None else value.isin(node.left_values)
-        return F.when(goes_left, self.probability(2 * node_id)).otherwise(self.probability(2 * node_id + 1))
+            return F.lit(node.log_odds())
+        if node.left_values is None:
+            goes_left = column(node.feature) <= node.threshold
+        else:
+            goes_left = category_or_missing(column(node.feature)).isin(node.left_values)
+        return F.when(goes_left, self.margin(2 * node_id)).otherwise(self.margin(2 * node_id + 1))
 
     def rules(self, spark: SparkSession) -> DataFrame:
         """One row per node, with ``prediction`` 1 where more than half of its rows are positive."""
@@ -64,7 +72,7 @@ class DecisionTree:
 
 
 def grow_tree(training: TrainingSet, max_depth: int = 5, n_bins: int = 32) -> DecisionTree:
-    """Grow a tree on a training set whose categories are still text.
+    """Grow a tree whose rules list categories by their text, or by their code if the set is encoded.
 
     Measures are cut into ``n_bins`` quantile bins beforehand, so categories may have more values
     than that. The tree is grown as a regression on the 0/1 label, whose variance is half the Gini
@@ -85,14 +93,16 @@ def grow_tree(training: TrainingSet, max_depth: int = 5, n_bins: int = 32) -> De
     bins = {name: f"_bin{index}" for index, name in enumerate(roles.numeric)}
     coded = training.encode(dictionary)
     binned = with_bins(coded.rows, edges, list(bins.values()))
-    binned = binned.withColumns({name: F.col(bin_name) for name, bin_name in bins.items()})
+    binned = binned.withColumns({name: F.col(bin_name).cast("int") for name, bin_name in bins.items()})
     # The estimator learns from this metadata which slots are unordered categories.
     nominal = [{"idx": slot, "num_vals": dictionary.sizes[name]} for slot, name in enumerate(roles.categorical)]
     slots = {"ml_attr": {"num_attrs": len(roles.names), "attrs": {"nominal": nominal} if nominal else {}}}
-    table = replace(coded, rows=binned).for_estimator().withMetadata("features", slots)
 
     max_bins = max([n_bins, *dictionary.sizes.values()])
-    fitted = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, minInfoGain=MIN_GAIN, seed=0).fit(table)
+    estimator = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, minInfoGain=MIN_GAIN, seed=0)
+    # The estimator reads its input three times, and small integers cache well.
+    with cached(binned.select(*map(quoted, roles.names), "label")) as rows:
+        fitted = estimator.fit(replace(coded, rows=rows).for_estimator().withMetadata("features", slots))
     nodes = _read_nodes(fitted._call_java("rootNode"), 1, roles.names, edges, categories)
     return DecisionTree({node.node_id: node for node in nodes})
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarelab.operators.classifiers import CLASSIFIERS, LOGISTIC, NAIVE_BAYES, fit_classifier
 from rarelab.operators.coefficients import side_by_side, signed_coefficients
 from rarelab.operators.evaluation import auc_by_split, held_out_auc
 from rarelab.operators.features import feature_array
@@ -25,7 +26,7 @@ from rarelab.operators.training import RandomSplit
 from rarelab.operators.tree import grow_tree
 from rarelab.plans.claims.encoding import older_and_newer, usable_claims
 from rarelab.plans.claims.schema import CUTOFF, FILE_SCHEMA, LABEL, SPLIT_SEED, TRAIN_SHARE, UNNAMED_COLUMN
-from rarelab.runtime import in_parallel
+from rarelab.runtime import cached, in_parallel
 from rarelab.sources.csv_files import read_csv, write_report
 from rarelab.sources.folders import fresh_output
 from rarelab.sources.tables import local_table, read_table
@@ -36,18 +37,24 @@ log = logging.getLogger(__name__)
 BAYES_THRESHOLDS = (0.1, 1.0)
 
 
-def train_claim_model(spark: SparkSession, csv: str, *, seed: int = SPLIT_SEED, multiline: bool = False) -> DataFrame:
-    """Read claim CSV files, fit the logistic model on 70% of them, and score all labelled claims.
+def train_claim_model(
+    spark: SparkSession, csv: str, *, classifier: str = LOGISTIC, seed: int = SPLIT_SEED, multiline: bool = False
+) -> DataFrame:
+    """Read claim CSV files, fit a fraud model on 70% of them, and score all labelled claims.
 
-    Shows 20 test predictions. Every returned row carries the test side's ROC AUC.
+    ``classifier`` is ``logistic``, ``naive_bayes`` or ``tree``. Shows 20 test predictions. Every
+    returned row carries the test side's ROC AUC.
     """
     claims = read_csv(spark, csv, FILE_SCHEMA, multiline=multiline).drop(UNNAMED_COLUMN)
     data = usable_claims(claims, ["policy_number"], RandomSplit(TRAIN_SHARE, seed)).encode()
-    margin = margin_or_null(fit_logistic(data.side(TRAIN)))
+    margin = fit_classifier(classifier, data)
     test_auc = held_out_auc(data, margin)
-    log.info("The claims model has a test ROC AUC of %s", test_auc)
+    log.info("The %s model has a test ROC AUC of %s", classifier, test_auc)
 
-    scored = with_scores(data.rows, margin).select(
+    scored = with_scores(data.rows, margin)
+    if classifier == NAIVE_BAYES:
+        scored = scored.withColumn("prediction", thresholded_prediction(F.col("margin"), BAYES_THRESHOLDS))
+    scored = scored.select(
         "policy_number",
         feature_array(data.feature_names),
         "label",
@@ -118,28 +125,13 @@ def claim_decision_tree(spark: SparkSession, data_dir: str, *, max_depth: int =
 
 def claim_model_comparison(spark: SparkSession, data_dir: str, *, seed: int = SPLIT_SEED) -> DataFrame:
     """Fit all three baselines on the same 70% of the claims, and compare their ROC AUC on the rest."""
-    data = usable_claims(read_table(spark, data_dir, "claims"), split=RandomSplit(TRAIN_SHARE, seed))
-    dictionary = data.learn_dictionary()
-    coded = data.encode(dictionary)
-
-    def logistic() -> Column:
-        return margin_or_null(fit_logistic(coded.side(TRAIN)))
-
-    def naive_bayes() -> Column:
-        return margin_or_null(fit_naive_bayes(without_negative_features(coded).side(TRAIN)))
-
-    def tree() -> Column:
-        return grow_tree(data.side(TRAIN)).probability()
-
-    *margins, leaf_rate = in_parallel(spark, lambda fit: fit(), (logistic, naive_bayes, tree))
-    # The tree reads the categories as text, so its score is taken before they are coded.
-    test = data.side(TEST).with_column("leaf_rate", leaf_rate).encode(dictionary)
-    scores = dict(zip(("logistic", "naive_bayes", "tree"), (*margins, F.col("leaf_rate"))))
-    train_counts = data.split_counts[TRAIN]
-    aucs = auc_by_split(test, scores) if train_counts.has_both else {}
-    sizes = train_counts.n_labelled, test.counts.n_labelled, test.counts.n_positive
+    data = usable_claims(read_table(spark, data_dir, "claims"), split=RandomSplit(TRAIN_SHARE, seed)).encode()
+    with cached(data.rows):
+        margins = in_parallel(spark, lambda kind: fit_classifier(kind, data), CLASSIFIERS)
+        aucs = auc_by_split(data.side(TEST), dict(zip(CLASSIFIERS, margins)))
+    train, test = data.split_counts[TRAIN], data.split_counts[TEST]
     return local_table(
         spark,
-        [(name, *sizes, aucs.get((name, TEST))) for name in scores],
+        [(kind, train.n_labelled, test.n_labelled, test.n_positive, aucs.get((kind, TEST))) for kind in CLASSIFIERS],
         "model string, n_train bigint, n_test bigint, n_test_positive bigint, test_auc double",
     )

@@ -66,7 +66,7 @@ def test_tree_sends_values_up_to_the_threshold_left(spark):
     rows = spark.range(200).selectExpr("id % 10 AS x", "int(id % 10 > 3) AS y")
     tree = grow_tree(numeric_training_set(rows, ["x"], "y"))
     assert 3 <= tree.nodes[1].threshold < 4
-    assert rows.where(tree.probability() != rows.y).count() == 0
+    assert rows.where((tree.margin() > 0) != (rows.y == 1)).count() == 0
 
 
 def test_names_must_match_the_coefficients():
