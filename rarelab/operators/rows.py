@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 from rarelab.functions.columns import quoted
 
 OPAQUE_COLUMNS_PER_STEP = 6
+COPIES_PER_CHUNK = 10_000
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
@@ -66,3 +67,17 @@ def tagged_union(tables: Sequence[DataFrame], tag: str = "g_id") -> DataFrame:
 def distinct_with_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with ``n_copies``. Null equals null, NaN equals NaN and 0.0 equals -0.0."""
     return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("n_copies"))
+
+
+def with_copy_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """All rows, with a column that numbers the copies of each row from 0, whatever their order.
+
+    Copies are counted before the shuffle and made anew after it. Those of a very frequent row are
+    made in chunks that are dealt out over the cluster, so no task has to hold or write them all.
+    """
+    columns = list(map(quoted, rows.columns))
+    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    last, first = F.col("_copies") - 1, F.col("_first_copy")
+    chunks = counted.withColumn("_first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))))
+    dealt = chunks.repartition("_first_copy", *columns)
+    return dealt.select(*columns, F.explode(F.sequence(first, F.least(first + COPIES_PER_CHUNK - 1, last))).alias(name))
