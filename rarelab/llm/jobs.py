@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.llm.discriminant import QualityModel, document_statistics, fit_quality_model, quality_score
+from rarelab.llm.language_model import score_documents, train_language_model
 from rarelab.llm.licenses import scan_licenses
 from rarelab.llm.mixing import cyclic_weights, document_sizes, plan_mix, with_copies
+from rarelab.llm.near_duplicates import near_duplicate_classes
 from rarelab.llm.packing import SEQUENCE_TOKENS, group_count, pack_pieces, token_pieces
 from rarelab.llm.repetition import judge_repetition
+from rarelab.llm.sketches import Similarity
 from rarelab.llm.token_shards import read_token_segments, write_token_shards
 from rarelab.llm.tokens import TextEncoder
+from rarelab.llm.vocabulary import count_words, encode_documents
 from rarelab.llm.warc import read_archives, write_archives
 from rarelab.sources.folders import fresh_output, materialize
 from rarelab.sources.tables import read_table
@@ -50,6 +54,16 @@ def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a recurrent model of four fifths of them."""
+    docs, is_held_out = _texts(spark, data_dir), held_out(LANGUAGE_MODEL_FOLD)
+    vocabulary = count_words(docs.where(~is_held_out))
+    encoded = encode_documents(docs, vocabulary)
+    scores = score_documents(encoded, train_language_model(encoded.where(~is_held_out), vocabulary))
+    train_tokens = F.lit(vocabulary.n_tokens).cast("bigint").alias("train_tokens")
+    return scores.select("doc_id", is_held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all pages to WARC archives, and list the records that are read back from them."""
     path = fresh_output(spark, output, "archives")
@@ -72,6 +86,11 @@ def plan_sequences(docs: DataFrame, encoder: TextEncoder, capacity: int = SEQUEN
     return pack_pieces(summed, group_count(docs), capacity).select(*summed.columns, "sequence_id", "offset", "copy")
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str, shingle_words: int = 3, percent: int = 85) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_classes(_texts(spark, data_dir), Similarity(shingle_words, percent))
+
+
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
     """Each document's probability of good quality, learned from the labels of four fifths of them."""
     statistics = materialize(document_statistics(_texts(spark, data_dir)))
