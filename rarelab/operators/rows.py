@@ -24,6 +24,13 @@ def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
         raise ValueError(f"missing {role} column: {', '.join(missing)}")
 
 
+def require_known(drop: Iterable[str], *tables: DataFrame) -> None:
+    """Fail, naming them, if some columns to drop are in none of the tables: a mistyped one would be kept."""
+    present = {name for table in tables for name in table.columns}
+    if unknown := [name for name in drop if name not in present]:
+        raise ValueError(f"unknown column to drop: {', '.join(unknown)}")
+
+
 def with_opaque_columns(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Add or replace columns as the output of a one-row generator, which the optimizer does not look into.
 
@@ -78,6 +85,14 @@ def with_copy_numbers(rows: DataFrame, name: str) -> DataFrame:
     columns = list(map(quoted, rows.columns))
     counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
     last, first = F.col("_copies") - 1, F.col("_first_copy")
-    chunks = counted.withColumn("_first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))))
-    dealt = chunks.repartition("_first_copy", *columns)
-    return dealt.select(*columns, F.explode(F.sequence(first, F.least(first + COPIES_PER_CHUNK - 1, last))).alias(name))
+    later = F.explode(F.sequence(F.lit(COPIES_PER_CHUNK), last, F.lit(COPIES_PER_CHUNK))).alias("_first_copy")
+    dealt = counted.where(last >= COPIES_PER_CHUNK).select("*", later).repartition("_first_copy", *columns)
+    numbers = F.sequence(first, F.least(first + COPIES_PER_CHUNK - 1, last))
+    return dealt.union(counted.select("*", F.lit(0))).select(*columns, F.explode(numbers).alias(name))
+
+
+def with_content_id(rows: DataFrame, name: str) -> DataFrame:
+    """Unless the table has it, add a 64-bit hash of each row and its copy number: a key for repeatable draws."""
+    if name in rows.columns:
+        return rows
+    return with_copy_numbers(rows, name).withColumn(name, F.xxhash64(*map(quoted, rows.columns), name))

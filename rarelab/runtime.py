@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -77,6 +78,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's idle executors serve the others."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        # Wrapping per item gives each thread its own copy of the caller's job group and tags.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Wrapping per item gives each thread its own copy of the caller's job group, tags and context.
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rarelab.functions.columns import quoted
 from rarelab.runtime import in_parallel
 
+# The folders that ``materialize`` has made within the innermost ``freeing_intermediates`` block.
+_made_in_block: ContextVar[list[tuple[JavaObject, JavaObject]]] = ContextVar("made_in_block")
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and absolute path for any URI that Spark can write to."""
@@ -37,6 +41,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Fail before any work is done if one of the paths is taken."""
     for path in paths:
@@ -125,11 +135,29 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and return that table.
 
     Unlike a cache, the table outlives any executor, so later passes neither repeat the work above
-    it nor see it come out differently. Its folder, made here, is removed when the application ends.
+    it nor see it come out differently. Its folder, made here, is removed when the application ends,
+    or earlier under :func:`freeing_intermediates`.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
     rows.write.partitionBy(*partition_by).parquet(path)
     file_system, made_here = _resolve(spark, path)
     file_system.deleteOnExit(made_here)
+    _made_in_block.get([]).append((file_system, made_here))
     return spark.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
+
+
+@contextmanager
+def freeing_intermediates() -> Iterator[None]:
+    """At the end of a block or decorated job, remove the tables that :func:`materialize` made within it.
+
+    This is for jobs whose result no longer reads those tables, so that a long session does not pile them up.
+    """
+    token = _made_in_block.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for file_system, folder in made:
+            file_system.delete(folder, True)
+            file_system.cancelDeleteOnExit(folder)

@@ -6,8 +6,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rarelab.runtime import cached
-from rarelab.sources.folders import materialize, new_folder, numbered_parts, publishing, write_once
+from rarelab.runtime import cached, in_parallel
+from rarelab.sources.folders import (
+    exists,
+    freeing_intermediates,
+    materialize,
+    new_folder,
+    numbered_parts,
+    publishing,
+    write_once,
+)
 
 
 def session_on(master, settings):
@@ -52,3 +60,11 @@ def test_cached_releases_only_its_own_cache(spark):
             pass
         assert outer.storageLevel.useMemory
     assert not outer.storageLevel.useMemory
+
+
+def test_a_block_frees_only_the_tables_made_within_it(spark):
+    before = materialize(spark.range(3))
+    with freeing_intermediates():
+        within = in_parallel(spark, materialize, [spark.range(1), spark.range(2)])
+        files = [file for table in within for file in table.inputFiles()]
+    assert before.count() == 3 and files and not any(exists(spark, file) for file in files)

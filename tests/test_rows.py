@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rarelab.operators.ordering import preview, top_per_group, with_position
-from rarelab.operators.rows import distinct_with_copies, tagged_union, with_opaque_columns
+from rarelab.operators.rows import distinct_with_copies, tagged_union, with_copy_numbers, with_opaque_columns
 from rarelab.runtime import session_settings
 from rarelab.sources.folders import materialize
 from rarelab.sources.tables import local_table
@@ -53,3 +53,12 @@ def test_opaque_columns_keep_their_place_and_can_be_filtered_on_all_at_once(spar
     assert doubled.columns == wide.columns
     summed = with_opaque_columns(doubled, {"total": sum(map(F.col, flat.columns))})
     assert summed.where("total = 1640").select("before.c1", "before.c2", "total").collect() == [(2, 3, 1640)]
+
+
+def test_copies_are_numbered_and_those_of_a_hot_row_are_dealt_out(spark):
+    rows = spark.range(150_000).selectExpr("IF(id < 100001, NULL, id div 2) AS x")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        numbered = with_copy_numbers(rows, "copy").withColumn("task", F.spark_partition_id()).toPandas()
+    hot = numbered[numbered.x.isna()]
+    assert sorted(hot["copy"]) == list(range(100_001)) and hot.task.value_counts().max() <= 40_000
+    assert len(numbered.drop_duplicates(["x", "copy"])) == len(numbered) == 150_000
