@@ -58,4 +58,4 @@ def cohort_csv_export(
     cohort = pension_cohort(spark, data_dir, drop=PRIVATE)
     output = output or new_folder(spark, "cohort-csv")
     write_csv(cohort, output, single_file=single_file)
-    return read_csv(spark, output, cohort.schema, multiline=True)
+    return read_csv(spark, output, cohort.schema)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from rarelab.sources.folders import publishing
+from rarelab.functions.columns import column
+from rarelab.sources.folders import exists, publishing, touch
 
 # How dates and times are spelled in every exported file.
 DATE_FORMAT = "yyyy-MM-dd"
@@ -16,6 +18,10 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # A file with line breaks inside its fields is read by one task, so files are kept to this length.
 ROWS_PER_FILE = 500_000
+# An empty file of this name tells readers that its folder has such line breaks.
+MULTILINE_MARK = "_MULTILINE"
+
+MALFORMED = "_malformed"
 
 _DIALECT = {
     "header": True,
@@ -34,8 +40,13 @@ _EXPORT_FORMATS = {
 
 
 def _write(rows: DataFrame, path: str, rows_per_file: int) -> None:
+    texts = F.concat_ws("", *(column(name) for name, data_type in rows.dtypes if data_type == "string"))
+    while_writing = Observation()
+    watched = rows.observe(while_writing, F.count_if(texts.contains("\n") | texts.contains("\r")).alias("n_broken"))
     with publishing(rows.sparkSession, path) as draft:
-        rows.write.options(**_DIALECT, **_EXPORT_FORMATS, maxRecordsPerFile=rows_per_file).csv(draft)
+        watched.write.options(**_DIALECT, **_EXPORT_FORMATS, maxRecordsPerFile=rows_per_file).csv(draft)
+        if while_writing.get["n_broken"]:
+            touch(rows.sparkSession, f"{draft}/{MULTILINE_MARK}")
 
 
 def write_csv(rows: DataFrame, path: str, *, single_file: bool = False) -> None:
@@ -63,34 +74,70 @@ def read_csv(
     *,
     rename: Mapping[str, str] | None = None,
     multiline: bool = False,
+    flag_malformed: bool = False,
 ) -> DataFrame:
     """Read headed CSV files, with the columns that their header names, or that ``rename`` maps those names to.
 
     Columns listed in ``types`` get the declared type, which keeps the zeros of ``'007'``; a value
     that does not fit becomes null. The types of any others are inferred in an extra pass over the
     files. Hyphens in the header become underscores, and a column without a name is ``_c<position>``.
+    Reading fails if the files' headers differ.
+
+    ``flag_malformed`` adds the column ``MALFORMED``, which is true for a record with too few or too many
+    fields or with an unfit value in a column that is used. Training sets count and leave out such rows.
 
-    ``multiline`` is for files from :func:`write_csv` and others whose quoted fields may hold line
-    breaks and whose records end in a bare line feed. Without it, large files are split among tasks.
+    Large files are split among tasks, unless quoted fields may hold line breaks. :func:`write_csv` marks
+    the folders where they do; for other such files, ask for ``multiline``.
     """
-    declared = StructType.fromDDL(types) if isinstance(types, str) else types or StructType()
-    options = {
-        **_DIALECT,
-        "multiLine": multiline,
-        "lineSep": "\n" if multiline else None,
-        # Spark reads "" as null unless the null marker is some other text. No file holds this one.
-        "nullValue": uuid.uuid4().hex,
-    }
+    declared = {f.name: f.dataType for f in (StructType.fromDDL(types) if isinstance(types, str) else types or [])}
+    # Spark reads "" as null unless the null marker is some other text. No file holds this one.
+    options = {**_DIALECT, "nullValue": uuid.uuid4().hex}
+    if exists(spark, f"{path}/{MULTILINE_MARK}"):
+        options |= {"multiLine": True, "lineSep": _EXPORT_FORMATS["lineSep"]}
+    elif multiline:
+        options |= {"multiLine": True, "lineSep": _header_line_end(spark, path)}
+
     found = spark.read.csv(path, **options).schema
     names = [(rename or {}).get(name, name.replace("-", "_")) for name in found.names]
-    if not set(names) <= set(declared.names):
+    if not set(names) <= set(declared):
         found = spark.read.csv(path, inferSchema=True, **options).schema
-    schema = StructType(
-        [
-            StructField(field.name, (declared[name] if name in declared.names else field).dataType)
-            for name, field in zip(names, found, strict=True)
-        ]
-    )
-    # Spark can check that all files have this header, unless it had to make up a name.
-    has_unnamed = any(name == f"_c{position}" for position, name in enumerate(found.names))
-    return spark.read.csv(path, schema, enforceSchema=has_unnamed, **options).toDF(*names)
+    header = _literal_header(spark, path, found, options)
+    # Spark compares each file's header with the schema's names, which it can only do if they are distinct.
+    is_checked = len({name.lower() for name in header}) == len(header)
+    if not is_checked:
+        _require_one_header(spark, path)
+    kinds = (declared.get(name, field.dataType) for name, field in zip(names, found))
+    schema = StructType(list(map(StructField, header if is_checked else found.names, kinds)))
+    reader = spark.read.options(**options, enforceSchema=not is_checked)
+    if not flag_malformed:
+        return reader.csv(path, schema).toDF(*names)
+    reader = reader.options(columnNameOfCorruptRecord=MALFORMED, columnPruning=False)
+    records = reader.csv(path, schema.add(MALFORMED, "string")).toDF(*names, MALFORMED)
+    return records.withColumn(MALFORMED, F.col(MALFORMED).isNotNull())
+
+
+def malformed_flag(rows: DataFrame) -> list[str]:
+    """The name of the ``MALFORMED`` column if the table has it, to carry it through a selection."""
+    return [name for name in rows.columns if name == MALFORMED]
+
+
+def _header_line_end(spark: SparkSession, path: str) -> str:
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
+def _literal_header(spark: SparkSession, path: str, found: StructType, options: Mapping[str, object]) -> list[str]:
+    """The header's fields as the parser sees them, before it numbers the blank and the repeated ones."""
+    if not any(name.endswith(str(position)) for position, name in enumerate(found.names)):
+        return found.names
+    as_text = StructType([StructField(name, StringType()) for name in found.names])
+    fields = spark.read.csv(path, as_text, **{**options, "header": False}).first()
+    return [options["nullValue"] if field is None else field for field in fields]
+
+
+def _require_one_header(spark: SparkSession, path: str) -> None:
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    placed = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+    headers = placed.groupBy("file_path").agg(F.min_by("value", "place")).drop("file_path").distinct().take(2)
+    if len(headers) > 1:
+        raise ValueError(f"a CSV header does not conform to the others in {path}: {[text for (text,) in headers]}")

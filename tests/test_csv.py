@@ -12,7 +12,7 @@ from rarelab.functions.csv_text import field_value, split_fields
 from rarelab.operators.ingest import infer_schema
 from rarelab.plans.deliveries import number_delivered_lines
 from rarelab.runtime import session_settings
-from rarelab.sources.csv_files import read_csv, write_csv
+from rarelab.sources.csv_files import MALFORMED, read_csv, write_csv
 from rarelab.sources.tables import local_table
 from tests.checking import assert_same_rows, csv_files
 
@@ -84,7 +84,7 @@ def test_any_text_reads_back_as_written(spark, output):
     texts = [None, "null", "NaN", "😀", "é", "\ufeffx", "\u2028", "x" * 100_000, *all_texts('a,"\\\n\r #\t\0', 3)]
     table = local_table(spark, [(text, n, text) for n, text in enumerate(texts)], "first string, n int, last string")
     write_csv(table, output)
-    assert_same_rows(read_csv(spark, output, table.schema, multiline=True).collect(), table.collect())
+    assert_same_rows(read_csv(spark, output, table.schema).collect(), table.collect())
 
 
 def test_values_read_back_and_times_are_cut_without_shifting(spark, output):
@@ -119,11 +119,29 @@ def test_undeclared_columns_are_inferred_and_headers_tidied(spark, tmp_path):
     assert table.collect() == [("007", 5, 1500.0, None)]
 
 
-def test_files_whose_headers_differ_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "other.csv").write_text("b,a\n2,1\n")
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("unnamed", ["", ",", ",,"])
+def test_files_whose_headers_differ_are_not_mixed_up(spark, tmp_path, unnamed, multiline):
+    for name in ("one", "two"):
+        (tmp_path / f"{name}.csv").write_text(f"a,b{unnamed}\n1,2{unnamed}\n")
+    assert [row[:2] for row in read_csv(spark, str(tmp_path), multiline=multiline).collect()] == [(1, 2)] * 2
+    (tmp_path / "other.csv").write_text(f"b,a{unnamed}\n2,1{unnamed}\n")
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), "a int, b int").collect()
+        read_csv(spark, str(tmp_path), "a int, b int", multiline=multiline).select("a").collect()
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_records_of_the_wrong_shape_or_with_unfit_values_are_flagged(spark, tmp_path, multiline):
+    (tmp_path / "made.csv").write_bytes(b"a,b,c\r\n1,,x\r\n2,two,x\r\n3,3\r\n4,4,x,x\r\n5,5,\r\n")
+    rows = read_csv(spark, str(tmp_path), "a int, b int, c string", multiline=multiline, flag_malformed=True)
+    assert [row.a for row in rows.drop("c").collect() if row[MALFORMED]] == [2, 3, 4]
+
+
+def test_a_large_file_without_line_breaks_in_its_fields_is_read_by_several_tasks(spark, output):
+    write_csv(spark.range(5000).selectExpr("id", "'text' AS note"), output, single_file=True)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8kB"}):
+        tasks = read_csv(spark, output).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 3 and sum(size for _, size in tasks) == 5000
 
 
 def test_lines_are_numbered_within_files_that_several_tasks_read(spark, tmp_path):
