@@ -6,6 +6,9 @@ The input has one row per text line: ``line_id``, ``file_name``, ``line_no`` (fr
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -14,7 +17,7 @@ from rarelab.functions.columns import column, quoted
 from rarelab.functions.csv_text import FIELD_TYPES, field_value, split_fields
 from rarelab.operators.rows import with_opaque_columns
 from rarelab.runtime import cached
-from rarelab.sources.folders import write_once
+from rarelab.sources.folders import freeing_intermediates, materialize, numbered_parts, write_table
 from rarelab.sources.tables import local_table
 
 SKIPPED, BAD_SHAPE, BAD_VALUE, ACCEPTED = STATUSES = ("skipped", "bad_shape", "bad_value", "accepted")
@@ -55,19 +58,31 @@ def route_lines(parsed: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
     }
 
 
-def load_delivery(parsed: DataFrame, columns: list[str], output: str, delivery: int = 0) -> DataFrame:
-    """Add parsed lines to the tables ``<output>/accepted`` and ``<output>/quarantine``; return the first.
+@freeing_intermediates()
+def load_new_lines(
+    lines: DataFrame, parse: Callable[[DataFrame], DataFrame], columns: list[str], output: str
+) -> DataFrame:
+    """Add the lines that are not stored yet to ``<output>/accepted`` and ``<output>/quarantine``; return the first.
 
-    Each table gains the partition ``delivery=<number>`` unless it has it, so a rerun completes a
-    stopped load and never adds a row twice.
+    A line is known by its id, and each run that brings new ones adds the next partition ``delivery=<number>``.
+    So the job can be run again after a stop or after the table has grown, and stores every line once.
     """
+    spark = lines.sparkSession
+    earlier = {name: numbered_parts(spark, f"{output}/{name}", "delivery") for name in ("accepted", "quarantine")}
+    if stored := [f"{output}/{name}/delivery={number}" for name, numbers in earlier.items() for number in numbers]:
+        # Only ids are compared with the history. Once stored, few new ones can be broadcast to the text.
+        new_ids = lines.select("line_id").join(spark.read.parquet(*stored).select("line_id"), "line_id", "anti")
+        lines = lines.join(materialize(new_ids), "line_id", "semi")
+    delivery = 1 + max(chain(*earlier.values()), default=-1)
+
     # The text of a good line is half of its row and is not needed again.
-    needed = parsed.withColumn("line_text", F.when(F.col("status") != ACCEPTED, F.col("line_text")))
-    with cached(needed) as lines:
-        tables = route_lines(lines, columns)
+    needed = parse(lines).withColumn("line_text", F.when(F.col("status") != ACCEPTED, F.col("line_text")))
+    with cached(needed) as parsed:
+        tables = route_lines(parsed, columns)
         for name, rows in tables.items():
-            write_once(rows, f"{output}/{name}/delivery={delivery}")
-    return parsed.sparkSession.read.schema(tables["accepted"].schema).parquet(f"{output}/accepted").drop("delivery")
+            if not earlier[name] or not rows.isEmpty():
+                write_table(rows, f"{output}/{name}/delivery={delivery}")
+    return spark.read.schema(tables["accepted"].schema).parquet(f"{output}/accepted").drop("delivery")
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:

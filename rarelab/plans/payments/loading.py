@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rarelab.operators.ingest import ACCEPTED, STATUSES, load_delivery, parse_lines
+from rarelab.operators.ingest import ACCEPTED, STATUSES, load_new_lines, parse_lines
 from rarelab.operators.rows import distinct_with_copies, tagged_union
 from rarelab.plans.payments.schema import COLUMN_TYPES, LABEL, SCHEMA
 from rarelab.sources.folders import new_folder
@@ -18,15 +18,13 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines, StructType.fromDDL(SCHEMA))
 
 
-def payment_csv_ingest(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, delivery: int = 0
-) -> DataFrame:
+def payment_csv_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load delivered payment lines into a typed table, and quarantine those that do not fit.
 
-    Returns the typed table. Running a delivery again adds nothing.
+    Returns the typed table. A rerun into the same ``output`` adds only the lines that are new.
     """
-    parsed = parse_payment_lines(read_table(spark, data_dir, "payment_lines"))
-    return load_delivery(parsed, list(COLUMN_TYPES), output or new_folder(spark, "payment-load"), delivery)
+    lines, output = read_table(spark, data_dir, "payment_lines"), output or new_folder(spark, "payment-load")
+    return load_new_lines(lines, parse_payment_lines, list(COLUMN_TYPES), output)
 
 
 def payment_csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,4 +130,4 @@ def test_ingest_quarantines_with_reasons_and_a_rerun_adds_nothing(spark, odd_dir
     rejected = f"SELECT line_id, file_name, line_no, line_text, status FROM {sql.JUDGED_LINES} WHERE status LIKE 'bad%'"
     assert_same_rows(quarantine, run_sql(odd_dir, rejected).fetchall())
     assert {row.reason for row in quarantine} == {"bad_shape", "bad_value"}
-    assert loading.payment_csv_ingest(spark, odd_dir, output=output, delivery=1).count() == 2 * len(first)
+    assert spark.read.parquet(f"{output}/accepted").select("delivery").distinct().count() == 1
