@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarelab.functions.columns import all_present, column, quoted
-from rarelab.operators.rows import probe
 from rarelab.runtime import estimated_bytes, fits_broadcast, shuffle_partitions
 from rarelab.sources.tables import evaluated
 
 # A hot key is cut into pieces of this fraction of a task's fair share of rows.
 PIECES_PER_TASK = 4
-# Hot keys are looked for in a probe that holds about this many rows of each such piece.
-PROBE_ROWS_PER_PIECE = 100
+MIN_PIECE_ROWS = 100
+FILTER_WORDS = 1 << 22
 
 
 class KeyPair(NamedTuple):
@@ -47,6 +47,8 @@ def left_join(
     fact_id: str | None = None,
     dimension_id: str | None = None,
     unique: bool = False,
+    hot_in_facts: DataFrame | None = None,
+    hot_in_dimension: DataFrame | None = None,
 ) -> DataFrame:
     """Join each fact to every dimension row that agrees in all pairs, or to nulls if there is none.
 
@@ -55,7 +57,8 @@ def left_join(
 
     If the dimension is too large to broadcast, hot keys of either side and null keys are dealt out
     over several tasks: by the side's id column if one is named, else by input partition. ``unique``
-    says that the dimension has one row per key, which saves looking for hot keys in it.
+    says that the dimension has one row per key, which saves looking for hot keys in it. So does passing
+    a side's :func:`hot_keys`, for a table that is joined again and again.
     """
     if not pairs:
         raise ValueError("a join needs at least one key pair")
@@ -70,8 +73,12 @@ def left_join(
     if estimated_bytes(facts) < estimated_bytes(dimension) and fits_broadcast(facts.select(keys)):
         # An outer join cannot broadcast its kept side, but a few facts can still thin out the other.
         dimension = dimension.join(facts.select(keys).distinct(), keys, "semi")
-    hot_in_dimension = None if unique else hot_keys(dimension, keys)
-    facts, dimension = _deal_out(facts, dimension, hot_keys(facts, keys), fact_id, "_fact_piece")
+
+    def hot_list(side: DataFrame, given: DataFrame | None) -> DataFrame:
+        return hot_keys(side, keys) if given is None else given.toDF(*keys, "_pieces")
+
+    hot_in_dimension = None if unique else hot_list(dimension, hot_in_dimension)
+    facts, dimension = _deal_out(facts, dimension, hot_list(facts, hot_in_facts), fact_id, "_fact_piece")
     dimension, keys = dimension.drop("_pieces"), [*keys, "_fact_piece"]
     if hot_in_dimension is None or hot_in_dimension.isEmpty():
         return dimension.join(facts, keys, "right").drop(*keys)
@@ -86,16 +93,35 @@ def left_join(
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would overload a task, each with the number of ``_pieces`` to cut it into.
 
-    Each holds more than one piece of the table, so there are at most about ``PIECES_PER_TASK`` of
-    them per shuffle partition whatever the table's size. They are estimated from a probe, which
-    decides how rows are spread and never which rows a join returns.
+    Each holds more than one piece of the table, so there are at most ``PIECES_PER_TASK`` of them per
+    shuffle partition whatever the table's size. One pass over the key columns finds them. The list
+    decides how rows are spread and never which rows a join returns, so an old one is safe to use.
     """
-    probe_size = PROBE_ROWS_PER_PIECE * PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    probed = probe(rows.select(*keys), probe_size).where(all_present(keys))
-    pieces = F.ceil(F.count("*") / PROBE_ROWS_PER_PIECE).alias("_pieces")
-    hot = probed.groupBy(*keys).agg(pieces).where(F.col("_pieces") > 1)
+    counts = rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_n_rows"))
+    n_pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    piece_rows = counts.agg(F.greatest(F.sum("_n_rows") / n_pieces, F.lit(MIN_PIECE_ROWS))).scalar()
+    hot = counts.select(*map(quoted, keys), F.ceil(F.col("_n_rows") / piece_rows).alias("_pieces"))
     # Both sides of the join must see the very same list, so it is fixed here and not recomputed.
-    return evaluated(hot)
+    return evaluated(hot.where(F.col("_pieces") > 1)).where(all_present(keys))
+
+
+def with_likely_keys(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """All rows whose key occurs in the same column of ``wanted``, and a few others, without shuffling them.
+
+    The keys go into a Bloom filter of ``FILTER_WORDS`` words at most, so the broadcast is bounded however
+    many there are. Beyond some tens of millions it merely lets more rows through.
+    """
+    digest = F.xxhash64(column(key).try_cast(rows.schema[key].dataType))
+    word = F.shiftrightunsigned(digest, 24) % FILTER_WORDS
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), _six_bits(digest, place)) for place in range(4))
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.where(column(key).isNotNull()).join(F.broadcast(words), has_bits, "semi")
+
+
+def _six_bits(digest: Column, place: int) -> Column:
+    return F.shiftright(digest, 6 * place).bitwiseAND(63).cast("int")
 
 
 def _deal_out(

@@ -7,6 +7,7 @@ has one row per group: ``n_rows``, and ``columns``, a list of ``(n_present, feat
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -65,6 +66,16 @@ def joined_presence(
     return sides.groupBy(*by).agg(total("_n_facts", "_n_partners").alias("n_rows"), _listed(counts))
 
 
+def overall_presence(counts: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add up the few groups of a presence table, such as its classes, to the presence of all rows."""
+    groups, totals = counts.collect(), Counter()
+    for group in groups:
+        totals.update({entry.feature: entry.n_present for entry in group["columns"]})
+    overall = sum(group.n_rows for group in groups), [{"n_present": totals[name], "feature": name} for name in features]
+    schema = "n_rows bigint, columns array<struct<n_present: bigint, feature: string>>"
+    return local_table(counts.sparkSession, [overall], schema)
+
+
 def completeness(counts: DataFrame, *, most_complete_first: bool = False) -> DataFrame:
     """Turn a presence table into one row per group and column.
 

@@ -23,7 +23,7 @@ from rarelab.plans.pensions.schema import (
     PRIVATE,
     RELATIONS,
 )
-from rarelab.sources.database import Database
+from rarelab.sources.database import DEFAULT_SLICES, Database
 from rarelab.sources.tables import local_table, table_path
 
 log = logging.getLogger(__name__)
@@ -73,13 +73,16 @@ def audit_names(
     database: Database | None = None,
     relation: str = "key",
     rename: Mapping[str, str] | None = None,
+    slices: int = DEFAULT_SLICES,
 ) -> DataFrame:
     """The cohort rows whose policy holder is not known to be the insured person, with keys and label.
 
-    The two sources are Parquet paths, or table names if there is a ``database``. ``rename`` maps
-    their column names to those of this library.
+    The two sources are Parquet paths, or table names if there is a ``database``, which is read in
+    ``slices``. ``rename`` maps their column names to those of this library.
     """
-    sources = Portfolio.open(spark, clients, payroll, database=database, relation=relation, rename=rename)
+    sources = Portfolio.open(
+        spark, clients, payroll, database=database, relation=relation, rename=rename, slices=slices
+    )
     cohort = sources.cohort(drop=PRIVATE)
     log.info("Columns before pruning: %s", ", ".join(dict.fromkeys(sources.clients.columns + sources.payroll.columns)))
     log.info("Columns after pruning: %s", ", ".join(cohort.columns))

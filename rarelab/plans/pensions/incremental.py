@@ -8,10 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarelab.operators.joins import anti_join
+from rarelab.operators.joins import anti_join, with_likely_keys
 from rarelab.plans.pensions.portfolio import Portfolio
 from rarelab.plans.pensions.schema import CLIENT_ID, CLIENT_KEY, HOLDER, LABEL, PAYROLL_ID, PERSONAL, RELATIONS, ROW_IDS
-from rarelab.sources.folders import new_folder, numbered_parts, write_tables
+from rarelab.sources.folders import (
+    freeing_intermediates,
+    materialize,
+    new_folder,
+    numbered_parts,
+    publishing,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -20,9 +27,9 @@ log = logging.getLogger(__name__)
 class StoredCohort:
     """A cohort in ``folder``, with one subfolder ``load=<number>`` per merged load.
 
-    A pair of a payroll row and a client version never changes, so each load only adds its new pairs.
-    What can change is that an unmatched payroll row finds a client; those few rows are carried over
-    from load to load. A load also keeps its own source rows, for later loads to join with.
+    A pair of a payroll row and a client version never changes, so each load only adds its new pairs and
+    its unmatched payroll rows; nothing is rewritten. An unmatched row is hidden from the moment its key
+    has a client. A load also keeps its own source rows, in key order, for later loads to join with.
     """
 
     spark: SparkSession
@@ -37,8 +44,10 @@ class StoredCohort:
         loads = self.loads()
         if not loads:
             raise FileNotFoundError(f"no load has been merged into {self.folder}")
-        pairs = self._table("cohort", loads).where(F.col(CLIENT_ID).isNotNull())
-        return pairs.union(self._unmatched(loads[-1]))
+        rows, is_matched = self._table("cohort", loads), F.col(CLIENT_ID).isNotNull()
+        clients = self._table("clients", loads)
+        waiting = anti_join(rows.where(~is_matched), clients, RELATIONS["key"], fact_id=PAYROLL_ID)
+        return rows.where(is_matched).union(waiting)
 
     def merge(self, clients: DataFrame, payroll: DataFrame, load_no: int) -> None:
         """Merge newly loaded rows, so that :meth:`read` equals a rebuild from all rows.
@@ -52,24 +61,35 @@ class StoredCohort:
         if earlier and load_no < earlier[-1]:
             raise ValueError(f"load {load_no} cannot follow load {earlier[-1]}")
 
-        load = Portfolio(clients, payroll).without(PERSONAL)
-        if earlier:
-            waiting = anti_join(self._unmatched(earlier[-1]), load.clients, RELATIONS["key"], fact_id=PAYROLL_ID)
-            cohort = self._new_rows(load, earlier).withColumn("load_no", F.lit(load_no)).unionByName(waiting)
-        else:
-            cohort = load.cohort().withColumn("load_no", F.lit(load_no))
-        tables = {"clients": load.clients, "payroll": load.payroll, "cohort": cohort}
-        write_tables(self.spark, tables, f"{self.folder}/load={load_no}")
+        with publishing(self.spark, f"{self.folder}/load={load_no}") as draft, freeing_intermediates():
+
+            def store(name: str, rows: DataFrame) -> DataFrame:
+                return write_table(rows.drop(*PERSONAL).sortWithinPartitions(CLIENT_KEY), f"{draft}/{name}")
+
+            load = Portfolio(store("clients", clients), store("payroll", payroll))
+            cohort = self._new_rows(load, earlier) if earlier else load.cohort()
+            cohort.withColumn("load_no", F.lit(load_no)).write.parquet(f"{draft}/cohort")
+
+    def history(self, name: str, loads: list[int], partners: DataFrame) -> DataFrame:
+        """The stored ``clients`` or ``payroll`` rows that may share a key with ``partners``. None is shuffled.
+
+        The keys' range skips whole row groups, and a filter of bounded size drops nearly all other rows.
+        """
+        lowest, highest = partners.agg(F.min(CLIENT_KEY), F.max(CLIENT_KEY)).first()
+        in_range = self._table(name, loads).where(F.col(CLIENT_KEY).between(lowest, highest))
+        return with_likely_keys(in_range, CLIENT_KEY, partners)
 
     def _new_rows(self, load: Portfolio, earlier: list[int]) -> DataFrame:
-        """The new payroll joined to all clients, and the earlier payroll's pairs with the new clients."""
-        all_clients = self._table("clients", earlier).unionByName(load.clients)
-        of_new_payroll = Portfolio(all_clients, load.payroll).cohort()
-        of_late_clients = Portfolio(load.clients, self._table("payroll", earlier)).cohort()
-        return of_new_payroll.unionByName(of_late_clients.where(F.col(CLIENT_ID).isNotNull()))
-
-    def _unmatched(self, load_no: int) -> DataFrame:
-        return self._table("cohort", [load_no]).where(F.col(CLIENT_ID).isNull())
+        """Join the load and the history of its keys, and keep the rows to which the load contributes."""
+
+        def with_history(name: str, new: DataFrame, partners: DataFrame) -> DataFrame:
+            old = materialize(self.history(name, earlier, partners))
+            return new.withColumn(f"_new_{name}", F.lit(True)).unionByName(old, allowMissingColumns=True)
+
+        touched = Portfolio(
+            with_history("clients", load.clients, load.payroll), with_history("payroll", load.payroll, load.clients)
+        )
+        return touched.cohort().where("_new_clients OR _new_payroll").drop("_new_clients", "_new_payroll")
 
     def _table(self, name: str, loads: list[int]) -> DataFrame:
         return self.spark.read.parquet(*(f"{self.folder}/load={number}/{name}" for number in loads))

@@ -12,8 +12,10 @@ from rarelab.functions.columns import equality_flag, presence_flag, quoted
 from rarelab.operators.balance import ClassCounts
 from rarelab.operators.joins import KeyPair, left_join, shared_keys
 from rarelab.operators.profiling import joined_presence
+from rarelab.operators.rows import require_known, with_content_id
 from rarelab.plans.pensions.schema import (
     CLIENT_ID,
+    CLIENT_KEY,
     HOLDER,
     INSURED,
     LABEL,
@@ -25,7 +27,7 @@ from rarelab.plans.pensions.schema import (
     RELATIONS,
     ROW_IDS,
 )
-from rarelab.sources.database import Database, DatabaseTable
+from rarelab.sources.database import DEFAULT_SLICES, Database, open_source
 from rarelab.sources.folders import materialize
 from rarelab.sources.tables import read_table
 
@@ -35,6 +37,12 @@ def label_deaths(payroll: DataFrame) -> DataFrame:
     return payroll.withColumn(LABEL, presence_flag(F.col(MARKER))).drop(MARKER)
 
 
+def _snapshot(rows: DataFrame) -> DataFrame:
+    """A stored copy in which the personal columns are blank, so that their values are never fetched."""
+    blanks = {field.name: F.lit(None).cast(field.dataType) for field in rows.schema if field.name in PERSONAL}
+    return materialize(rows.withColumns(blanks))
+
+
 @dataclass(frozen=True)
 class Portfolio:
     """``clients`` has a row per version of a client's record, and ``payroll`` one per monthly payment.
@@ -68,26 +76,23 @@ class Portfolio:
         relation: str = "key",
         rename: Mapping[str, str] | None = None,
         drop: Sequence[str] = (),
+        strict: bool = False,
+        slices: int = DEFAULT_SLICES,
     ) -> Portfolio:
         """Two Parquet paths, or two tables of ``database``, with their columns in lower case and renamed.
 
-        A database is read once, in parallel and without its personal values. Later passes use that
-        copy, so they put no load on the database and all see the same rows.
+        ``drop`` names further private columns; with ``strict``, one that neither table has is an error.
+        A database is read once, in ``slices`` and without its personal values. Later passes use that
+        copy, so they put no load on the database and all see the same rows. Row ids are not needed.
         """
-        new_names = {old.lower(): new for old, new in (rename or {}).items()}
-        old_names = {new: old for old, new in new_names.items()}
-
-        def renamed(rows: DataFrame) -> DataFrame:
-            return rows.toDF(*(new_names.get(name.lower(), name.lower()) for name in rows.columns))
-
-        def load(source: str, row_id: str) -> DataFrame:
-            if database is None:
-                return renamed(spark.read.parquet(source))
-            rows = renamed(DatabaseTable(spark, database, source).read(slice_by=old_names.get(row_id, row_id)))
-            blanks = {f.name: F.lit(None).cast(f.dataType) for f in rows.schema if f.name in PERSONAL}
-            return materialize(rows.withColumns(blanks))
-
-        return cls(load(clients, CLIENT_ID), load(payroll, PAYROLL_ID), relation, (*PRIVATE, *map(str.lower, drop)))
+        sides = [
+            open_source(spark, source, database, rename=rename, slice_by=[row_id, CLIENT_KEY], slices=slices)
+            for source, row_id in ((clients, CLIENT_ID), (payroll, PAYROLL_ID))
+        ]
+        drop = [name.lower() for name in drop]
+        if strict:
+            require_known(drop, *sides)
+        return cls(*(map(_snapshot, sides) if database else sides), relation, (*PRIVATE, *drop))
 
     @property
     def pairs(self) -> Sequence[KeyPair]:
@@ -97,19 +102,26 @@ class Portfolio:
         """The same tables less the named columns, on whichever side they are."""
         return replace(self, clients=self.clients.drop(*names), payroll=self.payroll.drop(*names))
 
-    def cohort(self, drop: Iterable[str] = PERSONAL) -> DataFrame:
+    def with_row_ids(self) -> Portfolio:
+        """The same tables, of which one that lacks its row id gets one that follows from each row's content."""
+        clients, payroll = with_content_id(self.clients, CLIENT_ID), with_content_id(self.payroll, PAYROLL_ID)
+        return replace(self, clients=clients, payroll=payroll)
+
+    def cohort(self, drop: Iterable[str] = PERSONAL, hot_clients: DataFrame | None = None) -> DataFrame:
         """Each payroll row with every matching client version, or with nulls if there is none.
 
         Where both tables have a column, the client's copy stays, except for a join key.
         ``holder_eq_insured`` says whether both names are present and identical, and ``death`` is the
-        label. Unknown and repeated names in ``drop`` are ignored.
+        label. Unknown and repeated names in ``drop`` are ignored. ``hot_clients`` are the clients'
+        :func:`~rarelab.operators.joins.hot_keys`, if they are known already.
         """
         drop, keys = set(drop), {name for pair in self.pairs for name in pair}
         sides = self.without(sorted(drop - keys - {*ROW_IDS, HOLDER, INSURED, MARKER}))
-        joined = left_join(
-            label_deaths(sides.payroll), sides.clients, self.pairs, fact_id=PAYROLL_ID, dimension_id=CLIENT_ID
-        )
-        order = dict.fromkeys([*ROW_IDS, *shared_keys(self.pairs), *joined.drop(LABEL).columns])
+        ids = {name: name for name in ROW_IDS if name in sides.payroll.columns + sides.clients.columns}
+        spread_by = {"fact_id": ids.get(PAYROLL_ID), "dimension_id": ids.get(CLIENT_ID)}
+        facts = label_deaths(sides.payroll)
+        joined = left_join(facts, sides.clients, self.pairs, hot_in_dimension=hot_clients, **spread_by)
+        order = dict.fromkeys([*ids, *shared_keys(self.pairs), *joined.drop(LABEL).columns])
         flag = equality_flag(F.col(HOLDER), F.col(INSURED)).alias(NAME_FLAG)
         return joined.select(*map(quoted, order), flag, LABEL).drop(*drop)
 

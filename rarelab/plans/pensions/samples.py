@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rarelab.operators.balance import CLASSES, ClassCounts, count_classes_by
-from rarelab.operators.profiling import completeness, most_complete
+from rarelab.operators.profiling import completeness, most_complete, overall_presence
 from rarelab.operators.sampling import (
     SAMPLE_ID,
     TEST,
@@ -24,7 +24,7 @@ from rarelab.operators.sampling import (
 from rarelab.plans.pensions.portfolio import Portfolio
 from rarelab.plans.pensions.schema import LABEL, N_SAMPLES, PAYROLL_ID, ROW_IDS, SPLIT_SEED, TRAIN_SHARE
 from rarelab.sources.csv_files import write_csv, write_report
-from rarelab.sources.database import Database
+from rarelab.sources.database import DEFAULT_SLICES, Database
 from rarelab.sources.folders import fresh_output, materialize, new_folder, require_absent
 from rarelab.sources.tables import evaluated, local_table, table_path
 
@@ -40,26 +40,35 @@ def export_balanced_samples(
     relation: str = "key",
     rename: Mapping[str, str] | None = None,
     drop: Sequence[str] = (),
+    strict: bool = False,
+    slices: int = DEFAULT_SLICES,
     single_file: bool = False,
 ) -> DataFrame:
     """Build the cohort, save stacked balanced samples of it as CSV, and profile its completeness.
 
-    The two sources are Parquet paths, or table names if there is a ``database``. ``rename`` maps
-    their column names to those of this library, and ``drop`` names further private columns.
+    The two sources are Parquet paths, or table names if there is a ``database``, which is read in
+    ``slices``. ``rename`` maps their column names to those of this library, and ``drop`` names further
+    private columns; with ``strict``, an unknown one is an error.
 
     The samples go to ``output``, numbered in ``g_id`` if there are several, and the profile to
     ``<output>_completeness``. The most complete fifth of the columns is shown. Returns the samples.
     """
     profile_folder = f"{output.rstrip('/')}_completeness"
     require_absent(spark, output, profile_folder)
-    sources = Portfolio.open(spark, clients, payroll, database=database, relation=relation, rename=rename, drop=drop)
+    sources = Portfolio.open(
+        spark, clients, payroll, database=database, relation=relation, rename=rename, drop=drop, strict=strict,
+        slices=slices,
+    )
+    by_class = evaluated(sources.presence(by=[LABEL]))
+    sizes = dict(by_class.select(LABEL, "n_rows").collect())
+    classes = ClassCounts(*(sizes.get(label, 0) for label in CLASSES))
 
-    drawn = balanced_samples(sources.cohort(), LABEL, sources.class_counts(), n_samples, ROW_IDS).drop(*sources.private)
+    drawn = balanced_samples(sources.with_row_ids().cohort(), LABEL, classes, n_samples, ROW_IDS).drop(*sources.private)
     # The files cut fractions of a second, so the returned rows come from a copy and not from them.
     samples = materialize(drawn if n_samples > 1 else drawn.drop(SAMPLE_ID))
     write_csv(samples, output, single_file=single_file)
 
-    counts = evaluated(sources.presence())
+    counts = overall_presence(by_class, sources.exported_columns())
     write_report(completeness(counts).select("feature", "present_fraction", "position"), profile_folder, "position")
     n_columns = len(sources.exported_columns())
     most_complete(counts, n_columns).select("feature", "present_fraction").show(n_columns, truncate=False)

@@ -73,6 +73,11 @@ class DatabaseTable:
         """
         return self._load(self.name, self._equal_ranges(slice_by, slices) if slice_by else None)
 
+    def first_numeric(self, names: Sequence[str]) -> str | None:
+        """The first of these columns that the table has as a number, and can therefore be sliced by."""
+        numeric = {found.name.lower() for found in self.read().schema if isinstance(found.dataType, NumericType)}
+        return next((name for name in names if name.lower() in numeric), None)
+
     def read_balanced(self, key: str, row_id: str, slices: int = DEFAULT_SLICES) -> DataFrame:
         """The table in about ``slices`` parts of similar size, cut along the numeric column ``key``.
 
@@ -134,6 +139,30 @@ def _ranges(quoted: str, cuts: Sequence[int]) -> list[str]:
     return [f"{quoted} <= {cuts[0]}", *inner, f"{quoted} > {cuts[-1]}"]
 
 
+def open_source(
+    spark: SparkSession,
+    source: str,
+    database: Database | None = None,
+    *,
+    rename: Mapping[str, str] | None = None,
+    slice_by: Sequence[str] = (),
+    slices: int = DEFAULT_SLICES,
+) -> DataFrame:
+    """A Parquet path, or a table of ``database``, with its columns in lower case and renamed.
+
+    A database table is sliced along the first numeric one of ``slice_by``, given by their new names,
+    or else along its first numeric column. It needs no row id; without any number it is read whole.
+    """
+    new_names = {old.lower(): new for old, new in (rename or {}).items()}
+    if database is None:
+        rows = spark.read.parquet(source)
+    else:
+        table, old_names = DatabaseTable(spark, database, source), {new: old for old, new in new_names.items()}
+        preferred = [*(old_names.get(name, name) for name in slice_by), *table.read().columns]
+        rows = table.read(table.first_numeric(preferred), slices)
+    return rows.toDF(*(new_names.get(name.lower(), name.lower()) for name in rows.columns))
+
+
 def extract_table(
     spark: SparkSession,
     database: Database,

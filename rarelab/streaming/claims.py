@@ -11,25 +11,32 @@ from rarelab.plans.claims.encoding import claim_roles, older_and_newer
 from rarelab.plans.claims.schema import CUTOFF
 from rarelab.sources.folders import exists, new_folder
 from rarelab.sources.tables import read_table, stream_table
-from rarelab.streaming.sinks import LARGE_STATE, keep_current, read_current
+from rarelab.streaming.sinks import append_to_tables, read_appended
+
+_KEYS = ["feature", "category"]
 
 
 def watch_categories(
     claims: DataFrame, known: CategoryDictionary, output: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of the category values that the dictionary lacks: how often each came, and since when.
+    """Record the category values that the dictionary lacks, for :func:`unseen_categories` to add up.
 
-    Values are counted before they are looked up, so the lookup sees a common value only once.
+    Each batch appends only its own ``sightings``, so the stream has no state and its work does not grow
+    with its past. Values are counted before they are looked up, so the lookup sees a common one only once.
     """
-    keys = ["feature", "category"]
-    seen = (
-        category_values(claims, list(known.sizes), keep=["incident_date"])
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n_rows"), F.min("incident_date").alias("first_incident"))
-    )
-    return keep_current(
-        seen, output, lambda totals: totals.join(known.entries, keys, "anti"), state=LARGE_STATE, every=every
-    )
+
+    def sightings(batch: DataFrame) -> dict[str, DataFrame]:
+        values = category_values(batch, list(known.sizes), keep=["incident_date"]).groupBy(*_KEYS)
+        seen = values.agg(F.count("*").alias("n_rows"), F.min("incident_date").alias("first_incident"))
+        return {"sightings": seen.join(known.entries, _KEYS, "anti")}
+
+    return append_to_tables(claims, output, sightings, every=every)
+
+
+def unseen_categories(spark: SparkSession, output: str) -> DataFrame:
+    """Each value that :func:`watch_categories` has recorded: how often it came, and since when."""
+    sightings = read_appended(spark, output, "sightings").groupBy(*_KEYS)
+    return sightings.agg(F.sum("n_rows").alias("n_rows"), F.min("first_incident").alias("first_incident"))
 
 
 def stream_claim_unseen_categories(
@@ -46,4 +53,4 @@ def stream_claim_unseen_categories(
         CategoryDictionary.learn(older, categories).save(saved)
     known = CategoryDictionary.load(spark, saved, categories)
     watch_categories(stream_table(spark, data_dir, "claims"), known, output).awaitTermination()
-    return read_current(spark, output)
+    return unseen_categories(spark, output)

@@ -14,20 +14,13 @@ from rarelab.plans.payments.loading import parse_payment_lines
 from rarelab.plans.payments.schema import COLUMN_TYPES, CURRENT_MODEL, LABEL
 from rarelab.sources.folders import new_folder
 from rarelab.sources.tables import stream_table
-from rarelab.streaming.sinks import (
-    LARGE_STATE,
-    SMALL_STATE,
-    append_to_tables,
-    keep_current,
-    read_appended,
-    read_current,
-)
+from rarelab.streaming.sinks import LARGE_STATE, append_to_tables, keep_current, read_appended, read_current
 
 
 def load_lines(lines: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
     """Send each delivered line to the typed table ``accepted`` or to ``quarantine``."""
-    parsed = parse_payment_lines(lines)
-    return append_to_tables(parsed, output, lambda batch: route_lines(batch, list(COLUMN_TYPES)), every=every)
+    parsed, columns = parse_payment_lines(lines), list(COLUMN_TYPES)
+    return append_to_tables(parsed, output, lambda batch: route_lines(batch, columns), rereads=True, every=every)
 
 
 def raise_alerts(payments: DataFrame, model: LinearModel, output: str, *, every: str | None = None) -> StreamingQuery:
@@ -40,12 +33,12 @@ def raise_alerts(payments: DataFrame, model: LinearModel, output: str, *, every:
         }
 
     of_interest = model.score(payments).where(~F.col("prediction").eqNullSafe(0))
-    return append_to_tables(of_interest, output, route, every=every)
+    return append_to_tables(of_interest, output, route, rereads=True, every=every)
 
 
 def count_classes_per_hour(payments: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
     """Keep class counts and the fraud share per ``step`` current."""
-    return keep_current(class_balance(payments, LABEL, by=["step"]), output, state=SMALL_STATE, every=every)
+    return keep_current(class_balance(payments, LABEL, by=["step"]), output, every=every)
 
 
 def pass_on_first_occurrences(payments: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:

@@ -9,29 +9,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rarelab.functions.columns import month_start
+from rarelab.operators.joins import hot_keys, with_likely_keys
 from rarelab.operators.profiling import completeness, presence
 from rarelab.operators.sampling import stratified_sample
 from rarelab.plans.pensions.portfolio import Portfolio, label_deaths
 from rarelab.plans.pensions.schema import CLIENT_KEY, HOLDER, INSURED, LABEL, NAME_FLAG, PAYROLL_ID, PERSONAL, ROW_IDS
+from rarelab.runtime import fits_broadcast
 from rarelab.sources.folders import new_folder
 from rarelab.sources.tables import read_table, stream_table
-from rarelab.streaming.sinks import SMALL_STATE, append_to_tables, keep_current, read_appended, read_current
+from rarelab.streaming.sinks import append_to_tables, keep_current, read_appended, read_current
 
 
 def grow_cohort(payroll: DataFrame, clients: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
     """Join each batch of payroll to the client table, label it, and add it to ``cohort``.
 
-    The join is planned batch by batch, so a key that is hot in one batch is spread in that batch.
+    The clients' hot keys are found once. Those of the payroll are found batch by batch, so a key that is
+    hot in one batch is spread in that batch, and only the clients of a batch's keys are shuffled.
     """
-    return append_to_tables(
-        payroll.drop(*PERSONAL), output, lambda batch: {"cohort": Portfolio(clients, batch).cohort()}, every=every
-    )
+    clients = clients.drop(*PERSONAL)
+    hot_clients = None if fits_broadcast(clients) else hot_keys(clients, [CLIENT_KEY])
+
+    def label(batch: DataFrame) -> dict[str, DataFrame]:
+        partners = clients if hot_clients is None else with_likely_keys(clients, CLIENT_KEY, batch)
+        return {"cohort": Portfolio(partners, batch).cohort(hot_clients=hot_clients)}
+
+    return append_to_tables(payroll.drop(*PERSONAL), output, label, rereads=hot_clients is not None, every=every)
 
 
 def profile_by_month(payroll: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
     """Keep each column's completeness per month of pay runs current. The state is one row per month."""
     counts = presence(payroll, by=[month_start(F.col("processed_at")).alias("month_start")])
-    return keep_current(completeness(counts).drop("n_present", "position"), output, state=SMALL_STATE, every=every)
+    return keep_current(completeness(counts).drop("n_present", "position"), output, every=every)
 
 
 def collect_sample(

@@ -36,14 +36,17 @@ def append_to_tables(
     *,
     mode: str = "append",
     state: Mapping[str, str] | None = None,
+    rereads: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add each batch to the tables ``<output>/<name>`` that ``route`` divides it into."""
+    """Add each batch to the tables ``<output>/<name>`` that ``route`` divides it into.
+
+    ``rereads`` says that this takes several passes over a batch, which is then cached.
+    """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        tables = route(batch)
-        with cached(batch) if len(tables) > 1 else nullcontext():
-            written = [write_once(rows, f"{output}/{name}/batch={batch_id}") for name, rows in tables.items()]
+        with cached(batch) if rereads else nullcontext():
+            written = [write_once(rows, f"{output}/{name}/batch={batch_id}") for name, rows in route(batch).items()]
             if not any(written):
                 # A stateful stream saves its state only when the batch is actually computed.
                 batch.write.format("noop").mode("append").save()
@@ -54,17 +57,10 @@ def append_to_tables(
         return writer.foreachBatch(store).trigger(**trigger).start()
 
 
-def keep_current(
-    totals: DataFrame,
-    output: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    *,
-    state: Mapping[str, str],
-    every: str | None = None,
-) -> StreamingQuery:
-    """After each batch, publish a streaming aggregate whole, as the version that :func:`read_current` gives."""
+def keep_current(totals: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
+    """After each batch, publish a report-sized aggregate whole, as the version that :func:`read_current` gives."""
     return append_to_tables(
-        totals, output, lambda rows: {"versions": finish(rows)}, mode="complete", state=state, every=every
+        totals, output, lambda rows: {"versions": rows}, mode="complete", state=SMALL_STATE, every=every
     )
 
 

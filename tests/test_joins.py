@@ -55,6 +55,15 @@ def test_hot_keys_are_found_on_both_sides(sides):
     assert {row.key for row in hot_keys(dimension, ["key", "code"]).collect()} == {2, 3}
 
 
+def test_hot_keys_from_the_caller_save_the_passes_that_look_for_them(spark, sides, no_broadcast):
+    facts, dimension = sides
+    known = {"hot_in_facts": hot_keys(facts, ["key", "fact_code"])}
+    known["hot_in_dimension"] = hot_keys(dimension, ["key", "code"])
+    unreadable = [side.repartition(2).where(F.raise_error(F.rand().cast("string")).isNull()) for side in sides]
+    left_join(*unreadable, PAIRS, **known)
+    assert_same_rows(left_join(*sides, PAIRS, **known).collect(), left_join(*sides, PAIRS).collect())
+
+
 def test_semi_and_anti_join_divide_the_facts(sides, either_plan):
     assert_same_rows(semi_join(*sides, PAIRS).collect(), [fact for fact in FACTS if partners(fact)])
     assert_same_rows(anti_join(*sides, PAIRS).collect(), [fact for fact in FACTS if not partners(fact)])

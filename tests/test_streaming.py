@@ -7,8 +7,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from rarelab.operators import joins
 from rarelab.plans.payments.sql import SCORED_PAYMENTS_SQL
-from rarelab.sources.tables import stream_table
+from rarelab.plans.pensions.sql import LABELLED_COHORT_SQL
+from rarelab.sources.tables import read_table, stream_table
 from rarelab.streaming import claims, payments, pensions, sql
 from rarelab.streaming.sinks import read_appended, read_current
 from tests.checking import assert_matches_sql, assert_near_expectation, assert_same_rows
@@ -66,6 +68,26 @@ def test_copies_in_later_batches_of_one_run_are_dropped(spark, odd_dir, output):
     assert_matches_sql(read_appended(spark, output, "payments"), odd_dir, sql.DISTINCT_PAYMENTS_SQL)
 
 
+def test_a_batch_records_only_its_own_unseen_values(spark, tiny_dir, tmp_path, output):
+    rows = pq.read_table(f"{tiny_dir}/claims.parquet").sort_by("incident_date")
+    novel = pa.Table.from_pylist([rows.to_pylist()[0] | {"auto_make": "Novel"}], rows.schema)
+    for delivery in (rows, novel):
+        add_file(tmp_path, "claims", delivery)
+        claims.stream_claim_unseen_categories(spark, str(tmp_path), output=output)
+    written = spark.read.parquet(f"{output}/sightings/batch=1").collect()
+    assert [row[:3] for row in written] == [("auto_make", "Novel", 1)]
+    assert not Path(output, "progress", "state").exists()
+
+
+def test_hot_clients_are_not_looked_for_in_each_batch(spark, odd_dir, output, no_broadcast, monkeypatch):
+    probed, hot_keys = [], joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda rows, keys: probed.append(rows.columns) or hot_keys(rows, keys))
+    payroll = stream_table(spark, odd_dir, "pension_payroll", batch_bytes=1)
+    pensions.grow_cohort(payroll, read_table(spark, odd_dir, "pension_clients"), output).awaitTermination()
+    assert ["payroll_row_id" in columns for columns in probed] == [True, True]
+    assert_matches_sql(read_appended(spark, output, "cohort"), odd_dir, LABELLED_COHORT_SQL)
+
+
 def test_zeros_nans_and_nulls_are_recognised_across_batches(spark, tmp_path, output):
     for amounts in ([0.0, math.nan, None], [-0.0, -math.nan, None, 1.0]):
         add_file(tmp_path, "payments", pa.table({"amount": amounts}))
