@@ -68,7 +68,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
         is_list = get_origin(kind) is Sequence
-        element = get_args(kind)[0] if is_list else kind
+        element = next(iter(get_args(kind)), kind)
         command.add_argument(
             flag,
             type=element if element in (int, float) else str,

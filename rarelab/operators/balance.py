@@ -73,6 +73,12 @@ def class_balance(rows: DataFrame, label: str, by: Sequence[str] = ()) -> DataFr
     )
 
 
+def class_tally(label: str, among: Column) -> Column:
+    """An aggregate that counts the rows that meet a condition, as a struct in the order of :class:`ClassCounts`."""
+    n_negative, n_positive = (F.count_if(among & (column(label) == value)) for value in CLASSES)
+    return F.struct(n_negative, n_positive, F.count_if(among) - n_negative - n_positive)
+
+
 def count_classes(rows: DataFrame, label: str) -> ClassCounts:
     """Count the classes of a whole table in one pass."""
     return ClassCounts.from_row(class_balance(rows, label).first())
@@ -86,10 +92,11 @@ def count_classes_by(rows: DataFrame, label: str, by: str) -> dict[object, Class
 def classes_by_frequency(rows: DataFrame, label: str) -> tuple[object, object]:
     """For a label of unknown spelling: its commonest value as negative and the next as positive class.
 
-    On a balanced sample either class may come out on top, so name the classes whenever they are known.
+    Ties go by the values' text. On a balanced sample either class may come out on top, so name the
+    classes whenever they are known.
     """
     values = rows.where(column(label).isNotNull()).groupBy(column(label).alias("value")).count()
-    leaders = [row.value for row in values.orderBy(F.desc("count"), "value").take(2)]
+    leaders = [row.value for row in values.orderBy(F.desc("count"), F.col("value").cast("string")).take(2)]
     negative, positive, *_ = *leaders, None, None
     return negative, positive
 

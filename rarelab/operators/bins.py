@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
@@ -10,17 +11,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from rarelab.functions.columns import column, quoted, unsigned_zero
-from rarelab.operators.rows import probe
 
 # An edge may be off by this part of a bin.
 EDGE_ERROR = 0.1
-# For more bins than this, each task's quantile sketch would be nearly as large as its rows.
-MAX_SKETCHED_BINS = 1000
-PROBE_ROWS_PER_BIN = 100
 
 
 def quantile_edges(rows: DataFrame, names: Sequence[str], n_bins: int) -> dict[str, list[float]]:
-    """Per column, at most ``n_bins - 1`` ascending upper edges, from a sketch or, for very many, a probe.
+    """Per column, ascending upper edges of about ``n_bins`` bins, from a quantile sketch of all rows.
 
     A value that is common enough to span several quantiles gets a bin of its own, so every other bin
     stays small.
@@ -29,8 +26,6 @@ def quantile_edges(rows: DataFrame, names: Sequence[str], n_bins: int) -> dict[s
         raise ValueError(f"there must be at least two bins, not {n_bins}")
     if not names:
         return {}
-    if n_bins > MAX_SKETCHED_BINS:
-        rows = probe(rows, PROBE_ROWS_PER_BIN * n_bins)
     steps = [step / n_bins for step in range(1, n_bins)]
     found = rows.approxQuantile([quoted(name) for name in names], steps, EDGE_ERROR / n_bins)
     edges = {}
@@ -54,6 +49,7 @@ def with_bins(rows: DataFrame, edges: Mapping[str, Sequence[float]], outputs: Se
         return rows
     inputs = {f"_unbinned{index}": unsigned_zero(column(name)) for index, name in enumerate(edges)}
     # Bucketizer closes its bins below and wants two at least.
-    splits = [[-math.inf, *map(_just_above, cuts or [0.0]), math.inf] for cuts in edges.values()]
+    inner = (list(map(_just_above, cuts)) or [-sys.float_info.max] for cuts in edges.values())
+    splits = [[-math.inf, *cuts, math.inf] for cuts in inner]
     bucketizer = Bucketizer(inputCols=list(inputs), outputCols=list(outputs), splitsArray=splits)
     return bucketizer.transform(rows.withColumns(inputs)).drop(*inputs)

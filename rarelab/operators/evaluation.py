@@ -41,6 +41,11 @@ def held_out_auc(data: TrainingSet, score: Column) -> float | None:
     return roc_auc(data.side(TEST).rows.select("label", score.alias("score")), "score").first().auc
 
 
+def held_out_recall(data: TrainingSet, margin: Column) -> float | None:
+    """The share of the test side's positives with a probability above 0.5, or None if there are none."""
+    return data.side(TEST).rows.where(F.col("label") == 1).agg(F.avg((margin > 0).cast("int"))).first()[0]
+
+
 def split_report(data: TrainingSet, score: Column) -> DataFrame:
     """Two rows, train and test: ``n_rows``, ``n_positive`` and the ``auc`` of one score."""
     aucs = auc_by_split(data, {"model": score})

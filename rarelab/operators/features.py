@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, S
 
 from rarelab.functions.columns import MISSING_CATEGORY, category_or_missing, column, finite_or_zero, quoted
 from rarelab.operators.rows import require_columns
+from rarelab.sources.csv_files import MALFORMED
 from rarelab.sources.tables import local_table
 
 # Spark ML pipelines conventionally name a category's code column after it with this suffix.
@@ -40,7 +41,7 @@ class FeatureRoles:
     def infer(cls, rows: DataFrame, label: str, excluded: Iterable[str] = ()) -> FeatureRoles:
         """Take text as categories, and numbers and booleans as measures. Dates and the like are left out."""
         require_columns(rows, [label], "label")
-        skipped = {label, *excluded}
+        skipped = {label, MALFORMED, *excluded}
 
         def of_type(*types: type) -> tuple[str, ...]:
             return tuple(f.name for f in rows.schema if f.name not in skipped and isinstance(f.dataType, types))

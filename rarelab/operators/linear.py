@@ -6,6 +6,7 @@ column arithmetic which runs in generated code, on batches and on streams.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -21,6 +22,8 @@ from rarelab.operators.training import TrainingSet
 from rarelab.sources.folders import publishing
 from rarelab.sources.tables import local_table
 
+log = logging.getLogger(__name__)
+
 DEFAULT_PENALTY = 0.01
 # Tight enough for the coefficients, and not only the loss, to be the same under any partitioning.
 TOLERANCE = 1e-7
@@ -108,20 +111,22 @@ def with_margin_by_group(rows: DataFrame, group: str, models: Mapping[int, Linea
 
 
 def fit_logistic(
-    training: TrainingSet, penalty: float = DEFAULT_PENALTY, *, weighted: bool = False
+    training: TrainingSet, penalty: float = DEFAULT_PENALTY, *, weighted: bool = False, features: str = "features"
 ) -> LinearModel | None:
     """Fit logistic regression, or return None if a class is absent.
 
     The model minimises the mean log-loss plus ``penalty / 2`` times the squared coefficients of the
     standardised features. The intercept is free, and a constant feature gets 0. ``weighted`` makes
-    both classes count alike.
+    both classes count alike, and ``features`` names the estimator's input column.
     """
     if not training.counts.has_both:
         return None
     estimator = LogisticRegression(family="binomial", regParam=penalty, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
     if weighted:
         estimator.setWeightCol("weight")
-    fitted = estimator.fit(training.for_estimator(weighted=weighted))
+    fitted = estimator.setFeaturesCol(features).fit(training.for_estimator(weighted=weighted, features=features))
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("The logistic fit has not converged in %d iterations; a higher penalty may help", MAX_ITERATIONS)
     return LinearModel.named(fitted.coefficients.toArray(), fitted.intercept, training.feature_names)
 
 

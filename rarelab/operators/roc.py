@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rarelab.functions.columns import column, unsigned_zero
 from rarelab.operators.bins import quantile_edges, with_bins
-from rarelab.operators.rows import with_opaque_columns
+from rarelab.operators.rows import probe, with_opaque_columns
 from rarelab.runtime import shuffle_partitions
 from rarelab.sources.tables import local_table
 
@@ -25,6 +25,9 @@ METRIC_NAME = "areaUnderROC"
 # Bands fall to tasks by hash, so even loads take several bands per task.
 BANDS_PER_TASK = 4
 MIN_BANDS = 256
+# For more bands than this, each task's quantile sketch would be nearly as large as its rows.
+MAX_SKETCHED_BANDS = 1000
+PROBE_ROWS_PER_BAND = 100
 
 
 def roc_auc(rows: DataFrame, score: str, label: str = "label", by: Sequence[str] = ()) -> DataFrame:
@@ -107,13 +110,16 @@ def confusion_counts(predicted: Column, label: str = "label") -> list[Column]:
     ]
 
 
-def _banded(rows: DataFrame, score: str, label: str, by: Sequence[str], n_bands: int = 0) -> DataFrame:
+def _banded(rows: DataFrame, score: str, label: str, by: Sequence[str], n_bins: int = 0) -> DataFrame:
+    """Give each score its ``band``: one of ``n_bins``, or else one of as many as it takes to divide the work."""
     scored = with_opaque_columns(rows.where(column(label).isin(0, 1)), {"_score": unsigned_zero(column(score))})
     ranked = scored.dropna(subset="_score").select(
         *by, F.col("_score").alias("score"), (column(label) == 1).alias("is_positive")
     )
-    n_bands = n_bands or max(MIN_BANDS, BANDS_PER_TASK * shuffle_partitions(rows.sparkSession))
-    binned = with_bins(ranked, quantile_edges(ranked, ["score"], n_bands), ["band"])
+    n_bands = n_bins or max(MIN_BANDS, BANDS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    # Bins shape the result, and so always come from all rows. Mere bands do not.
+    measured = ranked if n_bins or n_bands <= MAX_SKETCHED_BANDS else probe(ranked, PROBE_ROWS_PER_BAND * n_bands)
+    binned = with_bins(ranked, quantile_edges(measured, ["score"], n_bands), ["band"])
     return binned.withColumn("band", F.col("band").cast("int"))
 
 

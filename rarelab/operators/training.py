@@ -3,42 +3,47 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from rarelab.functions.columns import all_finite, binary_label, column, quoted
-from rarelab.operators.balance import CLASSES, ClassCounts, class_weight, count_classes, count_classes_by
+from rarelab.operators.balance import CLASSES, ClassCounts, class_tally, class_weight
 from rarelab.operators.dictionary import CategoryDictionary
 from rarelab.operators.features import FeatureRoles, feature_array, model_inputs
-from rarelab.operators.rows import require_columns
-from rarelab.operators.sampling import SPLITS, TEST, TRAIN, split_of, with_split
+from rarelab.operators.rows import require_columns, with_copy_numbers
+from rarelab.operators.sampling import SPLITS, TEST, TRAIN, with_split
+from rarelab.sources.csv_files import MALFORMED, malformed_flag
 from rarelab.sources.folders import materialize
 
 log = logging.getLogger(__name__)
 
+COPIES_PER_DRAW = 4
+
 
 @dataclass(frozen=True)
 class RandomSplit:
     """How to divide rows into train and test. Rows with equal ``keys`` stay on one side.
 
-    Without keys, identical rows stay together, so that a model is not tested on rows it has seen.
-    Only if some rows recur so often that this distorts the shares is each copy drawn by itself.
+    Without keys, a row is drawn by its values and its number among its copies, in bundles of
+    ``COPIES_PER_DRAW``. So a model is not tested on the odd resent row that it has seen, the shares
+    hold however often a row recurs, and neither order nor partitioning can move a row.
     """
 
     train_share: float
     seed: int
     keys: Sequence[str] = ()
 
-    def is_distorted(self, data: TrainingSet) -> bool:
-        """Whether copies have moved a class's train count by over four standard deviations."""
-        sizes = [(data.split_counts[TRAIN].size(label), data.counts.size(label)) for label in CLASSES]
-        return not self.keys and any(abs(n_train - self.train_share * n) > 2 * math.sqrt(n) for n_train, n in sizes)
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``split``."""
+        if self.keys:
+            return with_split(rows, self.train_share, self.seed, self.keys)
+        bundled = with_copy_numbers(rows, "_copy").withColumn("_copy", F.floor(F.col("_copy") / COPIES_PER_DRAW))
+        return with_split(bundled, self.train_share, self.seed).drop("_copy")
 
 
 @dataclass(frozen=True)
@@ -46,47 +51,47 @@ class TrainingSet:
     """Rows with a ``label`` of 0 or 1 and one column per feature, none of them missing.
 
     Features keep their source names, so models, reports and saved files all speak of the same
-    columns. ``counts.n_unlabelled`` is the number of input rows that had to be left out.
+    columns. ``counts.n_unlabelled`` is the number of input rows that had to be left out, and
+    ``dictionary`` is set once the categories are encoded.
     """
 
     rows: DataFrame
     roles: FeatureRoles
     counts: ClassCounts
     split_counts: Mapping[str, ClassCounts] = field(default_factory=dict)
+    dictionary: CategoryDictionary | None = None
 
     @classmethod
     def of(
         cls, rows: DataFrame, roles: FeatureRoles, split: RandomSplit | Column | None = None, *, store: bool = False
     ) -> TrainingSet:
-        """Keep the rows that have a ``label``, and count and report the others.
+        """Keep the rows that have a ``label`` and are not marked as malformed, and count the others.
 
         ``split`` adds a column of that name, at random or from a condition that the train rows meet.
-        Training takes several passes, so ``store`` saves the rows first. That pays off when they
-        come from a join, from CSV text or through a draw over many columns.
+        Training takes several passes, so ``store`` saves the rows first, each side apart, and counts them
+        on the way. That pays off when they come from a join, from CSV text or through a random split.
         """
         if isinstance(split, RandomSplit):
-            data = cls._counted(with_split(rows, split.train_share, split.seed, split.keys), roles, store)
-            if split.is_distorted(data):
-                log.warning("Large groups of identical rows distort the split; their copies are drawn one by one")
-                # These draws depend on the order of the rows, so they must be made once and stored.
-                redrawn = data.rows.withColumn("split", split_of(F.rand(split.seed), split.train_share))
-                data = replace(cls._counted(redrawn, roles, store=True), counts=data.counts)
+            rows = split.assign(rows)
         elif split is not None:
-            data = cls._counted(rows.withColumn("split", F.when(split, TRAIN).otherwise(TEST)), roles, store)
+            rows = rows.withColumn("split", F.when(split, TRAIN).otherwise(TEST))
+        sides = SPLITS if "split" in rows.columns else ()
+        is_malformed = F.col(MALFORMED) if MALFORMED in rows.columns else F.lit(False)
+        rows = rows.withColumn("label", F.when(~is_malformed, F.col("label")))
+
+        tallies = [F.count_if(is_malformed).alias("n_malformed"), class_tally("label", F.lit(True)).alias("all")]
+        tallies += [class_tally("label", F.col("split") == side).alias(side) for side in sides]
+        if store:
+            while_writing = Observation()
+            rows = materialize(rows.observe(while_writing, *tallies).drop(MALFORMED), ["split"] if sides else [])
+            found = while_writing.get
         else:
-            data = cls._counted(rows, roles, store)
-        _report_left_out(data.counts.n_unlabelled, data.counts.n_labelled)
-        return data
-
-    @classmethod
-    def _counted(cls, rows: DataFrame, roles: FeatureRoles, store: bool) -> TrainingSet:
-        rows = materialize(rows) if store else rows
-        labelled = rows.where(F.col("label").isNotNull())
-        if "split" not in rows.columns:
-            return cls(labelled, roles, count_classes(rows, "label"))
-        found = count_classes_by(rows, "label", "split")
-        sides = {name: found.get(name, ClassCounts()) for name in SPLITS}
-        return cls(labelled, roles, sum(found.values(), ClassCounts()), sides)
+            found = rows.agg(*tallies).first()
+        counts = ClassCounts(*found["all"])
+        if found["n_malformed"]:
+            log.warning("%d CSV records are malformed and left out", found["n_malformed"])
+        labelled = rows.drop(MALFORMED).where(F.col("label").isNotNull())
+        return cls(labelled, roles, counts, {side: ClassCounts(*found[side]) for side in sides})
 
     @property
     def feature_names(self) -> tuple[str, ...]:
@@ -99,23 +104,30 @@ class TrainingSet:
 
     def encode(self, dictionary: CategoryDictionary | None = None) -> TrainingSet:
         """Make all features numeric by coding the categories, with their own dictionary by default."""
-        return replace(self, rows=(dictionary or self.learn_dictionary()).encode(self.rows))
+        dictionary = dictionary or self.learn_dictionary()
+        return replace(self, rows=dictionary.encode(self.rows), dictionary=dictionary)
+
+    def divide(self, split: RandomSplit) -> TrainingSet:
+        """Split the rows and store them. Done after :meth:`encode`, no later pass has to encode them again."""
+        stored = TrainingSet.of(self.rows, self.roles, split, store=True)
+        return replace(self, rows=stored.rows, split_counts=stored.split_counts)
 
     def side(self, split: str) -> TrainingSet:
         """The ``'train'`` or the ``'test'`` rows of a set that has been split."""
-        return TrainingSet(self.rows.where(F.col("split") == split), self.roles, self.split_counts[split])
+        rows = self.rows.where(F.col("split") == split)
+        return replace(self, rows=rows, counts=self.split_counts[split], split_counts={})
 
-    def assemble(self, *keep: str, weighted: bool = False) -> DataFrame:
-        """The kept columns, ``features`` as an array, ``label`` and on request the balanced ``weight``."""
+    def assemble(self, *keep: str, weighted: bool = False, features: str = "features") -> DataFrame:
+        """The kept columns, an array named ``features``, ``label`` and on request the balanced ``weight``."""
         still_text = [name for name, kind in self.rows.dtypes if kind == "string" and name in self.feature_names]
         if still_text:
             raise ValueError(f"encode the categories first: {', '.join(still_text)}")
-        assembled = self.rows.select(*keep, feature_array(self.feature_names), "label")
+        assembled = self.rows.select(*keep, feature_array(self.feature_names, features), "label")
         return assembled.withColumn("weight", class_weight("label", self.counts)) if weighted else assembled
 
-    def for_estimator(self, *, weighted: bool = False) -> DataFrame:
+    def for_estimator(self, *, weighted: bool = False, features: str = "features") -> DataFrame:
         """The table that ``pyspark.ml`` estimators take: ``features`` as a vector, and ``label``."""
-        return self.assemble(weighted=weighted).withColumn("features", array_to_vector("features"))
+        return self.assemble(weighted=weighted, features=features).withColumn(features, array_to_vector(features))
 
 
 def numeric_training_set(
@@ -130,8 +142,8 @@ def numeric_training_set(
     require_columns(rows, [label], "label")
     _require_numeric(rows, features)
     usable_label = F.when(all_finite(features), binary_label(column(label).try_cast("double")))
-    labelled = rows.select(*map(quoted, features), usable_label.alias("label"))
-    return TrainingSet.of(labelled, FeatureRoles(numeric=tuple(features)), split, store=store)
+    labelled = rows.select(*map(quoted, features), usable_label.alias("label"), *malformed_flag(rows))
+    return _reported(TrainingSet.of(labelled, FeatureRoles(numeric=tuple(features)), split, store=store))
 
 
 def mixed_training_set(
@@ -149,8 +161,9 @@ def mixed_training_set(
     ``keep`` names further columns to carry along, such as ids.
     """
     require_columns(rows, [label], "label")
-    labelled = rows.select(*keep, *model_inputs(rows, roles), binary_label(column(label), *classes).alias("label"))
-    return TrainingSet.of(labelled, roles, split, store=store)
+    coded_label = binary_label(column(label), *classes).alias("label")
+    labelled = rows.select(*keep, *model_inputs(rows, roles), coded_label, *malformed_flag(rows))
+    return _reported(TrainingSet.of(labelled, roles, split, store=store))
 
 
 def assemble_by_position(rows: DataFrame) -> DataFrame:
@@ -165,6 +178,11 @@ def assemble_by_position(rows: DataFrame) -> DataFrame:
     return rows.where(complete).select(feature_array(features), column(label).cast("double").alias("label"))
 
 
+def _reported(data: TrainingSet) -> TrainingSet:
+    _report_left_out(data.counts.n_unlabelled, data.counts.n_labelled)
+    return data
+
+
 def _report_left_out(n_left_out: int, n_kept: int) -> None:
     level = logging.WARNING if n_left_out else logging.INFO
     log.log(level, "%d of %d rows are not usable for training", n_left_out, n_left_out + n_kept)

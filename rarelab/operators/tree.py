@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -13,14 +15,16 @@ from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarelab.functions.columns import category_or_missing, column, quoted
-from rarelab.operators.bins import quantile_edges, with_bins
+from rarelab.functions.columns import MISSING_CATEGORY, column, quoted
+from rarelab.operators.bins import with_bins
+from rarelab.operators.dictionary import CategoryDictionary
+from rarelab.operators.thresholds import split_thresholds
 from rarelab.operators.training import TrainingSet
-from rarelab.runtime import cached
+from rarelab.runtime import cached, in_parallel
 from rarelab.sources.tables import local_table
 
-# A rule lists the values that go left, so a column with more than these has no place in a tree.
-MAX_CATEGORIES = 100_000
+# The estimator keeps four doubles for each bin of each node that it is working on.
+BYTES_PER_BIN = 32
 # Gains below this are rounding noise.
 MIN_GAIN = 1e-14
 
@@ -58,7 +62,7 @@ class DecisionTree:
         if node.left_values is None:
             goes_left = column(node.feature) <= node.threshold
         else:
-            goes_left = category_or_missing(column(node.feature)).isin(node.left_values)
+            goes_left = _is_among(node.feature, node.left_values)
         return F.when(goes_left, self.margin(2 * node_id)).otherwise(self.margin(2 * node_id + 1))
 
     def rules(self, spark: SparkSession) -> DataFrame:
@@ -74,47 +78,42 @@ class DecisionTree:
 def grow_tree(training: TrainingSet, max_depth: int = 5, n_bins: int = 32) -> DecisionTree:
     """Grow a tree whose rules list categories by their text, or by their code if the set is encoded.
 
-    Measures are cut into ``n_bins`` quantile bins beforehand, so categories may have more values
-    than that. The tree is grown as a regression on the 0/1 label, whose variance is half the Gini
-    impurity. Spark's classification tree would order a column's categories by their number of
-    positives; the regression tree orders them by their rate, which finds the best split.
+    Measures are cut into ``n_bins`` bins beforehand, so categories may have any number of values. The
+    tree is grown as a regression on the 0/1 label, whose variance is half the Gini impurity. Spark's
+    classification tree would order a column's categories by their number of positives; the regression
+    tree orders them by their rate, which finds the best split.
     """
     counts, roles = training.counts, training.roles
     if not counts.has_both:
         return DecisionTree({1: Node(1, None, None, None, counts.n_labelled, counts.n_positive)})
 
-    dictionary = training.learn_dictionary()
-    for name, size in dictionary.sizes.items():
-        if size > MAX_CATEGORIES:
-            raise ValueError(f"{name} has {size} values, too many to list in a rule; exclude the column")
-    categories = {(entry.feature, entry.code): entry.category for entry in dictionary.entries.collect()}
-    edges = quantile_edges(training.rows, roles.numeric, n_bins)
-
+    # The estimator refuses a column with more codes than there are rows, as a part of an encoded set may have.
+    has_codes = training.dictionary and max(training.dictionary.sizes.values(), default=0) <= counts.n_labelled
+    encode = (lambda: training) if has_codes else training.encode
+    find_thresholds = partial(split_thresholds, training.rows, roles.numeric, n_bins)
+    coded, thresholds = in_parallel(training.rows.sparkSession, operator.call, [encode, find_thresholds])
     bins = {name: f"_bin{index}" for index, name in enumerate(roles.numeric)}
-    coded = training.encode(dictionary)
-    binned = with_bins(coded.rows, edges, list(bins.values()))
+    binned = with_bins(coded.rows, thresholds, list(bins.values()))
     binned = binned.withColumns({name: F.col(bin_name).cast("int") for name, bin_name in bins.items()})
     # The estimator learns from this metadata which slots are unordered categories.
-    nominal = [{"idx": slot, "num_vals": dictionary.sizes[name]} for slot, name in enumerate(roles.categorical)]
+    sizes = [coded.dictionary.sizes[name] for name in roles.categorical]
+    nominal = [{"idx": slot, "num_vals": size} for slot, size in enumerate(sizes)]
     slots = {"ml_attr": {"num_attrs": len(roles.names), "attrs": {"nominal": nominal} if nominal else {}}}
 
-    max_bins = max([n_bins, *dictionary.sizes.values()])
-    estimator = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, minInfoGain=MIN_GAIN, seed=0)
+    estimator = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max([n_bins, *sizes]), minInfoGain=MIN_GAIN, seed=0)
+    one_node_mb = math.ceil((sum(sizes) + n_bins * len(bins)) * BYTES_PER_BIN / 2**20)
+    estimator.setMaxMemoryInMB(max(estimator.getMaxMemoryInMB(), one_node_mb))
     # The estimator reads its input three times, and small integers cache well.
     with cached(binned.select(*map(quoted, roles.names), "label")) as rows:
         fitted = estimator.fit(replace(coded, rows=rows).for_estimator().withMetadata("features", slots))
-    nodes = _read_nodes(fitted._call_java("rootNode"), 1, roles.names, edges, categories)
-    return DecisionTree({node.node_id: node for node in nodes})
+    nodes = list(_read_nodes(fitted._call_java("rootNode"), 1, roles.names, thresholds))
+    return DecisionTree({node.node_id: node for node in (nodes if has_codes else _decoded(nodes, coded.dictionary))})
 
 
 def _read_nodes(
-    fitted: JavaObject,
-    node_id: int,
-    features: Sequence[str],
-    edges: Mapping[str, Sequence[float]],
-    categories: Mapping[tuple[str, int], str],
+    fitted: JavaObject, node_id: int, features: Sequence[str], thresholds: Mapping[str, Sequence[float]]
 ) -> Iterator[Node]:
-    """Translate a fitted subtree from slots, bins and codes back to columns, numbers and text."""
+    """Translate a fitted subtree from slots and bins back to columns and numbers."""
     n_rows = fitted.impurityStats().rawCount()
     node = Node(node_id, None, None, None, n_rows, round(fitted.prediction() * n_rows))
     if fitted.numDescendants() == 0:
@@ -122,10 +121,27 @@ def _read_nodes(
         return
     split = fitted.split()
     name = features[split.featureIndex()]
-    if name in edges:
-        yield node._replace(feature=name, threshold=edges[name][math.floor(split.threshold())])
+    if name in thresholds:
+        yield node._replace(feature=name, threshold=thresholds[name][math.floor(split.threshold())])
     else:
         codes = JavaWrapper(split)._call_java("leftCategories")
-        yield node._replace(feature=name, left_values=sorted(categories[name, int(code)] for code in codes))
-    yield from _read_nodes(fitted.leftChild(), 2 * node_id, features, edges, categories)
-    yield from _read_nodes(fitted.rightChild(), 2 * node_id + 1, features, edges, categories)
+        yield node._replace(feature=name, left_values=[str(int(code)) for code in codes])
+    yield from _read_nodes(fitted.leftChild(), 2 * node_id, features, thresholds)
+    yield from _read_nodes(fitted.rightChild(), 2 * node_id + 1, features, thresholds)
+
+
+def _decoded(nodes: Sequence[Node], dictionary: CategoryDictionary) -> Iterator[Node]:
+    """Put text in place of codes. Only the entries that the rules list are fetched."""
+    listed = {(node.feature, int(code)) for node in nodes for code in node.left_values or ()}
+    wanted = local_table(dictionary.entries.sparkSession, listed, "feature string, code int")
+    entries = dictionary.entries.join(wanted, wanted.columns, "semi").collect()
+    texts = {(entry.feature, str(entry.code)): entry.category for entry in entries}
+    for node in nodes:
+        codes = node.left_values
+        yield node._replace(left_values=codes and sorted(texts[node.feature, code] for code in codes))
+
+
+def _is_among(name: str, categories: Sequence[str]) -> Column:
+    """A set lookup that reaches Spark in one call however long the list is. Hex digits need no escaping."""
+    listed = ", ".join(f"'{category.encode().hex().upper()}'" for category in categories)
+    return F.expr(f"hex(coalesce(string({quoted(name)}), '{MISSING_CATEGORY}')) IN ({listed})")

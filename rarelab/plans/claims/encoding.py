@@ -21,12 +21,14 @@ def claim_roles(claims: DataFrame) -> FeatureRoles:
     return FeatureRoles.infer(claims, LABEL, EXCLUDED)
 
 
-def usable_claims(claims: DataFrame, keep: Sequence[str] = (), split: RandomSplit | None = None) -> TrainingSet:
+def usable_claims(
+    claims: DataFrame, keep: Sequence[str] = (), split: RandomSplit | None = None, *, store: bool = False
+) -> TrainingSet:
     """The claims that are labelled exactly ``'Y'`` or ``'N'``, filled but with categories still as text.
 
-    If they are to be split, they are stored, since fitting and judging a model takes many passes.
+    ``store`` saves them first, which pays off if they are costly to read.
     """
-    roles, store = claim_roles(claims), split is not None
+    roles = claim_roles(claims)
     return mixed_training_set(claims, roles, LABEL, classes=(HONEST, FRAUD), keep=keep, split=split, store=store)
 
 

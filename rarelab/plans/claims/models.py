@@ -26,9 +26,9 @@ from rarelab.operators.training import RandomSplit
 from rarelab.operators.tree import grow_tree
 from rarelab.plans.claims.encoding import older_and_newer, usable_claims
 from rarelab.plans.claims.schema import CUTOFF, FILE_SCHEMA, LABEL, SPLIT_SEED, TRAIN_SHARE, UNNAMED_COLUMN
-from rarelab.runtime import cached, in_parallel
+from rarelab.runtime import in_parallel
 from rarelab.sources.csv_files import read_csv, write_report
-from rarelab.sources.folders import fresh_output
+from rarelab.sources.folders import freeing_intermediates, fresh_output
 from rarelab.sources.tables import local_table, read_table
 
 log = logging.getLogger(__name__)
@@ -43,10 +43,10 @@ def train_claim_model(
     """Read claim CSV files, fit a fraud model on 70% of them, and score all labelled claims.
 
     ``classifier`` is ``logistic``, ``naive_bayes`` or ``tree``. Shows 20 test predictions. Every
-    returned row carries the test side's ROC AUC.
+    returned row carries the test side's ROC AUC. Malformed records are counted, logged and left out.
     """
-    claims = read_csv(spark, csv, FILE_SCHEMA, multiline=multiline).drop(UNNAMED_COLUMN)
-    data = usable_claims(claims, ["policy_number"], RandomSplit(TRAIN_SHARE, seed)).encode()
+    claims = read_csv(spark, csv, FILE_SCHEMA, multiline=multiline, flag_malformed=True).drop(UNNAMED_COLUMN)
+    data = usable_claims(claims, ["policy_number"], store=True).encode().divide(RandomSplit(TRAIN_SHARE, seed))
     margin = fit_classifier(classifier, data)
     test_auc = held_out_auc(data, margin)
     log.info("The %s model has a test ROC AUC of %s", classifier, test_auc)
@@ -118,17 +118,18 @@ def claim_naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("prediction", thresholded_prediction(F.col("log_odds"), BAYES_THRESHOLDS))
 
 
+@freeing_intermediates()
 def claim_decision_tree(spark: SparkSession, data_dir: str, *, max_depth: int = 5) -> DataFrame:
     """A Gini tree over all labelled claims, as rules that a claims handler can read."""
     return grow_tree(usable_claims(read_table(spark, data_dir, "claims")), max_depth).rules(spark)
 
 
+@freeing_intermediates()
 def claim_model_comparison(spark: SparkSession, data_dir: str, *, seed: int = SPLIT_SEED) -> DataFrame:
     """Fit all three baselines on the same 70% of the claims, and compare their ROC AUC on the rest."""
-    data = usable_claims(read_table(spark, data_dir, "claims"), split=RandomSplit(TRAIN_SHARE, seed)).encode()
-    with cached(data.rows):
-        margins = in_parallel(spark, lambda kind: fit_classifier(kind, data), CLASSIFIERS)
-        aucs = auc_by_split(data.side(TEST), dict(zip(CLASSIFIERS, margins)))
+    data = usable_claims(read_table(spark, data_dir, "claims")).encode().divide(RandomSplit(TRAIN_SHARE, seed))
+    margins = in_parallel(spark, lambda kind: fit_classifier(kind, data), CLASSIFIERS)
+    aucs = auc_by_split(data.side(TEST), dict(zip(CLASSIFIERS, margins)))
     train, test = data.split_counts[TRAIN], data.split_counts[TEST]
     return local_table(
         spark,

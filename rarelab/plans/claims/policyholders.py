@@ -1,4 +1,4 @@
-"""Fraud at the level of policy holders rather than single claims."""
+"""Models of policy holders rather than single claims: who commits fraud, and who leaves."""
 
 from __future__ import annotations
 
@@ -11,8 +11,21 @@ from rarelab.operators.sampling import TRAIN
 from rarelab.operators.training import RandomSplit
 from rarelab.plans.claims.encoding import claim_roles, usable_claims
 from rarelab.plans.claims.schema import FRAUD, HONEST, LABEL, SPLIT_SEED, TRAIN_SHARE
+from rarelab.plans.estimator import train_event_model
+from rarelab.sources.folders import freeing_intermediates
 from rarelab.sources.tables import read_table
 
+STANDING = "standing"
+# Ids, names, dates and notes do not describe a holder, and the fraud finding is a label of its own.
+NOT_HOLDER_FEATURES = ("holder_id", "policy_number", "holder_name", "joined_on", "holder_note", "fraud_found")
+# Agency codes are text even where they look like numbers.
+HOLDER_SCHEMA = (
+    "holder_id bigint, policy_number bigint, holder_name string, joined_on date, sex string, marital_status string, "
+    "home_area string, cover string, vehicle_class string, sales_channel string, last_move string, agency string, "
+    "age int, driver_rating int, vehicle_age int, n_vehicles int, earlier_insurers int, payment_reminders int, "
+    "annual_premium double, holder_note string, standing int, fraud_found string"
+)
+
 
 def holder_profiles(claims: DataFrame) -> DataFrame:
     """One row per policy that has labelled claims: the features of its latest one, and its claim history.
@@ -40,13 +53,23 @@ def holder_profiles(claims: DataFrame) -> DataFrame:
     )
 
 
+@freeing_intermediates()
 def policyholder_fraud_model(spark: SparkSession, data_dir: str, *, seed: int = SPLIT_SEED) -> DataFrame:
     """Classify policy holders as fraudulent, and report ROC AUC on the 70% trained on and on the rest.
 
     A holder is on one side only, and the category codes are learned from the train side.
     """
     profiles = holder_profiles(read_table(spark, data_dir, "claims"))
-    holders = usable_claims(profiles, ["policy_number"], RandomSplit(TRAIN_SHARE, seed, keys=["policy_number"]))
+    by_policy = RandomSplit(TRAIN_SHARE, seed, keys=["policy_number"])
+    holders = usable_claims(profiles, ["policy_number"], by_policy, store=True)
     coded = holders.encode(holders.side(TRAIN).learn_dictionary())
     report = split_report(coded, margin_or_null(fit_logistic(coded.side(TRAIN))))
     return report.withColumnsRenamed({"n_rows": "n_holders", "n_positive": "n_fraudulent"})
+
+
+def train_holder_leave_model(
+    spark: SparkSession, csv: str, *, top_n: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Read policy holders from CSV, and explain with a class-weighted logistic model which of them leave."""
+    settings = {"drop": NOT_HOLDER_FEATURES, "strict": True, "types": HOLDER_SCHEMA, "weighted": True}
+    return train_event_model(spark, csv, STANDING, top_n=top_n, output=output, **settings)

@@ -15,7 +15,7 @@ from rarelab.operators.training import RandomSplit, TrainingSet, numeric_trainin
 from rarelab.plans.payments.schema import EXPORT_HEADERS, FEATURES, LABEL, SCHEMA, TRAIN_SHARE
 from rarelab.runtime import in_parallel
 from rarelab.sources.csv_files import read_csv
-from rarelab.sources.folders import fresh_output
+from rarelab.sources.folders import freeing_intermediates, fresh_output
 from rarelab.sources.tables import local_table, read_table
 
 
@@ -23,6 +23,7 @@ def _usable_payments(spark: SparkSession, data_dir: str, is_train: Column | None
     return numeric_training_set(read_table(spark, data_dir, "payments"), FEATURES, LABEL, split=is_train)
 
 
+@freeing_intermediates()
 def train_payment_model(
     spark: SparkSession,
     csv: str,
@@ -35,9 +36,9 @@ def train_payment_model(
     """Read payment CSV files, fit the fraud model on 80% of them, and report train and test ROC AUC.
 
     The header may be the table's or that of a raw export. For files with other columns, name the
-    ``features`` and the ``label``; their types are inferred.
+    ``features`` and the ``label``; their types are inferred. Malformed records are counted and left out.
     """
-    payments = read_csv(spark, csv, SCHEMA, rename=EXPORT_HEADERS, multiline=multiline)
+    payments = read_csv(spark, csv, SCHEMA, rename=EXPORT_HEADERS, multiline=multiline, flag_malformed=True)
     data = numeric_training_set(payments, features, label, split=RandomSplit(TRAIN_SHARE, seed), store=True)
     return split_report(data, margin_or_null(fit_logistic(data.side(TRAIN))))
 

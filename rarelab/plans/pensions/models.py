@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.functions.columns import sigmoid
-from rarelab.operators.balance import CLASSES, ClassCounts, classes_by_frequency, count_classes_by
+from rarelab.operators.balance import ClassCounts, count_classes_by
 from rarelab.operators.coefficients import coefficient_stability, signed_coefficients
 from rarelab.operators.dictionary import CategoryDictionary
-from rarelab.operators.evaluation import cross_validate, held_out_auc, sliding_backtest, split_report
-from rarelab.operators.features import FeatureRoles
+from rarelab.operators.evaluation import cross_validate, sliding_backtest, split_report
 from rarelab.operators.linear import LinearModel, fit_logistic, margin_or_null
 from rarelab.operators.rows import with_opaque_columns
 from rarelab.operators.sampling import SAMPLE_ID, TRAIN, balanced_samples, samples_holding
-from rarelab.operators.training import RandomSplit, TrainingSet, mixed_training_set
+from rarelab.operators.training import RandomSplit, TrainingSet
+from rarelab.plans.estimator import train_event_model
 from rarelab.plans.pensions.datasets import cohort_features
 from rarelab.plans.pensions.schema import (
     CLIENT_KEY,
@@ -35,8 +35,8 @@ from rarelab.plans.pensions.schema import (
     TRAIN_SHARE,
 )
 from rarelab.runtime import in_parallel
-from rarelab.sources.csv_files import read_csv, write_report
-from rarelab.sources.folders import exists, materialize, new_folder, write_tables
+from rarelab.sources.csv_files import write_report
+from rarelab.sources.folders import exists, freeing_intermediates, materialize, new_folder, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -49,28 +49,36 @@ def train_leave_model(
     *,
     label: str = LABEL,
     drop: Sequence[str] = (),
+    strict: bool = False,
+    weighted: bool = False,
     seed: int = SPLIT_SEED,
-    multiline: bool = True,
+    multiline: bool = False,
+    top_n: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Read a labelled cohort or sample from CSV, fit the death model on 70% of it, and explain it.
 
     Ids, dates, names, free text and the sample number are dropped, as are the columns in ``drop``;
-    every other text or number is a feature. If the label is text, its rarer class is the event.
-    Returns the signed coefficients with the test side's ROC AUC, and saves them as CSV on request.
+    every other text or number is a feature. A label of 0 and 1 is taken as it is, and of any other the
+    rarer class is the event. Returns the signed coefficients with the test side's ROC AUC. The other
+    options are those of ``train_event_model``.
     """
-    cohort = read_csv(spark, csv, f"{EXPORT_SCHEMA}, {SAMPLE_ID} int", multiline=multiline)
-    roles = FeatureRoles.infer(cohort, label, excluded=[*NOT_FEATURES, *PRIVATE, MARKER, SAMPLE_ID, *drop])
-    # Stacked samples repeat nearly every death, and such copies must never be parted.
-    split = RandomSplit(TRAIN_SHARE, seed, keys=roles.names if SAMPLE_ID in cohort.columns else ())
-    classes = classes_by_frequency(cohort, label) if dict(cohort.dtypes)[label] == "string" else CLASSES
-    data = mixed_training_set(cohort, roles, label, classes=classes, split=split, store=True).encode()
-    model = fit_logistic(data.side(TRAIN))
-    test_auc = held_out_auc(data, margin_or_null(model))
-    report = signed_coefficients(spark, model).withColumn("test_auc", F.lit(test_auc).cast("double"))
-    if output:
-        write_report(report, output, "position")
-    return report
+    report = train_event_model(
+        spark,
+        csv,
+        label,
+        drop=drop,
+        strict=strict,
+        never_features=[*NOT_FEATURES, *PRIVATE, MARKER],
+        types=f"{EXPORT_SCHEMA}, {SAMPLE_ID} int",
+        keep_zero_one=True,
+        weighted=weighted,
+        seed=seed,
+        multiline=multiline,
+        top_n=top_n,
+        output=output,
+    )
+    return report.drop("positive_value", "test_recall")
 
 
 def pension_samples_to_model(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -155,12 +163,14 @@ def pension_coefficient_stability(spark: SparkSession, data_dir: str) -> DataFra
     return coefficient_stability(_fit_per_sample(cohort), cohort)
 
 
+@freeing_intermediates()
 def pension_sliding_backtest(spark: SparkSession, data_dir: str, *, train_months: int = 3) -> DataFrame:
     """For each month of pay runs, the ROC AUC of a death model trained on the three months before it."""
     cohort = cohort_features(spark, data_dir, keep=["processed_at"]).encode()
     return sliding_backtest(cohort, "processed_at", train_months)
 
 
+@freeing_intermediates()
 def pension_cross_validation(
     spark: SparkSession, data_dir: str, *, n_folds: int = N_SAMPLES, seed: int = SPLIT_SEED
 ) -> DataFrame:

@@ -18,6 +18,7 @@ TABLES = (
     "pension_clients",
     "pension_payroll",
     "pension_survival",
+    "policyholders",
 )
 KEYLESS = ("payments", "claims")
 
@@ -35,6 +36,7 @@ HOT_COLUMNS = {
     "pension_clients": "client_key",
     "pension_payroll": "client_key",
     "pension_survival": "policy_id",
+    "policyholders": "policy_number",
 }
 
 

@@ -69,6 +69,21 @@ def test_a_row_that_fills_a_third_of_the_table_does_not_distort_the_split(spark)
     n_train, n_test = data.side("train").rows.count(), data.side("test").rows.count()
     assert (n_train + n_test, n_train) == (9000, data.side("train").counts.n_labelled)
     assert_near_expectation(n_train, 0.7 * 9000, 0.21 * 9000)
+    reordered = rows.repartition(5).sortWithinPartitions("x", ascending=False)
+    again = numeric_training_set(reordered, ["x"], "y", split=RandomSplit(0.7, seed=1), store=True)
+    assert again.split_counts == data.split_counts
+    assert_same_rows(again.rows.collect(), data.rows.collect())
+
+
+def test_the_feature_column_can_be_named(spark):
+    data = numeric_training_set(spark.range(2).selectExpr("id AS x", "id AS y"), ["x"], "y")
+    assert data.assemble(features="slots").columns == data.for_estimator(features="slots").columns == ["slots", "label"]
+
+
+def test_rows_left_out_by_position_are_reported(spark, caplog):
+    rows = local_table(spark, [(1.0, 0), (None, 1), (math.nan, 1), (2.0, None), (3.0, 1)], "x double, y int")
+    assert assemble_by_position(rows).count() == 2
+    assert "3 of 5 rows are not usable" in caplog.text
 
 
 def test_codes_equal_those_of_string_indexer(spark):

@@ -65,10 +65,32 @@ def test_tree_groups_many_categories_by_rate_and_not_by_count(spark):
 def test_tree_sends_values_up_to_the_threshold_left(spark):
     rows = spark.range(200).selectExpr("id % 10 AS x", "int(id % 10 > 3) AS y")
     tree = grow_tree(numeric_training_set(rows, ["x"], "y"))
-    assert 3 <= tree.nodes[1].threshold < 4
+    assert tree.nodes[1].threshold == 3
     assert rows.where((tree.margin() > 0) != (rows.y == 1)).count() == 0
 
 
+@pytest.mark.parametrize(("rule", "threshold"), [("x > 29701", 29701), ("x <= 17", 17)])
+def test_tree_cuts_out_a_signal_in_the_far_tail_exactly(spark, rule, threshold):
+    rows = spark.range(30_000).selectExpr("id AS x", "hash(id) AS noise", "7 AS constant", f"int({rule}) AS y")
+    tree = grow_tree(numeric_training_set(rows, ["noise", "constant", "x"], "y"))
+    assert (len(tree.nodes), tree.nodes[1].feature, tree.nodes[1].threshold) == (3, "x", threshold)
+
+
+def test_tree_takes_a_category_of_very_many_values(spark):
+    rows = spark.range(300_000).selectExpr("concat('\\'é', id % 150000) AS kind", "int(id % 50 = 0) AS y")
+    tree = grow_tree(mixed_training_set(rows, FeatureRoles(categorical=("kind",)), "y"))
+    assert len(tree.nodes) == 3 and rows.where((tree.margin() > 0) != (rows.y == 1)).count() == 0
+
+
+def test_a_fit_that_has_not_converged_says_so(spark, monkeypatch, caplog):
+    training = numeric_training_set(spark.range(100).selectExpr("id AS x", "int(id % 7 + id > 60) AS y"), ["x"], "y")
+    fit_logistic(training)
+    assert "not converged" not in caplog.text
+    monkeypatch.setattr("rarelab.operators.linear.MAX_ITERATIONS", 2)
+    fit_logistic(training)
+    assert "not converged in 2 iterations" in caplog.text
+
+
 def test_names_must_match_the_coefficients():
     assert LinearModel.named([1.0, 2.0], 0.0).coefficients == {"0": 1.0, "1": 2.0}
     with pytest.raises(ValueError, match="2 coefficients do not match"):
