@@ -1,11 +1,19 @@
 """What the claims jobs return, stated in DuckDB's SQL over views named like the tables."""
 
-from rarelab.plans.claims.schema import COLUMN_TYPES, EXCLUDED, LABEL
+from rarelab.plans.claims.schema import COLUMN_TYPES
 from rarelab.plans.sql import CSV_FIELDS, typed, typed_lines
 
-_FEATURES = {name: data_type for name, data_type in COLUMN_TYPES.items() if name not in (*EXCLUDED, LABEL)}
-CATEGORIES = [name for name, data_type in _FEATURES.items() if data_type == "string"]
-MEASURES = [name for name in _FEATURES if name not in CATEGORIES]
+# The features are spelled out and not derived as the jobs do, so that a mistake there cannot recur here.
+CATEGORIES = """
+    policy_state policy_csl insured_sex insured_education_level insured_occupation insured_hobbies insured_relationship
+    incident_type collision_type incident_severity authorities_contacted incident_state incident_city property_damage
+    police_report_available auto_make auto_model
+""".split()
+MEASURES = """
+    months_as_customer age policy_deductable policy_annual_premium umbrella_limit capital_gains capital_loss
+    incident_hour_of_the_day number_of_vehicles_involved bodily_injuries witnesses total_claim_amount injury_claim
+    property_claim vehicle_claim auto_year
+""".split()
 
 USABLE = "fraud_reported IN ('Y', 'N')"
 OLDER = "coalesce(incident_date < DATE '2023-10-01', false)"

@@ -1,9 +1,11 @@
 """What the payment jobs return, stated in DuckDB's SQL over views named like the tables."""
 
-from rarelab.plans.payments.schema import COLUMN_TYPES, FEATURES
+from rarelab.plans.payments.schema import COLUMN_TYPES
 from rarelab.plans.sql import rank_auc, typed_lines
 
 COLUMNS = ", ".join(COLUMN_TYPES)
+# Spelled out and not taken from the jobs, so that a mistake there cannot recur here.
+FEATURES = "step amount old_balance_orig new_balance_orig old_balance_dest new_balance_dest is_flagged_fraud".split()
 
 JUDGED_LINES = f"""(
     SELECT *, CASE WHEN line_no = 1 OR line_text = '' THEN 'skipped'

@@ -25,8 +25,8 @@ RELATIONS = {
     "all": tuple(KEY_PAIRS.values()),
 }
 
-# Personal and technical columns of either table, which no result may carry.
-PERSONAL = (
+# Personal and technical columns, which no result may carry: those of the clients, and those of either table.
+CLIENT_PERSONAL = (
     "first_name",
     "second_name",
     "first_surname",
@@ -39,13 +39,10 @@ PERSONAL = (
     "tax_code",
     "person_code",
     "social_no",
-    "account_no",
-    "card_code",
-    "offer_no",
-    "pay_address",
     "row_hash",
     "modified_by",
 )
+PERSONAL = (*CLIENT_PERSONAL, "account_no", "card_code", "offer_no", "pay_address")
 # Row ids identify rows inside a job, but lead back to the person and so are not exported either.
 PRIVATE = ROW_IDS + PERSONAL
 

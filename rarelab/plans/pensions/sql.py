@@ -3,7 +3,25 @@
 These statements join the rows outright, even where the jobs get by with counts per key.
 """
 
-from rarelab.plans.pensions.schema import EXPORT_SCHEMA, FEATURES, PRIVATE, RELATIONS
+from rarelab.plans.pensions.schema import EXPORT_SCHEMA
+
+# These lists are spelled out and not taken from the jobs, so that a mistake there cannot recur here.
+PRIVATE = """
+    client_row_id first_name second_name first_surname second_surname street house_no phone mobile email tax_code
+    person_code social_no row_hash modified_by payroll_row_id account_no card_code offer_no pay_address
+""".split()
+CATEGORIES = "sex marital_status province pension_kind branch pay_method kinship".split()
+MEASURES = """
+    household_no age_years dependents household_seq gross_amount deductions loan_balance index_factor months_unverified
+    holder_eq_insured
+""".split()
+_PAIRS = {
+    "key": "c.client_key = p.client_key",
+    "client": "client_no = client_id",
+    "policy": "policy_code = policy_id",
+    "household": "household_no = household_seq",
+    "scheme": "scheme_code = scheme_id",
+}
 
 _EXPORTED = dict(entry.split() for entry in EXPORT_SCHEMA.split(", "))
 _FLAGS = """
@@ -75,7 +93,9 @@ COLUMN_FATES_SQL = f"""
 """
 
 _CONDITIONS = {
-    name: " AND ".join(f"c.{pair.dimension} = p.{pair.fact}" for pair in pairs) for name, pairs in RELATIONS.items()
+    **_PAIRS,
+    "payroll": " AND ".join(_PAIRS[name] for name in ("key", "policy", "household", "scheme")),
+    "all": " AND ".join(_PAIRS.values()),
 }
 MATCHES_PER_RELATION_SQL = " UNION ALL ".join(
     f"""
@@ -170,10 +190,10 @@ COMPLETENESS_BY_CLASS_SQL = _WITH_COHORT + " UNION ALL ".join(
 )
 
 _CODES = [
-    f"dense_rank() OVER (ORDER BY n_{name} DESC, coalesce({name}, 'NONE')) - 1e0" for name in FEATURES.categorical
+    f"dense_rank() OVER (ORDER BY n_{name} DESC, coalesce({name}, 'NONE')) - 1e0" for name in CATEGORIES
 ]
-_MEASURES = [f"CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE ELSE 0 END" for name in FEATURES.numeric]
-_FREQUENCIES = [f"count(*) OVER (PARTITION BY coalesce({name}, 'NONE')) AS n_{name}" for name in FEATURES.categorical]
+_MEASURES = [f"CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE ELSE 0 END" for name in MEASURES]
+_FREQUENCIES = [f"count(*) OVER (PARTITION BY coalesce({name}, 'NONE')) AS n_{name}" for name in CATEGORIES]
 WEIGHTED_FEATURE_ARRAYS_SQL = f"""
     {_WITH_COHORT}
     SELECT payroll_row_id, client_row_id, [{", ".join(_CODES + _MEASURES)}] AS features, death AS label,
@@ -192,3 +212,30 @@ CHECKS_OF_MARKED_POLICIES_SQL = """
     SELECT * FROM pension_survival
     WHERE policy_id IN (SELECT policy_id FROM pension_payroll WHERE death_marker IS NOT NULL)
 """
+
+CHECKS_WITH_CLIENTS_SQL = """
+    SELECT s.client_key, client_no, policy_code, household_no, scheme_code, holder_name, sex, marital_status, province,
+           pension_kind, branch, age_years, dependents, birth_date, entitled_on, closed_on, locality, client_note,
+           status_ind, valid_from, valid_to, loaded_at, policy_id, checked_at, channel, outcome, next_due, remarks,
+           coalesce(policy_code = policy_id, false)::INT AS policy_agrees
+    FROM pension_survival s LEFT JOIN pension_clients c ON c.client_key = s.client_key
+"""
+
+MONTHLY_WINDOWS_SQL = """
+    WITH paid AS (
+        SELECT *, date_trunc('month', processed_at)::DATE AS month FROM pension_payroll
+        WHERE client_key IS NOT NULL AND processed_at IS NOT NULL
+    ), windows AS (
+        SELECT client_key, month_start, count(*) AS n_rows, count(DISTINCT month)::INT AS n_months,
+               sum(gross_amount)::DECIMAL(22,2) AS gross_total, max(months_unverified) AS max_unverified,
+               count(death_marker) AS n_marked
+        FROM (SELECT DISTINCT client_key, month AS month_start FROM paid) JOIN paid USING (client_key)
+        WHERE datediff('month', month, month_start) BETWEEN 0 AND 2 GROUP BY client_key, month_start
+    )
+    SELECT *,
+           (SELECT count(*) FROM pension_survival s WHERE s.client_key = w.client_key
+               AND datediff('month', checked_at::DATE, month_start) BETWEEN 0 AND 2) AS n_checks,
+           (SELECT bool_or(death_marker IS NOT NULL)::INT FROM paid p WHERE p.client_key = w.client_key
+               AND datediff('month', month_start, month) = 1) AS death_next_month
+    FROM windows w
+"""

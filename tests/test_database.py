@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rarelab.cli import main
 from rarelab.plans.claims.loading import preview_database_table
+from rarelab.plans.linkage import audit_link
 from rarelab.plans.pensions import sql
 from rarelab.plans.pensions.audits import audit_names
 from rarelab.plans.pensions.samples import export_balanced_samples, pension_balanced_samples
@@ -77,6 +78,8 @@ def test_lookup_is_exact_pushed_down_and_discreet(spark, database, caplog):
             assert sorted(found.collect()) == [row for row in enumerate(ids) if row[1] == wanted]
     assert "EqualTo(policy_id,unknown)" in physical_plan(found)
     assert "check_id, policy_id" in caplog.text
+    look_up_policy(spark, database, table, "007", slice_by="check_id", slices=3)
+    assert spark.table("survival_checks").select(F.spark_partition_id()).distinct().count() == 3
     assert spark.sql("SELECT * FROM survival_checks").count() == len(ids)
     assert PASSWORD not in caplog.text + repr(database) + found._jdf.queryExecution().toString()
 
@@ -102,6 +105,29 @@ def test_cohort_jobs_take_database_tables_with_other_column_names(spark, databas
     assert sorted(record[1] for record in profile) == sorted(drawn.columns)
 
 
+def test_tables_without_row_ids_are_joined_audited_and_sampled(spark, database, tiny_dir, tmp_path):
+    tables = [read_table(spark, tiny_dir, f"pension_{name}") for name in ("clients", "payroll", "survival")]
+    clients, payroll, checks = (store(rows.drop(rows.columns[0]), database, f"t{n}") for n, rows in enumerate(tables))
+    reading = {"database": database, "slices": 3}
+    assert_matches_sql(audit_names(spark, clients, payroll, **reading), tiny_dir, sql.NAME_MISMATCHES_SQL)
+
+    link = clients, checks, ["client_key"], "policy_code=policy_id", f"{tmp_path}/audit"
+    with pytest.raises(ValueError, match="unknown column to drop: e_mail$"):
+        audit_link(spark, *link, drop=["phone", "e_mail"], strict=True, **reading)
+    assert not list(tmp_path.iterdir())
+    linked = audit_link(spark, *link, drop=sql.PRIVATE, flag="policy_agrees", **reading)
+    assert_matches_sql(linked, tiny_dir, sql.CHECKS_WITH_CLIENTS_SQL)
+    disagreeing = spark.read.parquet(f"{tmp_path}/audit/disagreeing")
+    assert_matches_sql(disagreeing, tiny_dir, f"{sql.CHECKS_WITH_CLIENTS_SQL} WHERE policy_agrees = 0")
+
+    first, second = (
+        export_balanced_samples(spark, clients, payroll, f"{tmp_path}/{n}", database=database, slices=n).collect()
+        for n in (1, 3)
+    )
+    assert_same_rows(first, second)
+    assert 0.3 < sum(row.death for row in first) / len(first) < 0.7
+
+
 def test_command_line_takes_credentials_from_a_file(spark, database, tmp_path, capsys):
     table = store(local_table(spark, [("second",), ("first",)], "word string"), database, "words")
     credentials = tmp_path / "login.json"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rarelab.functions.draws import keyed_draw
 from rarelab.operators.balance import count_classes
 from rarelab.operators.profiling import completeness, presence
-from rarelab.plans.pensions import cohort, models, profiles, samples, sql
+from rarelab.plans.pensions import audits, cohort, models, profiles, samples, sql
 from rarelab.plans.pensions.incremental import StoredCohort
 from rarelab.plans.pensions.portfolio import Portfolio
 from rarelab.plans.pensions.schema import EXPORT_SCHEMA, FEATURES, PRIVATE, ROW_IDS
@@ -24,6 +24,7 @@ from tests.checking import (
     csv_files,
     newton_logistic,
     pairwise_auc,
+    physical_plan,
     run_sql,
     sort_key,
 )
@@ -108,6 +109,33 @@ def test_stored_cohort_equals_a_rebuild_after_a_failed_and_a_repeated_merge(spar
         stored.merge(*loads[0], 0)
 
 
+def test_a_merge_finds_the_history_of_its_keys_without_a_shuffle(spark, usual_dir, output, no_broadcast):
+    sources, stored = Portfolio.from_folder(spark, usual_dir), StoredCohort(spark, output)
+    stored.merge(sources.clients, sources.payroll, 1)
+    late_clients = sources.clients.where("client_row_id % 100 = 0")
+    history = stored.history("payroll", [1], late_clients)
+    wanted = sources.payroll.join(late_clients, "client_key", "semi")
+    assert_same_rows(history.select("payroll_row_id").collect(), wanted.select("payroll_row_id").collect())
+    above_the_scan, _, scan = physical_plan(history).partition("FileScan")
+    assert "Exchange" not in above_the_scan and "payroll_row_id" in scan.splitlines()[0]
+
+
+def test_balance_and_audit_report_the_shape_of_the_cohort(spark, tiny_dir, caplog):
+    with caplog.at_level(logging.INFO, "rarelab"):
+        n_rows = sum(row.n_rows for row in profiles.cohort_class_balance(spark, tiny_dir).collect())
+        audits.pension_name_mismatch_audit(spark, tiny_dir)
+    assert "38 columns" in caplog.text and f"{n_rows} rows" in caplog.text
+    before, after = (set(names.split(", ")) for names in re.findall(r"pruning: (.*)", caplog.text))
+    assert (before - after, after) == ({*sql.PRIVATE, "death_marker"}, set(EXPORTED))
+
+
+def test_a_mistyped_private_column_stops_a_strict_export(spark, tiny_dir, output):
+    sources = [f"{tiny_dir}/pension_{side}.parquet" for side in ("clients", "payroll")]
+    with pytest.raises(ValueError, match="unknown column to drop: holdername$"):
+        samples.export_balanced_samples(spark, *sources, output, drop=["REMARKS", "holdername"], strict=True)
+    assert not Path(output).exists()
+
+
 def test_balanced_samples_are_saved_with_their_profile(spark, usual_dir, output, capsys):
     stacked = samples.pension_balanced_samples(spark, usual_dir, output=output)
     rows, source = stacked.collect(), run_sql(usual_dir, sql.LABELLED_COHORT_SQL).fetchall()
