@@ -83,8 +83,8 @@ FILLED_CLAIMS_SQL = f"""
 COLUMN_ROLES_SQL = f"""
     WITH roles AS (
         SELECT name AS column_name, cid,
-               CASE WHEN name = '{LABEL}' THEN 'label'
-                    WHEN name IN {EXCLUDED} THEN 'excluded'
+               CASE WHEN name = 'fraud_reported' THEN 'label'
+                    WHEN name NOT IN {CATEGORIES + MEASURES} THEN 'excluded'
                     WHEN type = 'VARCHAR' THEN 'categorical'
                     ELSE 'numeric' END AS role,
                role IN ('categorical', 'numeric') AS is_feature
