@@ -8,8 +8,9 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -22,28 +23,36 @@ from rarelab.sources.folders import require_absent, write_table
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's jobs by name: its own public functions that turn a session into a table."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if "spark" in function.__annotations__ and function.__annotations__["return"] == "DataFrame"
+    }
+
+
 def find_jobs() -> dict[str, Job]:
-    """All jobs by name: the public functions of the plans and streams that turn a session into a table."""
+    """All jobs of the plans and streams by name."""
     jobs = {extract_table.__name__: extract_table}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                hints = function.__annotations__
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and "spark" in hints and hints["return"] == "DataFrame":
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Job] | None = None, program: str = "rarelab", about: str = "Rare-event classification on Spark."
+) -> argparse.ArgumentParser:
     """A parser whose commands and help texts come from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="rarelab", description="Rare-event classification on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=about)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
-        about = inspect.getdoc(job).replace("``", "")
-        summary = about.splitlines()[0].replace("%", "%%")
+    for name, job in (jobs or find_jobs()).items():
+        purpose = inspect.getdoc(job).replace("``", "")
+        summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
-            name, help=summary, description=about, formatter_class=argparse.RawDescriptionHelpFormatter
+            name, help=summary, description=purpose, formatter_class=argparse.RawDescriptionHelpFormatter
         )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
@@ -87,9 +96,9 @@ def _database(url: str | None, driver: str | None, credentials: str | None) -> D
     return Database(url, login.get("user"), login.get("password"), driver)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job, print the start of its result, and save the result on request."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars((parser or build_parser()).parse_args(argv))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     if "url" in options:
         options["database"] = _database(options.pop("url"), options.pop("driver"), options.pop("credentials"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -11,7 +12,6 @@ from pyspark.sql.types import DecimalType, IntegralType
 
 from rarelab.functions.columns import column
 from rarelab.sources.folders import materialize
-from rarelab.sources.tables import local_table
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -28,13 +28,11 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
     ranges = sorted(numbered.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in ranges), initial=0)
-    shifts = [(number, start - first) for (number, first, _), start in zip(ranges, starts)]
-    one_per_partition = local_table(rows.sparkSession, shifts, "_range int, _shift bigint")
-    return (
-        numbered.join(F.broadcast(one_per_partition), "_range")
-        .withColumn("position", F.col("_serial") + F.col("_shift"))
-        .drop("_range", "_serial", "_shift")
-    )
+    shifts = {number: start - first for (number, first, _), start in zip(ranges, starts)}
+    # As JSON the list reaches Spark in one call, and is parsed once when the query is planned.
+    listed = json.dumps([shifts.get(number) for number in range(max(shifts, default=0) + 1)])
+    shift = F.from_json(F.lit(listed), "array<bigint>")[F.col("_range")]
+    return numbered.withColumn("position", F.col("_serial") + shift).drop("_range", "_serial")
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:

@@ -30,21 +30,25 @@ MAX_SKETCHED_BANDS = 1000
 PROBE_ROWS_PER_BAND = 100
 
 
-def roc_auc(rows: DataFrame, score: str, label: str = "label", by: Sequence[str] = ()) -> DataFrame:
+def roc_auc(
+    rows: DataFrame, score: str, label: str = "label", by: Sequence[str] = (), cutoff: float | None = None
+) -> DataFrame:
     """Per group, ``n_positive``, ``n_negative`` and the exact ``auc``; one row if there are no groups.
 
     The AUC is the chance that a positive outscores a negative, ties counting half. It is null if a
-    class is absent.
+    class is absent. A ``cutoff`` adds the ``true_positives`` and ``false_positives`` that score above it.
     """
     per_score = _tally(_banded(rows, score, label, by), [*by, "band", "score"])
     upwards = Window.partitionBy("band", *by).orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
     beaten = F.sum("n_negative").over(upwards) - F.col("n_negative") / 2
+    alerts = {} if cutoff is None else {"true_positives": "n_positive", "false_positives": "n_negative"}
     per_band = (
         per_score.withColumn("wins", F.col("n_positive") * beaten)
+        .withColumns({name: F.when(F.col("score") > cutoff, F.col(n)).otherwise(0) for name, n in alerts.items()})
         .groupBy(*by, "band")
-        .agg(*(F.sum(name).alias(name) for name in ("n_positive", "n_negative", "wins")))
+        .agg(*(F.sum(name).alias(name) for name in ("n_positive", "n_negative", "wins", *alerts)))
     )
-    return _across_bands(per_band, by)
+    return _across_bands(per_band, by, list(alerts))
 
 
 def binned_roc_auc(
@@ -99,17 +103,6 @@ def best_thresholds(curve: DataFrame, budgets: Sequence[float]) -> DataFrame:
     )
 
 
-def confusion_counts(predicted: Column, label: str = "label") -> list[Column]:
-    """Aggregates that count rows by a yes-or-no prediction and their true class."""
-    positive, negative = column(label) == 1, column(label) == 0
-    return [
-        F.count_if(predicted & positive).alias("true_positives"),
-        F.count_if(predicted & negative).alias("false_positives"),
-        F.count_if(~predicted & positive).alias("false_negatives"),
-        F.count_if(~predicted & negative).alias("true_negatives"),
-    ]
-
-
 def _banded(rows: DataFrame, score: str, label: str, by: Sequence[str], n_bins: int = 0) -> DataFrame:
     """Give each score its ``band``: one of ``n_bins``, or else one of as many as it takes to divide the work."""
     scored = with_opaque_columns(rows.where(column(label).isin(0, 1)), {"_score": unsigned_zero(column(score))})
@@ -130,7 +123,7 @@ def _tally(banded: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _across_bands(per_band: DataFrame, by: Sequence[str]) -> DataFrame:
+def _across_bands(per_band: DataFrame, by: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
     """Add up the bands from the lowest: each one's positives also beat all negatives below it."""
 
     def add(below: Column, band: Column) -> Column:
@@ -143,6 +136,7 @@ def _across_bands(per_band: DataFrame, by: Sequence[str]) -> DataFrame:
     # The list has one entry per band, however many rows there are.
     bands = F.sort_array(F.collect_list(F.struct("band", "n_positive", "n_negative", "wins")))
     nothing = F.expr("named_struct('n_positive', 0L, 'n_negative', 0L, 'wins', 0D)")
-    totals = per_band.groupBy(*by).agg(F.aggregate(bands, nothing, add).alias("all")).select(*by, "all.*")
+    sums = [F.aggregate(bands, nothing, add).alias("all"), *(F.sum(name).alias(name) for name in summed)]
+    totals = per_band.groupBy(*by).agg(*sums).select(*by, "all.*", *summed)
     n_pairs = F.col("n_positive").cast("double") * F.col("n_negative")
-    return totals.select(*by, "n_positive", "n_negative", F.try_divide("wins", n_pairs).alias("auc"))
+    return totals.select(*by, "n_positive", "n_negative", F.try_divide("wins", n_pairs).alias("auc"), *summed)

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.functions.columns import column, is_finite
-from rarelab.operators.balance import CLASSES
 from rarelab.operators.linear import LinearModel
 from rarelab.operators.ordering import top_per_group
-from rarelab.operators.roc import METRIC_NAME, best_thresholds, binned_roc_auc, confusion_counts, roc_auc, roc_curve
+from rarelab.operators.roc import METRIC_NAME, best_thresholds, binned_roc_auc, roc_auc, roc_curve
 from rarelab.plans.payments.schema import CURRENT_MODEL, FEATURES, LABEL, day_no
 from rarelab.sources.folders import new_folder, write_table
 from rarelab.sources.tables import local_table, read_table
@@ -59,13 +58,15 @@ def payment_daily_evaluation(
     spark: SparkSession, data_dir: str, *, model: LinearModel | str = CURRENT_MODEL
 ) -> DataFrame:
     """The model's confusion counts and exact ROC AUC day by day, to notice when it goes stale."""
-    usable = (
-        _scored_payments(spark, data_dir, model)
-        .where(F.col(LABEL).isin(*CLASSES) & F.col("margin").isNotNull())
-        .withColumn("day_no", day_no())
+    dated = _scored_payments(spark, data_dir, model).withColumn("day_no", day_no())
+    return roc_auc(dated, "margin", LABEL, by=["day_no"], cutoff=0.0).select(
+        "day_no",
+        "true_positives",
+        "false_positives",
+        (F.col("n_positive") - F.col("true_positives")).alias("false_negatives"),
+        (F.col("n_negative") - F.col("false_positives")).alias("true_negatives"),
+        "auc",
     )
-    outcomes = usable.groupBy("day_no").agg(*confusion_counts(F.col("margin") > 0, LABEL))
-    return outcomes.join(roc_auc(usable, "margin", LABEL, by=["day_no"]).select("day_no", "auc"), "day_no", "left")
 
 
 def payment_roc_curve(spark: SparkSession, data_dir: str, *, score: str = "amount") -> DataFrame:

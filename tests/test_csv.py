@@ -132,6 +132,7 @@ def test_files_whose_headers_differ_are_not_mixed_up(spark, tmp_path, unnamed, m
 
 @pytest.mark.parametrize("multiline", [False, True])
 def test_records_of_the_wrong_shape_or_with_unfit_values_are_flagged(spark, tmp_path, multiline):
+    # These damaged records are made up for the test.
     (tmp_path / "made.csv").write_bytes(b"a,b,c\r\n1,,x\r\n2,two,x\r\n3,3\r\n4,4,x,x\r\n5,5,\r\n")
     rows = read_csv(spark, str(tmp_path), "a int, b int, c string", multiline=multiline, flag_malformed=True)
     assert [row.a for row in rows.drop("c").collect() if row[MALFORMED]] == [2, 3, 4]

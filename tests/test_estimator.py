@@ -59,6 +59,7 @@ def test_weights_raise_the_recall_and_the_saved_report_can_be_cut(spark, tmp_pat
 
 @pytest.mark.parametrize("multiline", [False, True])
 def test_line_ends_do_not_matter_and_malformed_records_are_counted(spark, tmp_path, caplog, multiline):
+    # The last two records are damaged on purpose, and made up for the test like the others.
     records = [f"{years},{int(years % 9 + years > 60)},{years % 4}" for years in range(100)] + ["old,1,0", "7,1"]
     folders = (csv_of(tmp_path / str(len(end)), "age_years,death,g_id", records, end) for end in ("\n", "\r\n"))
     reports = [train_leave_model(spark, folder, multiline=multiline).collect() for folder in folders]

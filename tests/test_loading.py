@@ -30,6 +30,7 @@ def test_loads_of_a_growing_table_equal_one_load(spark, odd_dir, tmp_path, monke
         job(spark, str(data_dir), output=stepwise)
 
     add_file(data_dir, table, lines[2::3])
-    assert_same_rows(job(spark, str(data_dir), output=stepwise).collect(), job(spark, odd_dir, output=at_once).collect())
+    loaded = job(spark, str(data_dir), output=stepwise)
+    assert_same_rows(loaded.collect(), job(spark, odd_dir, output=at_once).collect())
     quarantines = (spark.read.parquet(f"{folder}/quarantine").drop("delivery") for folder in (stepwise, at_once))
     assert_same_rows(*(rows.collect() for rows in quarantines))
