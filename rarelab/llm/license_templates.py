@@ -13,7 +13,9 @@ class Template(NamedTuple):
     required: str = ""
 
 
-# How one-line notices name a license: its identifier, the name, and the words that identify it.
+# How one-line notices begin.
+_VERBS = ("Licensed", "Released")
+# How they name a license: its identifier, the name, and the words that identify it.
 _NAMES = (
     ("MIT", "the MIT License", "MIT License"),
     ("ISC", "the ISC License", "ISC License"),
@@ -78,7 +80,7 @@ def standard_templates() -> list[Template]:
         names += [(f"CC-{short}-4.0", f"Creative Commons {spelled} 4.0 International", f"Commons {spelled} 4")]
     gnu = [(license, *name.split(", "), required) for license, name, required in _NAMES if "GNU" in name]
     return [
-        *(Template(spdx, f"{verb} under {name}", key) for spdx, name, key in names for verb in ("Licensed", "Released")),
+        *(Template(spdx, f"{verb} under {name}", key) for spdx, name, key in names for verb in _VERBS),
         *(Template(spdx, _GNU.format(name=name, version=version), key) for spdx, name, version, key in gnu),
         Template("MIT", _MIT, "sublicense"),
         Template("ISC", _ISC, "fee"),

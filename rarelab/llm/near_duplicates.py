@@ -75,10 +75,18 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows that :func:`near_duplicate_classes` keeps, with all their columns."""
-    classes = near_duplicate_classes(docs, similarity, key=key, text=text)
-    dropped = materialize(classes.where(~F.col("kept")).select("doc_id"))
-    return docs.alias("docs").join(dropped, F.col(f"docs.{quoted(key)}") == dropped["doc_id"], "anti")
+    """The rows that :func:`near_duplicate_classes` keeps, with all their columns.
+
+    Of rows that agree in key and text, only one stays. Rows without a key all stay.
+    """
+    classes = near_duplicate_classes(docs, similarity, key=key, text=text).groupBy("doc_id")
+    verdicts = classes.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
+    exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("n_rows") > 1))).alias("exceptions")
+    rows, same_key = docs.alias("docs"), F.col(f"docs.{quoted(key)}") == F.col("exceptions.doc_id")
+    single, repeated = rows.join(exceptions, same_key, "anti"), exceptions.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(rows.join(repeated, same_key, "semi").dropDuplicates([key, text]))
 
 
 def _candidates(distinct: DataFrame, similarity: Similarity) -> DataFrame:

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rarelab.functions.columns import column
 from rarelab.llm.batches import arrow_schema, binary_runs, record_batch, text_slices
 from rarelab.llm.bin_packing import first_fit_decreasing
-from rarelab.llm.tokens import ENCODED_BYTES, TextEncoder
+from rarelab.llm.tokens import ENCODED_BYTES, TextEncoder, keyed_texts
 from rarelab.operators.rows import with_copy_numbers
 
 SEQUENCE_TOKENS = 2048
@@ -51,8 +50,7 @@ def token_pieces(
                 }
                 yield record_batch(columns, schema)
 
-    texts = docs.select(column(key).cast("bigint").alias("doc_id"), column(text).cast("string").alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    return keyed_texts(docs, key, text).mapInArrow(cut, _PIECES)
 
 
 def group_count(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GROUP) -> int:

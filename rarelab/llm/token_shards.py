@@ -26,11 +26,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from rarelab.functions.columns import column
 from rarelab.llm.batches import arrow_schema, binary_runs, offsets_of, record_batch, text_slices
 from rarelab.llm.bin_packing import best_fit_decreasing
 from rarelab.llm.shard_files import PendingFile, ShardFolder, read_shards, write_shards
-from rarelab.llm.tokens import ENCODED_BYTES, TextEncoder
+from rarelab.llm.tokens import ENCODED_BYTES, TextEncoder, keyed_texts
 
 SEGMENTS_PER_BATCH = 1024
 
@@ -80,8 +79,7 @@ def write_token_shards(
             name = f"part-{TaskContext.get().partitionId():06d}-{number:04d}-{file.sha256.hexdigest()[:16]}.npy"
             yield file.commit(name) | {"n_sequences": len(shard.ids), "n_segments": len(lengths), "n_tokens": len(ids)}
 
-    texts = docs.select(column(key).cast("bigint").alias("doc_id"), column(text).cast("string").alias("text"))
-    return write_shards(texts, path, write, _TOTALS)
+    return write_shards(keyed_texts(docs, key, text), path, write, _TOTALS)
 
 
 def read_token_segments(spark: SparkSession, path: str) -> DataFrame:

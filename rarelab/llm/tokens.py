@@ -11,8 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rarelab.functions.columns import column
 from rarelab.llm.batches import binary_runs, flat_values, offsets_of
 from rarelab.llm.words import places_in_runs
 
@@ -25,6 +28,12 @@ STRINGS_PER_CALL = 256
 _WHITE_SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 
 
+def keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Just ``doc_id`` and ``text``, in which the replacement character stands for any bytes that are not UTF-8."""
+    valid = F.make_valid_utf8(column(text).cast("string"))
+    return docs.select(column(key).cast("bigint").alias("doc_id"), valid.alias("text"))
+
+
 class Pieces(NamedTuple):
     """Consecutive pieces of several texts' ids: ``offsets`` into ``ids``, and for each piece the number
     of its text, its start in that text, and the number of ids in that text."""
@@ -40,7 +49,8 @@ class TextEncoder:
     """Encodes texts with a ``tokenizers`` file, adds no special tokens, and closes each with ``end_id``.
 
     The file is read where the job is submitted, by default from the folder in ``TOKENIZER_DIR``, and
-    its content travels with the tasks. Any truncation or padding that it sets is ignored.
+    its content travels with the tasks. Any truncation or padding that it sets is ignored. Text that
+    spells one of its added tokens becomes that token, as it does in ``tokenizers`` itself.
     """
 
     def __init__(self, path: str | None = None, end_id: int = 1) -> None:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rarelab.sources.tables import local_table
 
 ODD_TEXTS = [
-    None, "", " \t\n\x0b\x0c\r ", "x", "One two", "one TWO", "É é ß İ", "a b c\x1cd", "😀 😀 😀 😀", "nul\0 nul",
-    "same line\nsame line\r\nsame line\n\n \n \n", "# * $ % & | < > <|endoftext|>  <|endoftext|>", "w" * 5000,
+    *(None, "", " \t\n\x0b\x0c\r ", "x", "One two", "one TWO", "É é ß İ", "a b c\x1cd", "😀 😀 😀 😀"),
+    *("nul\0 nul", "same line\nsame line\r\nsame line\n\n \n \n", "# * $ % & | < > <|endoftext|>  <|endoftext|>"),
+    "w" * 5000,
 ]
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -64,6 +64,7 @@ def test_all_notices_of_a_very_long_text_are_found(spark):
 
 
 def test_lookalikes_and_odd_texts_hold_no_license(spark):
+    # These notices are made up for the test.
     texts = ["Released under the Acme License.", "Licensed under the Apache License, Version 1.1", *ODD_TEXTS]
     docs = documents(spark, texts).withColumn("license", F.lit(7))
     assert {row[2:] == ([], None, 0.0) for row in scan_licenses(docs.drop("license")).collect()} == {True}

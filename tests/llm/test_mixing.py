@@ -42,7 +42,7 @@ def assert_meets_targets(rows):
 
 def test_caps_cascade_and_the_draw_ignores_partitioning(spark, no_broadcast):
     chance = random.Random(0)
-    counts = {"hot": 3000, "": 4, "Z": 150, "a": 300, "é": 60, "￿": 900, "😀": 500, None: 200}
+    counts = {"hot": 3000, "": 4, "Z": 150, "a": 300, "é": 60, "\uffff": 900, "😀": 500, None: 200}
     sources = [name for name, n in counts.items() for _ in range(n)]
     rows = [*((key, name, chance.randrange(100)) for key, name in enumerate(sources)), (-1, "wordless", 0)]
     sizes = local_table(spark, rows, SIZES)

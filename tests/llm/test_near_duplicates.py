@@ -95,7 +95,7 @@ def test_null_and_repeated_keys_other_columns_and_no_rows(spark):
     text, other = prose(0, 100), prose(1, 100)
     rows = [(1, text), (1, text), (2, edited(text, 0, 1)), (None, text), (None, text), (3, None), (4, None), (5, other)]
     docs = local_table(spark, rows, "doc_id bigint, text string").withColumns({"id": F.lit(0), "kept": F.lit(False)})
-    assert_same_rows(drop_near_duplicates(docs).collect(), [(*row, 0, False) for row in rows if row[0] != 2])
+    assert_same_rows(drop_near_duplicates(docs).collect(), [(*row, 0, False) for row in rows[1:] if row[0] != 2])
     assert drop_near_duplicates(docs.limit(0)).collect() == []
 
 

@@ -25,7 +25,7 @@ TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 PLAIN = Tokenizer.from_file(str(TOKENIZERS / "byte_bpe_50k.json"))
 ENCODER = TextEncoder()
 TEXTS = [*ODD_TEXTS, *(prose(n, n) for n in range(60)), prose("long", 20_000)]
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0  　'sa1.é😀<", " ", " ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u3000'sa1.é😀<", " ", " ", "'ll", "<|endoftext|>"]
 
 
 def ids_of(text):
@@ -99,6 +99,11 @@ def test_sequences_hold_every_id_once_whatever_the_partitioning(spark):
     pieces.unpersist()
 
 
+def test_bytes_that_are_not_utf8_are_encoded_as_the_replacement_character(spark):
+    [piece] = token_pieces(spark.sql("SELECT 1 AS doc_id, string(X'6120FF') AS text"), ENCODER).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == ids_of("a \ufffd")
+
+
 def test_copies_of_one_row_are_all_packed_and_spread_over_the_groups(spark):
     copies = spark.range(600, numPartitions=2).selectExpr("bigint(NULL) AS doc_id", "'the same text' AS text")
     groups = pack_pieces(token_pieces(copies, ENCODER), 6).groupBy(F.shiftright("sequence_id", 32)).count().collect()

@@ -13,6 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, edited, prose, save_tables
 
 # The last three columns are named like results of the stages' operators.
 DOCUMENTS = "doc_id bigint, text string, source string, kept string, score string, copies string"
+# All these texts, the spam included, are made up for the tests.
 CLEAN = {key: prose(key, 60 + 7 * key) for key in range(120)} | {120: prose("long", 3000)}
 SPAM = {key: "$$$ ".join(prose(key, key - 100).split()) for key in range(200, 240)}
 COPIES = {300: CLEAN[50], 301: edited(CLEAN[60], 0, 2)}

@@ -48,7 +48,8 @@ def test_each_rule_rejects_what_the_others_let_through(spark):
         f"{prose(1, 20)} {prose(2, 60)} {prose(1, 20)}": (False, True),
         f"{prose(3, 201)} {prose(4, 3000)} {prose(3, 201)}": (False, False),
     }
-    assert {row.text: (row.base_failed, row.kept) for row in judge_repetition(documents(spark, texts)).collect()} == texts
+    judged = judge_repetition(documents(spark, texts)).collect()
+    assert {row.text: (row.base_failed, row.kept) for row in judged} == texts
 
 
 def test_very_long_texts_are_measured_whole(spark):
