@@ -89,15 +89,19 @@ def count_classes_by(rows: DataFrame, label: str, by: str) -> dict[object, Class
     return {row[by]: ClassCounts.from_row(row) for row in class_balance(rows, label, [by]).collect()}
 
 
+def commonest_labels(rows: DataFrame, label: str) -> list[tuple[object, int]]:
+    """The two commonest non-null values with their counts, ties going by their text. A missing one is (None, 0)."""
+    values = rows.where(column(label).isNotNull()).groupBy(column(label).alias("value")).count()
+    leaders = values.orderBy(F.desc("count"), F.col("value").cast("string")).take(2)
+    return [*map(tuple, leaders), (None, 0), (None, 0)][:2]
+
+
 def classes_by_frequency(rows: DataFrame, label: str) -> tuple[object, object]:
     """For a label of unknown spelling: its commonest value as negative and the next as positive class.
 
-    Ties go by the values' text. On a balanced sample either class may come out on top, so name the
-    classes whenever they are known.
+    On a balanced sample either class may come out on top, so name the classes whenever they are known.
     """
-    values = rows.where(column(label).isNotNull()).groupBy(column(label).alias("value")).count()
-    leaders = [row.value for row in values.orderBy(F.desc("count"), F.col("value").cast("string")).take(2)]
-    negative, positive, *_ = *leaders, None, None
+    (negative, _), (positive, _) = commonest_labels(rows, label)
     return negative, positive
 
 

@@ -41,9 +41,10 @@ def held_out_auc(data: TrainingSet, score: Column) -> float | None:
     return roc_auc(data.side(TEST).rows.select("label", score.alias("score")), "score").first().auc
 
 
-def held_out_recall(data: TrainingSet, margin: Column) -> float | None:
-    """The share of the test side's positives with a probability above 0.5, or None if there are none."""
-    return data.side(TEST).rows.where(F.col("label") == 1).agg(F.avg((margin > 0).cast("int"))).first()[0]
+def held_out_quality(data: TrainingSet, margin: Column) -> tuple[float | None, float | None]:
+    """The exact AUC on the test side, and the share of its positives with a probability above 0.5."""
+    found = roc_auc(data.side(TEST).rows.select("label", margin.alias("score")), "score", cutoff=0.0).first()
+    return found.auc, found.true_positives / found.n_positive if found.n_positive else None
 
 
 def split_report(data: TrainingSet, score: Column) -> DataFrame:

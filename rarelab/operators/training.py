@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from rarelab.functions.columns import all_finite, binary_label, column, quoted
-from rarelab.operators.balance import CLASSES, ClassCounts, class_tally, class_weight
+from rarelab.operators.balance import CLASSES, ClassCounts, class_tally, class_weight, commonest_labels
 from rarelab.operators.dictionary import CategoryDictionary
 from rarelab.operators.features import FeatureRoles, feature_array, model_inputs
 from rarelab.operators.rows import require_columns, with_copy_numbers
@@ -76,7 +76,7 @@ class TrainingSet:
         elif split is not None:
             rows = rows.withColumn("split", F.when(split, TRAIN).otherwise(TEST))
         sides = SPLITS if "split" in rows.columns else ()
-        is_malformed = F.col(MALFORMED) if MALFORMED in rows.columns else F.lit(False)
+        is_malformed = _is_malformed(rows)
         rows = rows.withColumn("label", F.when(~is_malformed, F.col("label")))
 
         tallies = [F.count_if(is_malformed).alias("n_malformed"), class_tally("label", F.lit(True)).alias("all")]
@@ -88,8 +88,7 @@ class TrainingSet:
         else:
             found = rows.agg(*tallies).first()
         counts = ClassCounts(*found["all"])
-        if found["n_malformed"]:
-            log.warning("%d CSV records are malformed and left out", found["n_malformed"])
+        _report_malformed(found["n_malformed"])
         labelled = rows.drop(MALFORMED).where(F.col("label").isNotNull())
         return cls(labelled, roles, counts, {side: ClassCounts(*found[side]) for side in sides})
 
@@ -166,6 +165,28 @@ def mixed_training_set(
     return _reported(TrainingSet.of(labelled, roles, split, store=store))
 
 
+def minority_training_set(
+    rows: DataFrame, roles: FeatureRoles, label: str, *, known_classes: Sequence[tuple[object, object]] = ()
+) -> tuple[TrainingSet, object]:
+    """A stored :func:`mixed_training_set` for a label of unknown spelling, and the value that became class 1.
+
+    The classes are the label's two commonest values. The rarer is class 1, unless ``known_classes``
+    lists the two the other way round. The source is read only once.
+    """
+    require_columns(rows, [label], "label")
+    is_malformed, while_writing = _is_malformed(rows), Observation()
+    watched = rows.observe(while_writing, F.count("*").alias("n_rows"), F.count_if(is_malformed).alias("n_malformed"))
+    raw_label = F.when(~is_malformed, column(label)).alias("label")
+    stored = materialize(watched.select(*model_inputs(rows, roles), raw_label))
+    classes, sizes = zip(*commonest_labels(stored, "label"))
+    if classes[::-1] in known_classes:
+        classes, sizes = classes[::-1], sizes[::-1]
+    _report_malformed(while_writing.get["n_malformed"])
+    labelled = stored.withColumn("label", binary_label(F.col("label"), *classes)).where(F.col("label").isNotNull())
+    counts = ClassCounts(*sizes, while_writing.get["n_rows"] - sum(sizes))
+    return _reported(TrainingSet(labelled, roles, counts)), classes[1]
+
+
 def assemble_by_position(rows: DataFrame) -> DataFrame:
     """Take an all-numeric table's last column as ``label`` and all others as ``features``.
 
@@ -178,6 +199,15 @@ def assemble_by_position(rows: DataFrame) -> DataFrame:
     return rows.where(complete).select(feature_array(features), column(label).cast("double").alias("label"))
 
 
+def _is_malformed(rows: DataFrame) -> Column:
+    return F.col(MALFORMED) if malformed_flag(rows) else F.lit(False)
+
+
+def _report_malformed(n_malformed: int) -> None:
+    if n_malformed:
+        log.warning("%d CSV records are malformed and left out", n_malformed)
+
+
 def _reported(data: TrainingSet) -> TrainingSet:
     _report_left_out(data.counts.n_unlabelled, data.counts.n_labelled)
     return data

@@ -8,20 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.functions.columns import quoted
-from rarelab.operators.balance import classes_by_frequency
 from rarelab.operators.coefficients import signed_coefficients
-from rarelab.operators.evaluation import held_out_auc, held_out_recall
+from rarelab.operators.evaluation import held_out_quality
 from rarelab.operators.features import FeatureRoles
 from rarelab.operators.linear import fit_logistic, margin_or_null
 from rarelab.operators.rows import require_known
 from rarelab.operators.sampling import SAMPLE_ID, TRAIN
-from rarelab.operators.training import RandomSplit, mixed_training_set
-from rarelab.runtime import in_parallel
-from rarelab.sources.csv_files import malformed_flag, read_csv, write_report
-from rarelab.sources.folders import freeing_intermediates, materialize, require_absent
+from rarelab.operators.training import RandomSplit, minority_training_set
+from rarelab.sources.csv_files import read_csv, write_report
+from rarelab.sources.folders import freeing_intermediates, require_absent
 
 TRAIN_SHARE = 0.7
 SPLIT_SEED = 12345
+ZERO_AND_ONE = (("0", "1"), ("0.0", "1.0"))
 
 
 @freeing_intermediates()
@@ -65,13 +64,10 @@ def train_event_model(
     # Stacked samples repeat nearly every row of the rare class, and such copies must never be parted.
     split = RandomSplit(TRAIN_SHARE, seed, keys=roles.names if SAMPLE_ID in rows.columns else ())
 
-    parsed = materialize(rows.select(*map(quoted, [*roles.names, label]), *malformed_flag(rows)))
-    usual, event = classes_by_frequency(parsed, label)
-    if keep_zero_one and (usual, event) in (("1", "0"), ("1.0", "0.0")):
-        usual, event = event, usual
-    data = mixed_training_set(parsed, roles, label, classes=(usual, event)).encode().divide(split)
+    labelled, event = minority_training_set(rows, roles, label, known_classes=ZERO_AND_ONE if keep_zero_one else ())
+    data = labelled.encode().divide(split)
     model = fit_logistic(data.side(TRAIN), weighted=weighted, features=features_column)
-    auc, recall = in_parallel(spark, lambda judge: judge(data, margin_or_null(model)), [held_out_auc, held_out_recall])
+    auc, recall = held_out_quality(data, margin_or_null(model))
     report = signed_coefficients(spark, model, top_n).select(
         "*",
         F.lit(event).cast("string").alias("positive_value"),
