@@ -65,7 +65,9 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
     """Consecutive ranges of whole texts, each of at most ``max_bytes`` plus its last text."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)[:-1]
     cuts = np.flatnonzero(np.diff(starts // max_bytes)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    # Python workers outlive their tasks, and would each hold on to their peak memory while idle.
+    pa.default_memory_pool().release_unused()
 
 
 def measures(text: Column, measure: Measure, ddl: str, slice_bytes: int = SLICE_BYTES) -> Column:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,8 +21,9 @@ from rarelab.llm.batches import binary_runs, flat_values, offsets_of
 from rarelab.llm.words import places_in_runs
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# The more text is encoded at once, the more of its words are repeats that need no encoding.
-ENCODED_BYTES = 16 << 20
+ENCODED_BYTES = 2 << 20
+# A task remembers the ids of the words it meets until they fill this much. By then it has met all frequent ones.
+REMEMBERED_BYTES = 8 << 20
 WORDS_PER_STRING = 64
 STRINGS_PER_CALL = 256
 # The first bytes of all white space characters in UTF-8, ASCII separators included.
@@ -60,6 +62,8 @@ class TextEncoder:
         self._word_leads = _word_leads(spec)
         highest = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if highest < 2**16 else "<u4")
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.large_list(pa.from_numpy_dtype(self.dtype)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offset among them. Null is the empty text."""
@@ -104,15 +108,27 @@ class TextEncoder:
         return np.concatenate(ids), offsets_of(lengths)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The same ids, but each distinct word is encoded only once."""
+        """The same ids, without encoding a word again each time it recurs."""
         data, text_offsets = flat_values(texts, np.uint8)
         is_cut = self._word_starts(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_runs(data, cuts).dictionary_encode()
-        spelled = self._encode_distinct(words.dictionary).take(words.indices)
+        spelled = self._look_up(words.dictionary).take(words.indices)
         return spelled.values.to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each of these distinct words, from memory where possible."""
+        matches = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._known_ids, self._encode_distinct(new_words)])
+        if self._known_words.nbytes < REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+        return ids.take(places)
+
     def _encode_distinct(self, words: pa.Array) -> pa.Array:
         """The list of ids of each word. Words are encoded in strings of many, and told apart by their bytes."""
         data, offsets = flat_values(words, np.uint8)
