@@ -28,7 +28,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that resemble those among them that ``labels`` marks as bad. Without labels, all stay."""
-    model = learn_quality(document_statistics(docs), read_table(spark, sf_dir, "labels"))
+    # Measuring and summing in one task would take two Python workers per core.
+    model = learn_quality(materialize(document_statistics(docs)), read_table(spark, sf_dir, "labels"))
     scored = with_quality_scores(_boxed(docs), model)
     return _unboxed(scored.where(F.col("score") >= QUALITY_THRESHOLD), docs)
 
