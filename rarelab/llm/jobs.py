@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelab.llm.discriminant import QualityModel, document_statistics, fit_quality_model, quality_score
+from rarelab.llm.fingerprints import Fingerprinter
 from rarelab.llm.language_model import score_documents, train_language_model
 from rarelab.llm.licenses import scan_licenses
 from rarelab.llm.mixing import cyclic_weights, document_sizes, plan_mix, with_copies
@@ -127,5 +128,11 @@ def source_mix(
     return counted.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str, bins: int = 256, bits: int = 4) -> DataFrame:
+    """A compact fingerprint of each document, to tell later how much a new version of it has changed."""
+    fingerprint = Fingerprinter(bins, bits).fingerprint(F.col("text"))
+    return _texts(spark, data_dir).select("doc_id", fingerprint.alias("fingerprint"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

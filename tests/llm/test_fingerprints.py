@@ -4,9 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rarelab.cli import build_parser, jobs_in, main
+from rarelab.llm import jobs
 from rarelab.llm.fingerprints import Fingerprinter
 from rarelab.llm.words import Words
 from rarelab.sources.tables import local_table
+from tests.datasets import read_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, shingles_of, texts_array, words_of
 
 
@@ -57,3 +60,11 @@ def test_a_missing_fingerprint_has_no_likeness(spark):
     prints = documents(spark, ["x"]).select(fingerprinter.fingerprint(F.col("text")).alias("print"))
     likeness = fingerprinter.likeness(F.col("print"), F.lit(None).cast("binary"))
     assert prints.select(F.length("print"), likeness).collect() == [(128, None)]
+
+
+def test_the_command_saves_equal_fingerprints_for_equal_texts(spark, usual_dir, output):
+    command = ["document_fingerprints", "--data-dir", usual_dir, "--bins", "64", "--save", output, "--show", "0"]
+    main(command, build_parser(jobs_in(jobs)))
+    prints, rows = dict(spark.read.parquet(output).collect()), read_rows(usual_dir, "documents")
+    assert len({(row["text"], prints[row["doc_id"]]) for row in rows}) == len({row["text"] for row in rows}) < len(rows)
+    assert set(map(len, prints.values())) == {32}
