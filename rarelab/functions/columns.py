@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -24,6 +25,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """A long list as a literal. As JSON it reaches Spark in one call, and is parsed once when the query is planned."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -9,8 +9,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rarelab.functions.columns import column, quoted, unsigned_zero
+from rarelab.functions.columns import column, constant_array, unsigned_zero
 
 # An edge may be off by this part of a bin.
 EDGE_ERROR = 0.1
@@ -26,8 +27,10 @@ def quantile_edges(rows: DataFrame, names: Sequence[str], n_bins: int) -> dict[s
         raise ValueError(f"there must be at least two bins, not {n_bins}")
     if not names:
         return {}
-    steps = [step / n_bins for step in range(1, n_bins)]
-    found = rows.approxQuantile([quoted(name) for name in names], steps, EDGE_ERROR / n_bins)
+    steps = constant_array([step / n_bins for step in range(1, n_bins)], "double")
+    accuracy = round(n_bins / EDGE_ERROR)
+    sketched = rows.agg(*(F.approx_percentile(column(name).cast("double"), steps, accuracy) for name in names))
+    found = [quantiles or [] for quantiles in sketched.collect()[0]]
     edges = {}
     for name, quantiles in zip(names, found, strict=True):
         below_common = [math.nextafter(value, -math.inf) for value, n in Counter(quantiles).items() if n > 1]

@@ -6,7 +6,6 @@ have more values than one process can hold.
 
 from __future__ import annotations
 
-import json
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rarelab.functions.columns import category_or_missing, column, quoted
+from rarelab.functions.columns import category_or_missing, column, constant_array, quoted
 from rarelab.operators.joins import KeyPair, left_join
 from rarelab.operators.ordering import with_position
 from rarelab.operators.rows import require_columns, with_opaque_columns
@@ -122,7 +121,5 @@ def _most_frequent(rows: DataFrame, features: Sequence[str], n: int) -> DataFram
 
 def _place_in(categories: Sequence[str], value: Column) -> Column:
     """The value's index in the list, or the list's length. Frequent values are found first."""
-    # As JSON the list reaches Spark in one call, and is parsed once when the query is planned.
-    listed = F.from_json(F.lit(json.dumps(categories)), "array<string>")
-    place = F.array_position(listed, category_or_missing(value))
+    place = F.array_position(constant_array(categories, "string"), category_or_missing(value))
     return F.pmod(place - 1, F.lit(len(categories) + 1)).cast("int")

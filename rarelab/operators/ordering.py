@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from rarelab.functions.columns import column
+from rarelab.functions.columns import column, constant_array
 from rarelab.sources.folders import materialize
 
 
@@ -29,9 +28,8 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     ranges = sorted(numbered.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in ranges), initial=0)
     shifts = {number: start - first for (number, first, _), start in zip(ranges, starts)}
-    # As JSON the list reaches Spark in one call, and is parsed once when the query is planned.
-    listed = json.dumps([shifts.get(number) for number in range(max(shifts, default=0) + 1)])
-    shift = F.from_json(F.lit(listed), "array<bigint>")[F.col("_range")]
+    listed = [shifts.get(number) for number in range(max(shifts, default=0) + 1)]
+    shift = constant_array(listed, "bigint")[F.col("_range")]
     return numbered.withColumn("position", F.col("_serial") + shift).drop("_range", "_serial")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rarelab.functions.columns import column, unsigned_zero
 from rarelab.operators.bins import quantile_edges, with_bins
 
-BANDS_PER_BIN = 8
+BANDS_PER_BIN = 4
 
 
 def split_thresholds(rows: DataFrame, names: Sequence[str], n_bins: int) -> dict[str, list[float]]:

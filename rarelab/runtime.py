@@ -16,6 +16,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM does not compile longer methods, so Spark should rather generate several short ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A table that is stored by split or by sample then need not be sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # No job adds jars to its session. A class loader per session would only slow down compiling generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each expression makes planning over wide tables slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
