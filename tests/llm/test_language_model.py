@@ -21,7 +21,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, save_tables, words_of
 COUNTS = np.array([5.0, 40, 20, 9, 5, 3, 2, 1, 1])
 NETWORK = GatedNetwork.for_counts(COUNTS, hidden=3, n_classes=4)
 VECTOR = np.random.default_rng(0).normal(size=len(NETWORK.initial(COUNTS, 0)))
-TWO_SHARDS = Training(stages=2, shard_tokens=20_000)
+TWO_SHARDS = Training(shard_tokens=40_000)
 
 
 def log_likelihood_by_hand(symbols):
@@ -84,7 +84,7 @@ def test_the_model_remembers_distant_words_whatever_the_partitioning(spark):
     # The last word of each clause is settled by its first, three words earlier.
     chance = np.random.default_rng(3)
     clauses = ["cats sit and purr", "dogs sit and bark"]
-    docs = documents(spark, [" ".join(chance.choice(clauses, 50)) for _ in range(300)])
+    docs = documents(spark, [" ".join(chance.choice(clauses, 50)) for _ in range(1200)])
     vocabulary = count_words(docs)
     encoded = encode_documents(docs, vocabulary)
     model, again = (train_language_model(rows, vocabulary, TWO_SHARDS) for rows in (encoded, encoded.repartition(3)))
