@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarelab.sources.folders import materialize
 
+LINKS_PER_TASK = 500_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For links between the ids in two columns, each ``id`` with the smallest id it reaches, its ``root``.
 
-    Roots themselves are not listed. In each pass every id takes its smallest neighbour as parent; the link
-    to the parent then skips to the grandparent, and any other link moves to the parents of its two ends.
+    Roots themselves are not listed. Tasks first turn the links they hold into stars, about
+    ``links_per_task`` at a time, which saves the passes that short paths would take.
+
+    In each pass every id takes its smallest neighbour as parent; the link to the parent then skips to
+    the grandparent, and any other link moves to the parents of its two ends.
     Paths halve, links never multiply, and no neighbourhood is gathered. Each pass is stored, which cuts
     the lineage and lets Spark split the join on a root with very many links.
     """
     edges = links.select(F.greatest(*links.columns).alias("id"), F.least(*links.columns).alias("root"))
-    edges = materialize(edges.where(F.col("id") != F.col("root")).distinct())
+    edges = materialize(edges.where(F.col("id") != F.col("root")))
+    gathered = edges.coalesce(1 + edges.count() // links_per_task)
+    edges = materialize(gathered.mapInArrow(partial(_contract, links_per_task), "id bigint, root bigint"))
     while True:
         parents = materialize(edges.groupBy("id").agg(F.min("root").alias("parent")))
         looked_up = edges.join(parents, "id").join(parents.toDF("root", "beyond"), "root", "left")
@@ -29,3 +41,27 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stored.where(F.col("id") != F.col("root")).drop("has_moved")
         if stored.where(F.col("has_moved") & (F.col("id") != F.col("root"))).isEmpty():
             return edges
+
+
+def _contract(max_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(np.column_stack([batch["id"], batch["root"]]).astype(np.int64))
+        if sum(map(len, held)) >= max_links:
+            yield _stars(np.concatenate(held))
+            held = []
+    if held:
+        yield _stars(np.concatenate(held))
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    """Link each id straight to the smallest one that it reaches through these links."""
+    ids, ends = np.unique(links, return_inverse=True)
+    ends, parents = ends.reshape(links.shape), np.arange(len(ids))
+    while len(ends):
+        np.minimum.at(parents, ends.max(axis=1), ends.min(axis=1))
+        while (parents[parents] != parents).any():
+            parents = parents[parents]
+        ends = parents[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    return pa.record_batch({"id": ids, "root": ids[parents]}).filter(ids != ids[parents])

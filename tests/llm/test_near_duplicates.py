@@ -35,13 +35,15 @@ def classes_by_hand(texts, similarity):
     return [(key, len(sets[key]), root, key == root) for key, root in roots_by_hand(range(len(texts)), links).items()]
 
 
-def test_components_of_long_paths_stars_and_random_links(spark):
+@pytest.mark.parametrize("links_per_task", [1, 1000])
+def test_components_of_long_paths_stars_and_random_links(spark, links_per_task):
     chance = random.Random(0)
     path = chance.sample(range(200), 200)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(300, 400)), (5, 5)]
     links += [(chance.randrange(1000, 1300), chance.randrange(1000, 1300)) for _ in range(200)]
     roots = roots_by_hand({node for link in links for node in link}, links)
-    found = connected_components(local_table(spark, links, "a bigint, b bigint")).collect()
+    scattered = local_table(spark, links, "a bigint, b bigint").repartition(8)
+    found = connected_components(scattered, links_per_task).collect()
     assert sorted(found) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
