@@ -11,11 +11,12 @@ Labels are 1 and 0. Rows with any other label, or with a null or NaN score, are
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rarelab.functions.columns import column, unsigned_zero
+from rarelab.functions.columns import column, constant_array, unsigned_zero
 from rarelab.operators.bins import quantile_edges, with_bins
 from rarelab.operators.rows import probe, with_opaque_columns
 from rarelab.runtime import shuffle_partitions
@@ -65,14 +66,54 @@ def binned_roc_auc(
 def roc_curve(rows: DataFrame, score: str, label: str = "label") -> DataFrame:
     """One point per distinct score: the rows of each class at or above that ``threshold``, and their rates."""
     banded = _banded(rows, score, label, by=())
-    above, n_positive, n_negative = [], 0, 0
+    *starts, end = _band_starts(banded)
+    return _curve_points(banded, starts, end)
+
+
+def best_thresholds(rows: DataFrame, score: str, budgets: Sequence[float], label: str = "label") -> DataFrame:
+    """For each allowed false positive rate, ``max_fpr``, the lowest point of the :func:`roc_curve` within it.
+
+    A budget that even the highest score exceeds has no row. Only two bands per budget are shuffled and
+    traced: the last that starts within it and, in case that one's first point is beyond it, the one before.
+    """
+    banded = _banded(rows, score, label, by=())
+    *starts, end = _band_starts(banded)
+    deciding = set()
+    for budget in budgets if end.negatives_above else ():
+        deciding.update([start for start in starts if start.negatives_above / end.negatives_above <= budget][-2:])
+    max_fpr = F.explode(constant_array([float(budget) for budget in budgets], "double"))
+    within = banded.where(F.col("band").isin([start.band for start in deciding]))
+    allowed = _curve_points(within, sorted(deciding), end).withColumn("max_fpr", max_fpr)
+    # Counts and rates only grow as the threshold falls, so these extremes all belong to one point.
+    grown = (F.max(name).alias(name) for name in ("true_positives", "false_positives", "tpr", "fpr"))
+    return (
+        allowed.where(F.col("fpr") <= F.col("max_fpr"))
+        .groupBy("max_fpr")
+        .agg(F.min("threshold").alias("threshold"), *grown)
+        .withColumn("precision", F.col("true_positives") / (F.col("true_positives") + F.col("false_positives")))
+    )
+
+
+class _BandStart(NamedTuple):
+    """The rows of each class that score above a band."""
+
+    band: int
+    positives_above: int
+    negatives_above: int
+
+
+def _band_starts(banded: DataFrame) -> list[_BandStart]:
+    """Where the curve enters each band, from the highest down, and lastly where it ends."""
+    starts, n_positive, n_negative = [], 0, 0
     for band in sorted(_tally(banded, ["band"]).collect(), reverse=True):
-        above.append((band.band, n_positive, n_negative))
+        starts.append(_BandStart(band.band, n_positive, n_negative))
         n_positive, n_negative = n_positive + band.n_positive, n_negative + band.n_negative
-    one_per_band = local_table(
-        rows.sparkSession, above, "band int, positives_above bigint, negatives_above bigint"
-    )
+    return [*starts, _BandStart(-1, n_positive, n_negative)]
+
 
+def _curve_points(banded: DataFrame, starts: Sequence[_BandStart], end: _BandStart) -> DataFrame:
+    """The points of the curve within these bands."""
+    one_per_band = local_table(banded.sparkSession, starts, "band int, positives_above bigint, negatives_above bigint")
     downwards = Window.partitionBy("band").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
     return (
         _tally(banded, ["band", "score"])
@@ -82,24 +123,8 @@ def roc_curve(rows: DataFrame, score: str, label: str = "label") -> DataFrame:
             (F.col("positives_above") + F.sum("n_positive").over(downwards)).alias("true_positives"),
             (F.col("negatives_above") + F.sum("n_negative").over(downwards)).alias("false_positives"),
         )
-        .withColumn("tpr", F.try_divide("true_positives", F.lit(n_positive)))
-        .withColumn("fpr", F.try_divide("false_positives", F.lit(n_negative)))
-    )
-
-
-def best_thresholds(curve: DataFrame, budgets: Sequence[float]) -> DataFrame:
-    """For each allowed false positive rate, ``max_fpr``, the lowest point of a :func:`roc_curve` within it.
-
-    A budget that even the highest score exceeds has no row.
-    """
-    allowed = curve.withColumn("max_fpr", F.explode(F.lit([float(budget) for budget in budgets])))
-    # Counts and rates only grow as the threshold falls, so these extremes all belong to one point.
-    grown = (F.max(name).alias(name) for name in ("true_positives", "false_positives", "tpr", "fpr"))
-    return (
-        allowed.where(F.col("fpr") <= F.col("max_fpr"))
-        .groupBy("max_fpr")
-        .agg(F.min("threshold").alias("threshold"), *grown)
-        .withColumn("precision", F.col("true_positives") / (F.col("true_positives") + F.col("false_positives")))
+        .withColumn("tpr", F.try_divide("true_positives", F.lit(end.positives_above)))
+        .withColumn("fpr", F.try_divide("false_positives", F.lit(end.negatives_above)))
     )
 
 

@@ -82,7 +82,7 @@ def payment_alert_thresholds(
     budgets: Sequence[float] = (0.001, 0.01, 0.05),
 ) -> DataFrame:
     """The margin from which to alert if only a given share of honest payments may be held up, and what it catches."""
-    return best_thresholds(roc_curve(_scored_payments(spark, data_dir, model), "margin", LABEL), budgets)
+    return best_thresholds(_scored_payments(spark, data_dir, model), "margin", budgets, LABEL)
 
 
 def payment_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from rarelab.operators.bins import quantile_edges, with_bins
-from rarelab.operators.roc import binned_roc_auc, roc_auc, roc_curve
+from rarelab.operators.roc import best_thresholds, binned_roc_auc, roc_auc, roc_curve
 from rarelab.runtime import session_settings
 from rarelab.sources.tables import local_table
 from tests.checking import assert_same_rows, pairwise_auc
@@ -54,6 +54,20 @@ def test_curve_counts_the_rows_at_or_above_each_score(spark, name):
     assert_same_rows(roc_curve(local_table(spark, CASES[name], "score double, label int"), "score").collect(), expected)
 
 
+@pytest.mark.parametrize("name", CASES)
+def test_best_thresholds_are_the_lowest_scores_within_each_budget(spark, name):
+    rows, budgets = rankable(CASES[name]), [0.0, 0.05, 0.3, 0.5, 1.0]
+    negatives = [score for score, label in rows if label == 0]
+    rates = {score: sum(other >= score for other in negatives) / len(negatives) for score, _ in rows}
+    expected = []
+    for budget in budgets:
+        if within := [score for score, rate in rates.items() if rate <= budget]:
+            alerted = [label for score, label in rows if score >= min(within)]
+            expected.append((budget, min(within), alerted.count(1), alerted.count(0)))
+    found = best_thresholds(local_table(spark, CASES[name], "score double, label int"), "score", budgets)
+    assert_same_rows(found.select("max_fpr", "threshold", "true_positives", "false_positives").collect(), expected)
+
+
 def test_auc_agrees_with_spark_ml_and_ignores_a_monotonic_change(spark):
     scored = local_table(spark, CASES["hot score"], "score double, label int")
     expected = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)
