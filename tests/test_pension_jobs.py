@@ -283,6 +283,20 @@ def test_corrected_risks_add_up_to_the_deaths(spark, usual_dir):
         assert band.risk_from <= band.expected_deaths / band.n_rows < max(2 * band.risk_from, 0.005)
 
 
+def test_risk_bands_match_the_ensemble_shifted_to_the_cohorts_odds(spark, usual_dir):
+    ids, x, y = training_rows(usual_dir)
+    held_by = {row[:2]: row.g_ids for row in models.pension_sample_ensemble(spark, usual_dir).collect()}
+    members = [np.array([sample in held_by[key] for key in ids]) for sample in range(4)]
+    coefficients, intercepts = map(np.array, zip(*(newton_logistic(x[held], y[held]) for held in members)))
+    odds = np.exp(x @ coefficients.T + intercepts) * y.mean() / (1 - y.mean())
+    risks = (odds / (1 + odds)).mean(axis=1)
+    bounds = np.array([0.0, 0.005, 0.01, 0.02, 0.04, 0.08, 0.16, 0.32, 0.64])
+    lower = bounds[np.searchsorted(bounds, risks, "right") - 1]
+    bands = {bound: lower == bound for bound in np.unique(lower)}
+    expected = [(bound, held.sum(), risks[held].sum(), y[held].sum()) for bound, held in bands.items()]
+    assert_same_rows(models.pension_risk_calibration(spark, usual_dir).collect(), expected, tolerance=1e-4)
+
+
 def test_cross_validation_matches_a_fit_per_fold_of_clients(spark, usual_dir):
     ids, x, y = training_rows(usual_dir)
     draws = cohort.pension_cohort(spark, usual_dir).select(*ROW_IDS, keyed_draw("fold", 5, ["client_key"])).collect()
