@@ -98,11 +98,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     decides how rows are spread and never which rows a join returns, so an old one is safe to use.
     """
     counts = rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_n_rows"))
-    n_pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    piece_rows = counts.agg(F.greatest(F.sum("_n_rows") / n_pieces, F.lit(MIN_PIECE_ROWS))).scalar()
-    hot = counts.select(*map(quoted, keys), F.ceil(F.col("_n_rows") / piece_rows).alias("_pieces"))
     # Both sides of the join must see the very same list, so it is fixed here and not recomputed.
-    return evaluated(hot.where(F.col("_pieces") > 1)).where(all_present(keys))
+    return evaluated(hot_keys_by_count(counts, keys, "_n_rows")).where(all_present(keys))
+
+
+def hot_keys_by_count(counts: DataFrame, keys: Sequence[str], n_rows: str) -> DataFrame:
+    """The list of :func:`hot_keys` without a pass over the rows, from a stored table of each key's ``n_rows``."""
+    n_pieces = PIECES_PER_TASK * shuffle_partitions(counts.sparkSession)
+    piece_rows = counts.agg(F.greatest(F.sum(column(n_rows)) / n_pieces, F.lit(MIN_PIECE_ROWS))).scalar()
+    pieces = counts.select(*map(quoted, keys), F.ceil(column(n_rows) / piece_rows).alias("_pieces"))
+    return pieces.where(F.col("_pieces") > 1)
 
 
 def with_likely_keys(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
