@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rarelab.functions.columns import quoted
 from rarelab.functions.draws import keyed_draw
 from rarelab.llm.words import word_count
-from rarelab.operators.joins import KeyPair, left_join
+from rarelab.operators.joins import KeyPair, hot_keys_by_count, left_join
 from rarelab.operators.ordering import with_position
 from rarelab.runtime import shuffle_partitions
 from rarelab.sources.folders import materialize
@@ -35,7 +35,7 @@ def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def plan_mix(
     sizes: DataFrame, weights: DataFrame, *, budget_share: float = 1.0, max_epochs: float = 3.0, seed: int = 0
 ) -> DataFrame:
-    """Per source: its ``source_size``, ``weight`` and ``target``, and how its documents meet that target.
+    """Per source: its ``n_documents``, ``source_size``, ``weight`` and ``target``, and how that target is met.
 
     The sources share ``budget_share`` of all words by weight. A target stops at ``max_epochs`` times its
     source's size and the excess goes to the others, again by weight; if all are full, the rest of the
@@ -51,11 +51,12 @@ def plan_mix(
     drawn = sizes.select(_source_key(), "source", "size", _draw(F.lit(seed)).alias("draw")).withColumn(
         "band", F.floor(F.col("draw") * 16 * shuffle_partitions(sizes.sparkSession))
     )
-    bands = materialize(drawn.groupBy("_source", "source", "band").agg(F.sum("size").alias("band_size")))
+    totals = F.count("*").alias("n_documents"), F.sum("size").alias("band_size")
+    bands = materialize(drawn.groupBy("_source", "source", "band").agg(*totals))
     given = weights.groupBy(_source_key()).agg(F.sum("weight").alias("weight"))
     sources = materialize(
         bands.groupBy("_source", "source")
-        .agg(F.sum("band_size").alias("source_size"))
+        .agg(F.sum("n_documents").alias("n_documents"), F.sum("band_size").alias("source_size"))
         .join(given, "_source", "left")
         .withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
     )
@@ -73,8 +74,9 @@ def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``source_size``, ``target`` and how many ``copies`` the mix takes, replacing columns of these names."""
     rule = F.struct("source_size", "target", "whole_epochs", "cutoff", "seed").alias("rule")
     rows = docs.drop("source_size", "target", "copies").select(F.struct("*").alias("row"), "doc_id", _source_key())
-    pairs = [KeyPair("_source", "_source")]
-    joined = left_join(rows, plan.select(_source_key(), rule), pairs, fact_id="doc_id", unique=True)
+    rules, pairs = plan.select(_source_key(), rule), [KeyPair("_source", "_source")]
+    hot_sources = hot_keys_by_count(plan.select(_source_key(), "n_documents"), ["_source"], "n_documents")
+    joined = left_join(rows, rules, pairs, fact_id="doc_id", unique=True, hot_in_facts=hot_sources)
     once_more = F.when(_draw(F.col("rule.seed")) <= F.col("rule.cutoff"), 1).otherwise(0)
     copies = F.coalesce(F.col("rule.whole_epochs") + once_more, F.lit(0))
     return joined.select("row.*", "rule.source_size", "rule.target", copies.alias("copies"))

@@ -54,6 +54,15 @@ def test_caps_cascade_and_the_draw_ignores_partitioning(spark, no_broadcast):
     assert set(with_copies(sizes, plan_mix(sizes, weights, seed=1)).collect()) != set(mixed)
 
 
+def test_a_hot_source_is_spread_by_the_plans_own_counts(spark, no_broadcast):
+    sizes = spark.range(6000).selectExpr("id AS doc_id", "IF(id % 10 > 0, 'hot', 'cold') AS source", "7L AS size")
+    plan = plan_mix(sizes, cyclic_weights(sizes, [1]))
+    assert dict(plan.select("source", "n_documents").collect()) == {"hot": 5400, "cold": 600}
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = with_copies(sizes, plan).groupBy(F.spark_partition_id()).agg(F.count("target").alias("n")).collect()
+    assert sum(row.n for row in per_task) == 6000 and max(row.n for row in per_task) < 2500
+
+
 def test_unweighted_sources_get_nothing_and_full_ones_leave_budget_unused(spark):
     sizes = local_table(spark, [(n, "ab"[n % 2], 10) for n in range(20)], SIZES)
     weights = local_table(spark, [("a", 1.0), ("absent", 9.0)], "source string, weight double")
