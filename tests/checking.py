@@ -11,16 +11,13 @@ import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tests.datasets import TABLES
-
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.sql(sql)
 
 
