stream_cohort_labelling: build no key filter from a large batch

Symptom: Catching up on ten times the payroll shuffled 11.4 times the bytes, and the broadcast grew with the batch.
Evidence: On 561,012 payroll rows the Bloom filter of the batch's keys took 4.8 MB of shuffle and a 4.2 MB broadcast, and still let 53,615 of 56,000 clients through.
Fix: with_likely_keys passes all rows with a key when the wanted table is known to be over three times their size. Small batches and sources of unknown size are filtered as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 428 -> 355 s, shuffle 0.66 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 0.76 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 187 -> 187 MB; at 6 GB of input CPU 1314 -> 950 s, shuffle 4.01 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 17.60 -> 4.56 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 220 -> 220 MB; with hot keys, at 1 GB of input CPU 416 -> 388 s, shuffle 0.66 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 0.77 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 187 -> 187 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarelab.functions.columns import all_present, column, quoted
-from rarelab.runtime import estimated_bytes, fits_broadcast, shuffle_partitions
+from rarelab.runtime import estimated_bytes, fits_broadcast, is_much_larger, shuffle_partitions
 from rarelab.sources.tables import evaluated
 
 # A hot key is cut into pieces of this fraction of a task's fair share of rows.
@@ -111,18 +111,22 @@ def hot_keys_by_count(counts: DataFrame, keys: Sequence[str], n_rows: str) -> Da
 
 
 def with_likely_keys(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """All rows whose key occurs in the same column of ``wanted``, and a few others, without shuffling them.
+    """All rows whose key occurs in the same column of ``wanted``, and some others, without shuffling them.
 
     The keys go into a Bloom filter of ``FILTER_WORDS`` words at most, so the broadcast is bounded however
-    many there are. Beyond some tens of millions it merely lets more rows through.
+    many there are. Beyond some tens of millions it merely lets more rows through. If ``wanted`` is much
+    larger than ``rows``, gathering its keys costs about as much as it could save, so all rows with a key pass.
     """
+    keyed = rows.where(column(key).isNotNull())
+    if is_much_larger(wanted, rows):
+        return keyed
     digest = F.xxhash64(column(key).try_cast(rows.schema[key].dataType))
     word = F.shiftrightunsigned(digest, 24) % FILTER_WORDS
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), _six_bits(digest, place)) for place in range(4))
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.where(column(key).isNotNull()).join(F.broadcast(words), has_bits, "semi")
+    return keyed.join(F.broadcast(words), has_bits, "semi")
 
 
 def _six_bits(digest: Column, place: int) -> Column:

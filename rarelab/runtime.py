@@ -24,6 +24,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_JOBS = 8
+# The factor from which Spark's own join planner calls one side much larger than the other.
+MUCH_LARGER = 3
+# Spark estimates a source of unknown size, such as a database or a message queue, at far more than this.
+UNKNOWN_BYTES = 1 << 50
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -67,6 +71,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def is_much_larger(rows: DataFrame, other: DataFrame) -> bool:
+    """Whether the table is known to be several times the size of the other."""
+    return MUCH_LARGER * estimated_bytes(other) < estimated_bytes(rows) < UNKNOWN_BYTES
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. A caller's own cache is left alone."""

@@ -24,7 +24,8 @@ def grow_cohort(payroll: DataFrame, clients: DataFrame, output: str, *, every: s
     """Join each batch of payroll to the client table, label it, and add it to ``cohort``.
 
     The clients' hot keys are found once. Those of the payroll are found batch by batch, so a key that is
-    hot in one batch is spread in that batch, and only the clients of a batch's keys are shuffled.
+    hot in one batch is spread in that batch. Only the clients of a batch's keys are shuffled, unless the
+    batch is much larger than the whole client table.
     """
     clients = clients.drop(*PERSONAL)
     hot_clients = None if fits_broadcast(clients) else hot_keys(clients, [CLIENT_KEY])

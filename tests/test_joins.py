@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rarelab.operators.joins import KeyPair, anti_join, hot_keys, left_join, semi_join
+from rarelab.operators.joins import KeyPair, anti_join, hot_keys, left_join, semi_join, with_likely_keys
 from rarelab.operators.matching import match_report
 from rarelab.operators.profiling import completeness, joined_presence, presence
 from rarelab.runtime import session_settings
@@ -78,6 +78,22 @@ def test_a_few_facts_thin_out_a_large_dimension(spark, sides):
         assert_same_rows(joined.collect(), expected)
 
 
+def test_no_filter_is_built_from_a_much_larger_table(spark, sides):
+    likely = with_likely_keys(sides[1], "key", spark.range(1_000_000).toDF("key"))
+    assert "Exchange" not in physical_plan(likely)
+    assert_same_rows(likely.collect(), [row for row in DIMENSION if row[1] is not None])
+
+
+@pytest.mark.parametrize("keys", [[], [None], [2, 2, None, 99]])
+@pytest.mark.parametrize("size_is_known", [True, False])
+def test_a_table_of_small_or_unknown_size_filters_by_its_keys(spark, sides, keys, size_is_known):
+    wanted = local_table(spark, [(key,) for key in keys], "key bigint")
+    if not size_is_known:
+        wanted = spark.createDataFrame(wanted.rdd, wanted.schema)
+    expected = [row for row in DIMENSION if row[1] is not None and row[1] in keys]
+    assert_same_rows(with_likely_keys(sides[1], "key", wanted).collect(), expected)
+
+
 def test_no_task_gets_the_hot_or_the_null_key_whole(spark, no_broadcast):
     facts = spark.range(90_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     dimension = spark.range(90_000).selectExpr("id AS key", "-id AS value")

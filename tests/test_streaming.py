@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut up, and after a stop in mid-batch."""
 
 import math
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -88,6 +89,27 @@ def test_hot_clients_are_not_looked_for_in_each_batch(spark, odd_dir, output, no
     assert_matches_sql(read_appended(spark, output, "cohort"), odd_dir, LABELLED_COHORT_SQL)
 
 
+@pytest.fixture
+def uneven_feed(odd_dir, tmp_path):
+    """Odd rows in three files: one with repeated ids that is much larger than the clients, one small and one empty."""
+    data_dir = tmp_path / "data"
+    clients, payroll = (pq.read_table(f"{odd_dir}/pension_{name}.parquet") for name in ("clients", "payroll"))
+    # The long remarks are made up for the test, as padding that does not compress.
+    remarks = pa.array(random.Random(at).randbytes(300).hex() for at in range(len(payroll)))
+    padded = payroll.set_column(payroll.schema.get_field_index("remarks"), "remarks", remarks)
+    add_file(data_dir, "pension_clients", pa.concat_tables([clients, clients[:10]]))
+    for delivery in (pa.concat_tables([padded, payroll]), payroll[:10], payroll[:0]):
+        add_file(data_dir, "pension_payroll", delivery)
+    return str(data_dir)
+
+
+def test_large_small_and_empty_batches_make_one_cohort(spark, uneven_feed, output, no_broadcast):
+    payroll = stream_table(spark, uneven_feed, "pension_payroll", batch_bytes=1)
+    pensions.grow_cohort(payroll, read_table(spark, uneven_feed, "pension_clients"), output).awaitTermination()
+    assert Path(output, "cohort", "batch=2").exists()
+    assert_matches_sql(read_appended(spark, output, "cohort"), uneven_feed, LABELLED_COHORT_SQL)
+
+
 def test_zeros_nans_and_nulls_are_recognised_across_batches(spark, tmp_path, output):
     for amounts in ([0.0, math.nan, None], [-0.0, -math.nan, None, 1.0]):
         add_file(tmp_path, "payments", pa.table({"amount": amounts}))
