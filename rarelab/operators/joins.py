@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import reduce
 from typing import NamedTuple
 
@@ -10,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarelab.functions.columns import all_present, column, quoted
-from rarelab.runtime import estimated_bytes, fits_broadcast, is_much_larger, shuffle_partitions
+from rarelab.runtime import cached, estimated_bytes, fits_broadcast, is_much_larger, is_parquet_scan, shuffle_partitions
 from rarelab.sources.tables import evaluated
 
 # A hot key is cut into pieces of this fraction of a task's fair share of rows.
 PIECES_PER_TASK = 4
 MIN_PIECE_ROWS = 100
+# Hot keys are looked for in hash buckets, of which an ordinary one holds this fraction of a piece.
+BUCKETS_PER_PIECE = 4
 FILTER_WORDS = 1 << 22
 
 
@@ -94,9 +97,27 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would overload a task, each with the number of ``_pieces`` to cut it into.
 
     Each holds more than one piece of the table, so there are at most ``PIECES_PER_TASK`` of them per
-    shuffle partition whatever the table's size. One pass over the key columns finds them. The list
-    decides how rows are spread and never which rows a join returns, so an old one is safe to use.
+    shuffle partition whatever the table's size. The list decides how rows are spread and never which
+    rows a join returns, so an old one is safe to use.
+
+    In a large table a task meets most keys only once, so counting them all would shuffle nearly every
+    row. Rows are counted by hash bucket instead. A hot key makes its bucket hot, and only the keys of
+    such buckets are counted in a second pass. Key columns that are costly to read again are cached for it.
     """
+    n_buckets = BUCKETS_PER_PIECE * PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    bucket = F.when(all_present(keys), F.pmod(F.xxhash64(*map(column, keys)), n_buckets))
+    rows = rows.select(*map(quoted, keys))
+    with nullcontext() if is_parquet_scan(rows) else cached(rows):
+        hot_buckets = _count_hot_keys(rows.withColumn("_bucket", bucket), ["_bucket"])
+        if hot_buckets.isEmpty():
+            return _count_hot_keys(rows.limit(0), keys)
+        marked = rows.join(F.broadcast(hot_buckets), bucket == F.col("_bucket"), "left")
+        # All other rows go under the null key, where they still count towards the size of a piece.
+        candidates = {key: F.when(F.col("_bucket").isNotNull(), column(key)) for key in keys}
+        return _count_hot_keys(marked.withColumns(candidates), keys)
+
+
+def _count_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_n_rows"))
     # Both sides of the join must see the very same list, so it is fixed here and not recomputed.
     return evaluated(hot_keys_by_count(counts, keys, "_n_rows")).where(all_present(keys))

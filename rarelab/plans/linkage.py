@@ -51,7 +51,7 @@ def audit_link(
     def pruned(side: DataFrame, names: Sequence[str], alias: str) -> DataFrame:
         require_columns(side, names, "key or compared")
         rows = side.withColumn(alias, column(names[-1])).drop(*set(drop).difference(names))
-        # The join reads each side twice, which a database should not have to serve.
+        # The join reads each side more than once, which a database should not have to serve.
         return materialize(rows) if database else rows
 
     with publishing(spark, output) as draft:

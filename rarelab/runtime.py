@@ -76,6 +76,14 @@ def is_much_larger(rows: DataFrame, other: DataFrame) -> bool:
     return MUCH_LARGER * estimated_bytes(other) < estimated_bytes(rows) < UNKNOWN_BYTES
 
 
+def is_parquet_scan(rows: DataFrame) -> bool:
+    """Whether the table is merely selected and filtered from Parquet files, and so is cheap to read again."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. A caller's own cache is left alone."""

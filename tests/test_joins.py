@@ -1,14 +1,18 @@
 """The skew-safe joins and the figures derived without joining, against nested loops."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from rarelab.operators import joins
 from rarelab.operators.joins import KeyPair, anti_join, hot_keys, left_join, semi_join, with_likely_keys
 from rarelab.operators.matching import match_report
 from rarelab.operators.profiling import completeness, joined_presence, presence
-from rarelab.runtime import session_settings
+from rarelab.runtime import session_settings, shuffle_partitions
+from rarelab.sources.folders import materialize
 from rarelab.sources.tables import local_table
 from tests.checking import assert_same_rows, physical_plan
 
@@ -55,6 +59,50 @@ def test_hot_keys_are_found_on_both_sides(sides):
     assert {row.key for row in hot_keys(dimension, ["key", "code"]).collect()} == {2, 3}
 
 
+@pytest.mark.parametrize("stored", [True, False])
+@pytest.mark.parametrize(
+    "keys",
+    [
+        [],
+        [(None, None)] * 300,
+        [row[1:3] for row in FACTS + DIMENSION],
+        # A piece is 200 of these 6,400 rows, so key 1 is just not hot and key 2 just is.
+        [(1, "a")] * 200 + [(2, "")] * 201 + [(3, "a")] * 999 + [(3, None)] * 2000 + [(n, "b") for n in range(3000)],
+    ],
+    ids=["empty", "null", "odd", "borderline"],
+)
+def test_hot_keys_equal_those_of_a_count_of_every_key(spark, keys, stored):
+    rows = local_table(spark, keys, "key bigint, `the.code` string")
+    piece_rows = max(len(keys) / (joins.PIECES_PER_TASK * shuffle_partitions(spark)), joins.MIN_PIECE_ROWS)
+    sizes = Counter(key for key in keys if None not in key)
+    expected = [(*key, math.ceil(n / piece_rows)) for key, n in sizes.items() if n > piece_rows]
+    assert_same_rows(hot_keys(materialize(rows) if stored else rows, rows.columns).collect(), expected)
+
+
+@pytest.mark.parametrize(("key", "expected"), [("IF(id % 5 = 0, 7, id)", [(7, 7)]), ("id", [])])
+def test_ordinary_keys_are_neither_counted_one_by_one_nor_cached(spark, monkeypatch, key, expected):
+    n_groups, by_count = [], joins.hot_keys_by_count
+
+    def watched(counts, *names):
+        assert "InMemoryTableScan" not in physical_plan(counts)
+        n_groups.append(counts.count())
+        return by_count(counts, *names)
+
+    monkeypatch.setattr(joins, "hot_keys_by_count", watched)
+    rows = materialize(spark.range(50_000)).selectExpr(f"{key} AS key").where("key > 0")
+    assert hot_keys(rows, ["key"]).collect() == expected
+    assert sum(n_groups) < 1000
+
+
+def test_computed_keys_are_computed_once_and_not_left_in_the_cache(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+    computed = spark.sparkContext.parallelize([(7,)] * 500, 2).map(lambda row: n_computed.add(1) or row)
+    rows = spark.createDataFrame(computed, "key int")
+    assert hot_keys(rows, ["key"]).collect() == [(7, 5)]
+    assert n_computed.value == 500
+    assert "InMemoryTableScan" not in physical_plan(rows.select("key"))
+
+
 def test_hot_keys_from_the_caller_save_the_passes_that_look_for_them(spark, sides, no_broadcast):
     facts, dimension = sides
     known = {"hot_in_facts": hot_keys(facts, ["key", "fact_code"])}
