stream_cohort_labelling: cache only the keys of a large batch

Symptom: Catching up spent about 30% of its CPU on copying the payroll batch into a cache that grows with the batch.
Evidence: On 561,012 payroll rows the stage that fills the cache took 4 of 13 CPU seconds, although only the join needs more than the key column.
Fix: append_to_tables can decide batch by batch whether to cache. A batch much larger than the clients is read once for its keys, which hot_keys caches, and once for the join. Small batches and those of unknown size are cached as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 428 -> 355 s, shuffle 0.66 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 0.76 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 187 -> 187 MB; at 6 GB of input CPU 1314 -> 950 s, shuffle 4.01 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 17.60 -> 4.56 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 220 -> 220 MB; with hot keys, at 1 GB of input CPU 416 -> 388 s, shuffle 0.66 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 0.77 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 187 -> 187 MB.

@@ -14,7 +14,7 @@ from rarelab.operators.profiling import completeness, presence
 from rarelab.operators.sampling import stratified_sample
 from rarelab.plans.pensions.portfolio import Portfolio, label_deaths
 from rarelab.plans.pensions.schema import CLIENT_KEY, HOLDER, INSURED, LABEL, NAME_FLAG, PAYROLL_ID, PERSONAL, ROW_IDS
-from rarelab.runtime import fits_broadcast
+from rarelab.runtime import fits_broadcast, is_much_larger
 from rarelab.sources.folders import new_folder
 from rarelab.sources.tables import read_table, stream_table
 from rarelab.streaming.sinks import append_to_tables, keep_current, read_appended, read_current
@@ -25,7 +25,8 @@ def grow_cohort(payroll: DataFrame, clients: DataFrame, output: str, *, every: s
 
     The clients' hot keys are found once. Those of the payroll are found batch by batch, so a key that is
     hot in one batch is spread in that batch. Only the clients of a batch's keys are shuffled, unless the
-    batch is much larger than the whole client table.
+    batch is much larger than the whole client table. Such a batch is read just twice, for its keys and for
+    the join, which costs less than caching all its columns.
     """
     clients = clients.drop(*PERSONAL)
     hot_clients = None if fits_broadcast(clients) else hot_keys(clients, [CLIENT_KEY])
@@ -34,7 +35,10 @@ def grow_cohort(payroll: DataFrame, clients: DataFrame, output: str, *, every: s
         partners = clients if hot_clients is None else with_likely_keys(clients, CLIENT_KEY, batch)
         return {"cohort": Portfolio(partners, batch).cohort(hot_clients=hot_clients)}
 
-    return append_to_tables(payroll.drop(*PERSONAL), output, label, rereads=hot_clients is not None, every=every)
+    def filters_clients(batch: DataFrame) -> bool:
+        return hot_clients is not None and not is_much_larger(batch, clients)
+
+    return append_to_tables(payroll.drop(*PERSONAL), output, label, rereads=filters_clients, every=every)
 
 
 def profile_by_month(payroll: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:

@@ -36,16 +36,18 @@ def append_to_tables(
     *,
     mode: str = "append",
     state: Mapping[str, str] | None = None,
-    rereads: bool = False,
+    rereads: bool | Callable[[DataFrame], bool] = False,
     every: str | None = None,
 ) -> StreamingQuery:
     """Add each batch to the tables ``<output>/<name>`` that ``route`` divides it into.
 
-    ``rereads`` says that this takes several passes over a batch, which is then cached.
+    ``rereads`` says that this takes several passes over a batch, which is then cached. A function
+    decides that batch by batch.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) if rereads else nullcontext():
+        is_reread = rereads(batch) if callable(rereads) else rereads
+        with cached(batch) if is_reread else nullcontext():
             written = [write_once(rows, f"{output}/{name}/batch={batch_id}") for name, rows in route(batch).items()]
             if not any(written):
                 # A stateful stream saves its state only when the batch is actually computed.

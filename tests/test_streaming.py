@@ -12,9 +12,9 @@ from rarelab.operators import joins
 from rarelab.plans.payments.sql import SCORED_PAYMENTS_SQL
 from rarelab.plans.pensions.sql import LABELLED_COHORT_SQL
 from rarelab.sources.tables import read_table, stream_table
-from rarelab.streaming import claims, payments, pensions, sql
+from rarelab.streaming import claims, payments, pensions, sinks, sql
 from rarelab.streaming.sinks import read_appended, read_current
-from tests.checking import assert_matches_sql, assert_near_expectation, assert_same_rows
+from tests.checking import assert_matches_sql, assert_near_expectation, assert_same_rows, physical_plan
 from tests.datasets import add_file, read_rows
 
 
@@ -110,6 +110,21 @@ def test_large_small_and_empty_batches_make_one_cohort(spark, uneven_feed, outpu
     assert_matches_sql(read_appended(spark, output, "cohort"), uneven_feed, LABELLED_COHORT_SQL)
 
 
+def test_only_small_batches_are_cached_and_filter_the_clients(spark, uneven_feed, output, no_broadcast, monkeypatch):
+    plans, write_once = {}, sinks.write_once
+
+    def watched(rows, path):
+        plans[rows.count()] = physical_plan(rows)
+        return write_once(rows, path)
+
+    monkeypatch.setattr(sinks, "write_once", watched)
+    payroll = stream_table(spark, uneven_feed, "pension_payroll", batch_bytes=1)
+    pensions.grow_cohort(payroll, read_table(spark, uneven_feed, "pension_clients"), output).awaitTermination()
+    _, small, large = (plans[n_rows] for n_rows in sorted(plans))
+    assert "InMemoryTableScan" in small and "LeftSemi" in small
+    assert "InMemoryTableScan" not in large and "LeftSemi" not in large
+
+
 def test_zeros_nans_and_nulls_are_recognised_across_batches(spark, tmp_path, output):
     for amounts in ([0.0, math.nan, None], [-0.0, -math.nan, None, 1.0]):
         add_file(tmp_path, "payments", pa.table({"amount": amounts}))
